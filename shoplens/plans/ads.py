@@ -301,3 +301,56 @@ def approx_heavy_hitter_ads(spark: SparkSession, data_dir: str, share: float = 0
     return items.where(F.col("t.count") >= 0.95 * share * F.col("n")).select(
         "day", F.col("t.item").alias("ad_id"), F.col("t.count").cast("double").alias("est_clicks")
     )
+
+
+def watermark_before_batch(clicks: DataFrame, delay_ms: int, bucket_s: int = 3600) -> DataFrame:
+    """(batch, watermark_ms): the watermark in force while arrival second
+    ``batch`` is processed, i.e. the largest click time of all earlier batches
+    minus ``delay_ms`` (null before any click).
+
+    The running maximum is taken in two levels so no step sees every second at
+    once: a prefix over hourly maxima (a few thousand rows per year), and a
+    running maximum within each hour, partitioned by hour.
+    """
+    per_batch = clicks.groupBy("batch").agg(F.max(F.unix_millis("ts")).alias("mx")).withColumn(
+        "bucket", F.floor(F.col("batch") / bucket_s)
+    )
+    per_bucket = per_batch.groupBy("bucket").agg(F.max("mx").alias("bmx"))
+    before_bucket = per_bucket.select(
+        "bucket", F.max("bmx").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("pre")
+    )
+    within = Window.partitionBy("bucket").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = per_batch.withColumn("inner", F.max("mx").over(within)).join(before_bucket, "bucket")
+    latest = F.greatest(F.col("pre"), F.col("inner"))
+    return earlier.select("batch", (latest - F.lit(delay_ms)).alias("watermark_ms"))
+
+
+def windowed_counts_of(clicks: DataFrame, delay_ms: int) -> DataFrame:
+    """Counts per (UTC day window of click time, ad) of the clicks a watermarked
+    stream with one micro-batch per arrival second keeps: a click is dropped
+    when its window ends at or before the watermark of the previous batch."""
+    marks = watermark_before_batch(clicks, delay_ms)
+    windowed = clicks.select("batch", "ad_id", F.window("ts", "1 day").alias("w"))
+    kept = windowed.join(marks, "batch").where(
+        F.col("watermark_ms").isNull() | (F.unix_millis(F.col("w.end")) > F.col("watermark_ms"))
+    )
+    return kept.groupBy("w", "ad_id").agg(F.count(F.lit(1)).alias("click_count")).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ad_id", "click_count"
+    )
+
+
+def windowed_ad_counts_watermark(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
+    """Daily ad counts on day windows closed by a watermark, replayed in batch.
+
+    Gives the final windows of ``streaming.ads.start_watermarked_counts`` run
+    with one micro-batch per arrival second, over the whole table.
+    """
+    delay_ms = interval_ms(rules.watermark_delay)
+    return windowed_counts_of(gate.with_batch(_clicks(spark, data_dir, rules)), delay_ms)
+
+
+def interval_ms(text: str) -> int:
+    """Milliseconds of a simple interval text such as ``"1 hour"``."""
+    n, unit = text.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return int(n) * scale * 1000
