@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SESSION_ORDER = Window.partitionBy("session_id").orderBy("action_time", "action_id")
-
-
 def session_order(by=("session_id",)):
     """Session order within the groups ``by`` (a session, or a session's day)."""
     return Window.partitionBy(*by).orderBy("action_time", "action_id")
@@ -37,4 +34,4 @@ def with_session_steps(actions: DataFrame, offsets: int = 1, by=("session_id",))
 
 def with_next_time(actions: DataFrame) -> DataFrame:
     """Adds ``next_action_time``, the time of the session's following action."""
-    return actions.withColumn("next_action_time", F.lead("action_time", 1).over(SESSION_ORDER))
+    return actions.withColumn("next_action_time", F.lead("action_time", 1).over(session_order()))

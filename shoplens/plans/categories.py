@@ -22,7 +22,11 @@ from shoplens.plans.actions import distinct_typed, select_actions
 from shoplens.sources.tables import Tables
 
 CATEGORY_INPUT = ["click_category_id", "order_category_ids", "pay_category_ids"]
-COUNT_ORDER = [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
+
+
+def count_order():
+    """Clicks, then orders, then payments descending; category id ascending."""
+    return [F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id")]
 
 
 # ---------------------------------------------------------------- transforms
@@ -51,7 +55,7 @@ def category_counts(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def rank_categories(counts: DataFrame, n: int) -> DataFrame:
     """The first ``n`` categories by clicks, orders, payments, then id."""
-    return top_n(counts, COUNT_ORDER, n)
+    return top_n(counts, count_order(), n)
 
 
 def top_sessions_of(actions: DataFrame, categories: DataFrame, n: int, key: str = "click_category_id") -> DataFrame:
@@ -166,7 +170,7 @@ def top_categories_per_area(spark: SparkSession, data_dir: str, n: int = 10) ->
     cities = broadcast_if_bounded(t.cities().select("city_id", "area"))
     located = acts.join(cities, "city_id")
     counts = category_counts(category_facts(located, keep=["area"]), ["area"])
-    ranked = top_n_per_group(counts, ["area"], COUNT_ORDER, n)
+    ranked = top_n_per_group(counts, ["area"], count_order(), n)
     return ranked.select(
         "area", "category_id", "click_count", "order_count", "pay_count", F.col("rank").cast("int")
     )
