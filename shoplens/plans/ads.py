@@ -29,6 +29,7 @@ from shoplens.operators import gate
 from shoplens.operators.dedupe import distinct_ad_records
 from shoplens.operators.joins import broadcast_if_bounded
 from shoplens.operators.ranking import top_n_per_group
+from shoplens.sources import sinks
 from shoplens.sources.tables import Tables
 
 POSITION = ["kafka_partition", "kafka_offset"]
@@ -354,3 +355,26 @@ def interval_ms(text: str) -> int:
     n, unit = text.split()
     scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
     return int(n) * scale * 1000
+
+
+def write_merged_blacklist(spark: SparkSession, data_dir: str, blacklist_path: str,
+                           rules: AdRules = DEFAULT_AD_RULES) -> int:
+    """Add new offenders to the blacklist table at ``blacklist_path`` (seeded
+    with ``ad_blacklist``); members are never duplicated, so merging twice
+    changes nothing. Returns how many users were added."""
+    from shoplens.sources import sinks
+
+    t = Tables(spark, data_dir)
+    sinks.add_members(t.blacklist(), blacklist_path, "user_id")
+    return sinks.add_members(offenders(parse_clicks(t.ads_log(), rules.zone), rules.threshold), blacklist_path, "user_id")
+
+
+def publish_ad_log(lines: DataFrame, target: str, fmt: str = "text", kafka_options: dict | None = None) -> None:
+    """Write exported lines, one message per line: text files at ``target``,
+    or records of the Kafka topic ``target``."""
+    if fmt == "kafka":
+        lines.select(F.col("line").alias("value")).write.format("kafka").option("topic", target).options(
+            **(kafka_options or {})
+        ).save()
+    else:
+        lines.select("line").write.mode("overwrite").text(target)
