@@ -1,11 +1,16 @@
 """Removal of re-shipped copies.
 
 The action log and the ad queue re-ship records: rows equal in ``action_id``
-(or in ``topic, kafka_partition, kafka_offset``) are copies. Keeping one row per
-key is a hash aggregate on the key, so it costs one shuffle of the projected
-columns. When a later step clusters by a coarser key that every copy shares
-(``session_id`` for actions), dedupe on ``(coarse key, key)``: the same shuffle
-then serves both steps.
+(or in ``topic, kafka_partition, kafka_offset``) are exact copies. One row per
+key is therefore ``distinct()`` over the projected columns, which Spark runs
+as a hash aggregate on those columns (partial aggregation is skipped on its
+own where rows barely repeat); keeping one row per key with ``first()`` would
+instead sort every row. Only the projected columns are read and shuffled.
+
+When a later window partitions by a coarser key that every copy shares
+(``session_id`` for actions), the rows are hash-partitioned by that key first:
+the distinct aggregate and the window both accept that partitioning, so the
+data crosses the network once.
 """
 
 from __future__ import annotations
@@ -21,11 +26,15 @@ AD_RECORD_KEY = ("topic", "kafka_partition", "kafka_offset")
 def distinct_by_key(df: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys`` for inputs whose rows equal in ``keys`` are copies.
 
-    ``cluster_by`` names columns that copies share and a following window or
-    aggregate partitions by; they join the dedupe key so that the shuffle for
-    the dedupe already satisfies that step.
+    ``keys`` must be among the columns of ``df``; ``cluster_by`` names
+    columns copies share that the next window or aggregate partitions by.
     """
-    return df.dropDuplicates([*cluster_by, *[k for k in keys if k not in cluster_by]])
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"dedupe key columns missing: {missing}")
+    if cluster_by:
+        df = df.repartition(*cluster_by)
+    return df.distinct()
 
 
 def distinct_actions(actions: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
