@@ -272,6 +272,235 @@ WHERE city IN (SELECT city_name FROM city_info)
 GROUP BY 1, 2"""
 
 
+# More action reports -------------------------------------------------------------
+
+DAILY_CATEGORY_COUNTS = f"""WITH {ACTIONS},
+dated AS (SELECT *, CAST(CAST(action_time AS TIMESTAMP) AS DATE) AS day FROM actions),
+{_category_items("dated").replace("SELECT action_id, kind,", "SELECT action_id, day, kind,").replace(
+    "SELECT category_id,", "SELECT day, category_id,").replace("GROUP BY category_id", "GROUP BY day, category_id")}
+SELECT day, category_id, click_count, order_count, pay_count FROM cat_counts"""
+
+CATEGORY_FUNNEL_RATES = f"""WITH {ACTIONS}, {_category_items("actions")}
+SELECT category_id, click_count, order_count, pay_count,
+  CASE WHEN click_count > 0 THEN order_count / click_count END AS order_per_click,
+  CASE WHEN order_count > 0 THEN pay_count / order_count END AS pay_per_order
+FROM cat_counts"""
+
+TOP_CATEGORIES_PER_AREA = f"""WITH {ACTIONS},
+located AS (SELECT a.*, c.area FROM actions a JOIN city_info c ON a.city_id = c.city_id),
+{_category_items("located").replace("SELECT action_id, kind,", "SELECT action_id, area, kind,").replace(
+    "SELECT category_id,", "SELECT area, category_id,").replace("GROUP BY category_id", "GROUP BY area, category_id")},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY area
+  ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) AS rank FROM cat_counts)
+SELECT area, category_id, click_count, order_count, pay_count, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 10"""
+
+ACTION_CATEGORY_FACTS = f"""WITH {ACTIONS},
+kinds AS (SELECT *, {KIND} AS kind FROM actions),
+lists AS (
+  SELECT action_id, kind, date, session_id, [click_category_id] AS cats FROM kinds WHERE kind = 'click'
+  UNION ALL SELECT action_id, kind, date, session_id, {ITEMS.format(col="order_category_ids")} FROM kinds
+    WHERE kind = 'order'
+  UNION ALL SELECT action_id, kind, date, session_id, {ITEMS.format(col="pay_category_ids")} FROM kinds
+    WHERE kind = 'pay'),
+items AS (SELECT action_id, kind, date, session_id, unnest(cats) AS category_id,
+  unnest(range(1, len(cats) + 1)) AS item_pos FROM lists)
+SELECT action_id, CAST(item_pos AS INTEGER) AS item_pos, kind, category_id, date, session_id FROM items"""
+
+HOURLY_AREA_TRAFFIC = f"""WITH {ACTIONS}
+SELECT c.area, date_trunc('hour', CAST(a.action_time AS TIMESTAMP)) AS hour, count(*) AS actions,
+  count(DISTINCT a.session_id) AS sessions
+FROM actions a JOIN city_info c ON a.city_id = c.city_id GROUP BY 1, 2"""
+
+TOP_SEARCH_KEYWORDS = f"""WITH {ACTIONS},
+s AS (SELECT c.area, lower(regexp_replace(a.search_keyword, '^\\s+|\\s+$', '', 'g')) AS keyword
+      FROM actions a JOIN city_info c ON a.city_id = c.city_id WHERE a.search_keyword IS NOT NULL),
+counts AS (SELECT area, keyword, count(*) AS searches FROM s WHERE keyword <> '' GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY area ORDER BY searches DESC, keyword) AS rank FROM counts)
+SELECT area, keyword, searches, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10"""
+
+USER_ACTIVITY_PROFILE = f"""WITH {ACTIONS},
+k AS (SELECT *, CASE WHEN click_category_id <> -1 THEN 'click' WHEN order_category_ids IS NOT NULL THEN 'order'
+  WHEN pay_category_ids IS NOT NULL THEN 'pay' WHEN search_keyword IS NOT NULL THEN 'search' END AS kind,
+  CAST(action_time AS TIMESTAMP) AS t FROM actions),
+fav AS (SELECT user_id, click_category_id AS top_category, row_number() OVER (PARTITION BY user_id
+  ORDER BY count(*) DESC, click_category_id) AS r FROM k WHERE kind = 'click' GROUP BY user_id, click_category_id)
+SELECT k.user_id, count(DISTINCT session_id) AS sessions, count(*) AS actions,
+  count(*) FILTER (WHERE kind = 'click') AS clicks, count(*) FILTER (WHERE kind = 'order') AS orders,
+  count(*) FILTER (WHERE kind = 'pay') AS pays, count(*) FILTER (WHERE kind = 'search') AS searches,
+  min(t) AS first_seen, max(t) AS last_seen, any_value(fav.top_category) AS top_category
+FROM k LEFT JOIN fav ON k.user_id = fav.user_id AND fav.r = 1 GROUP BY k.user_id"""
+
+HEAVY_USERS_PER_DAY = f"""WITH {ACTIONS},
+d AS (SELECT *, CAST(CAST(action_time AS TIMESTAMP) AS DATE) AS day FROM actions),
+per AS (SELECT day, user_id, count(*) AS actions, count(DISTINCT session_id) AS sessions FROM d GROUP BY 1, 2),
+tot AS (SELECT day, count(*) AS n FROM d GROUP BY 1),
+ranked AS (SELECT per.*, actions / n AS share,
+  row_number() OVER (PARTITION BY per.day ORDER BY actions DESC, user_id) AS rank FROM per JOIN tot USING (day))
+SELECT day, user_id, actions, sessions, share, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10"""
+
+USER_RETENTION = f"""WITH {ACTIONS},
+active AS (SELECT DISTINCT user_id, CAST(CAST(action_time AS TIMESTAMP) AS DATE) AS day FROM actions),
+firsts AS (SELECT user_id, min(day) AS cohort_day FROM active GROUP BY 1),
+sizes AS (SELECT cohort_day, count(*) AS cohort_size FROM firsts GROUP BY 1),
+ks AS (SELECT unnest(range(0, 7)) AS k),
+back AS (SELECT f.cohort_day, CAST(a.day - f.cohort_day AS INTEGER) AS k, count(*) AS retained
+         FROM firsts f JOIN active a USING (user_id) GROUP BY 1, 2)
+SELECT s.cohort_day, CAST(ks.k AS INTEGER) AS k, s.cohort_size, coalesce(b.retained, 0) AS retained,
+  coalesce(b.retained, 0) / s.cohort_size AS rate
+FROM sizes s CROSS JOIN ks LEFT JOIN back b ON b.cohort_day = s.cohort_day AND b.k = ks.k"""
+
+NEXT_PAGE_PROBABILITIES = f"""WITH {ACTIONS},
+seq AS (SELECT page_id, lead(page_id) OVER (PARTITION BY session_id
+          ORDER BY CAST(action_time AS TIMESTAMP), action_id) AS next_page FROM actions),
+j AS (SELECT page_id AS from_page, next_page AS to_page, count(*) AS jump_count
+      FROM seq WHERE next_page IS NOT NULL GROUP BY 1, 2)
+SELECT from_page, to_page, jump_count, jump_count / sum(jump_count) OVER (PARTITION BY from_page) AS probability
+FROM j"""
+
+PAGE_CONVERSION_BY_DAY = f"""WITH {ACTIONS},
+seq AS (SELECT date, page_id, lead(page_id) OVER (PARTITION BY date, session_id
+          ORDER BY CAST(action_time AS TIMESTAMP), action_id) AS next_page FROM actions),
+steps AS (SELECT * FROM (VALUES ('1-2', 1, 2), ('2-3', 2, 3), ('3-4', 3, 4), ('4-5', 4, 5), ('5-6', 5, 6),
+          ('6-7', 6, 7)) t(step, from_page, to_page)),
+agg AS (SELECT date, step, from_page, to_page, count(*) FILTER (WHERE next_page = to_page) AS jump_count,
+               count(*) AS visit_count
+        FROM seq JOIN steps ON seq.page_id = steps.from_page GROUP BY 1, 2, 3, 4)
+SELECT date, step, CAST(from_page AS BIGINT) AS from_page, CAST(to_page AS BIGINT) AS to_page, jump_count,
+  visit_count, jump_count / visit_count AS rate
+FROM agg WHERE jump_count > 0"""
+
+FILTER_ACTIONS_BY_ATTRIBUTES = f"""WITH {ACTIONS}
+SELECT action_id FROM actions a
+WHERE EXISTS (SELECT 1 FROM user_info u WHERE u.user_id = a.user_id
+        AND lower(regexp_replace(u.professional, '^\\s+|\\s+$', '', 'g')) IN ('engineer', 'teacher')
+        AND lower(regexp_replace(u.gender, '^\\s+|\\s+$', '', 'g')) = 'female')
+  AND a.city_id IN (1, 2, 3, 4, 5)
+  AND (a.click_category_id IN (1, 2, 3)
+       OR list_has_any(coalesce({ITEMS.format(col="a.order_category_ids")}, []), [1, 2, 3])
+       OR list_has_any(coalesce({ITEMS.format(col="a.pay_category_ids")}, []), [1, 2, 3]))"""
+
+DEMOGRAPHIC_CATEGORY_CLICKS = f"""WITH {ACTIONS},
+prof AS (SELECT user_id, gender, age FROM (SELECT *, row_number() OVER (PARTITION BY user_id
+           ORDER BY username, name, gender NULLS FIRST, age NULLS FIRST) AS r FROM user_info) WHERE r = 1),
+c AS (SELECT a.user_id, a.click_category_id AS category_id,
+  CASE WHEN lower(trim(p.gender)) IN ('male', 'm') THEN 'male' WHEN lower(trim(p.gender)) IN ('female', 'f')
+       THEN 'female' ELSE 'unknown' END AS gender,
+  CASE WHEN p.age IS NULL THEN 'unknown' WHEN p.age < 20 THEN '<20' WHEN p.age < 30 THEN '20-29'
+       WHEN p.age < 40 THEN '30-39' WHEN p.age < 50 THEN '40-49' WHEN p.age < 60 THEN '50-59' ELSE '60+' END
+    AS age_band
+  FROM actions a LEFT JOIN prof p ON a.user_id = p.user_id WHERE a.click_category_id <> -1)
+SELECT gender, age_band, category_id, count(*) AS click_count, count(DISTINCT user_id) AS users
+FROM c GROUP BY 1, 2, 3"""
+
+FREQUENT_CATEGORY_PAIRS = f"""WITH {ACTIONS},
+sets AS (SELECT action_id, list_sort(list_distinct({ITEMS.format(col="order_category_ids")})) AS cats
+         FROM actions WHERE click_category_id = -1 AND order_category_ids IS NOT NULL),
+nonempty AS (SELECT * FROM sets WHERE len(cats) > 0),
+n AS (SELECT count(*) AS n FROM nonempty),
+singles AS (SELECT unnest(cats) AS cat, count(*) AS support FROM nonempty GROUP BY 1),
+pairs AS (SELECT a.cat AS cat_a, b.cat AS cat_b, count(*) AS orders
+          FROM (SELECT action_id, unnest(cats) AS cat FROM nonempty) a
+          JOIN (SELECT action_id, unnest(cats) AS cat FROM nonempty) b
+            ON a.action_id = b.action_id AND a.cat < b.cat
+          GROUP BY 1, 2 HAVING count(*) >= 20)
+SELECT p.cat_a, p.cat_b, p.orders, p.orders * n.n / (sa.support * sb.support) AS lift
+FROM pairs p JOIN singles sa ON sa.cat = p.cat_a JOIN singles sb ON sb.cat = p.cat_b CROSS JOIN n"""
+
+SESSION_FUNNEL = f"""WITH RECURSIVE {ACTIONS},
+flow AS (SELECT * FROM (VALUES (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 6), (7, 7)) t(step, page_id)),
+acts AS (SELECT session_id, page_id, CAST(action_time AS TIMESTAMP) AS t, action_id FROM actions),
+reach(step, session_id, t, action_id) AS (
+  SELECT 1, session_id, arg_min(t, (t, action_id)), arg_min(action_id, (t, action_id))
+  FROM acts WHERE page_id = 1 GROUP BY session_id
+  UNION ALL
+  SELECT r.step + 1, r.session_id, arg_min(a.t, (a.t, a.action_id)), arg_min(a.action_id, (a.t, a.action_id))
+  FROM reach r JOIN flow f ON f.step = r.step + 1
+  JOIN acts a ON a.session_id = r.session_id AND a.page_id = f.page_id AND (a.t, a.action_id) > (r.t, r.action_id)
+  GROUP BY r.step, r.session_id),
+counts AS (SELECT f.step, f.page_id, count(r.session_id) AS sessions_reached
+           FROM flow f LEFT JOIN reach r ON r.step = f.step GROUP BY 1, 2)
+SELECT CAST(step AS INTEGER) AS step, CAST(page_id AS BIGINT) AS page_id, sessions_reached,
+  CASE WHEN lag(sessions_reached) OVER (ORDER BY step) > 0
+       THEN sessions_reached / lag(sessions_reached) OVER (ORDER BY step) END AS rate_from_previous
+FROM counts"""
+
+# More ad reports -------------------------------------------------------------------
+
+BAN_EVENTS = f"""WITH {_RECORDS},
+per AS (SELECT user_id, day, ad_id, batch, count(*) AS n FROM clicks GROUP BY 1, 2, 3, 4),
+run AS (SELECT *, sum(n) OVER (PARTITION BY user_id, day, ad_id ORDER BY batch) AS running FROM per),
+hit AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY batch, day, ad_id) AS r FROM run
+        WHERE running >= 100)
+SELECT user_id, make_timestamp(batch * 1000000) AS ban_second, day, ad_id, CAST(running AS BIGINT) AS count
+FROM hit WHERE r = 1"""
+
+BANNED_USER_DROPPED_CLICKS = f"""WITH {_ADMITTED}
+SELECT c.user_id,
+  count(*) - count(a.kafka_offset) AS dropped_clicks, count(a.kafka_offset) AS admitted_clicks,
+  c.user_id IN (SELECT user_id FROM ad_blacklist) AS prior
+FROM clicks c LEFT JOIN admitted a ON a.kafka_partition = c.kafka_partition AND a.kafka_offset = c.kafka_offset
+GROUP BY c.user_id HAVING count(*) - count(a.kafka_offset) > 0"""
+
+AREA_AD_SHARE = f"""WITH {_ADMITTED},
+a AS (SELECT day, area, ad_id, count(*) AS click_count FROM admitted GROUP BY 1, 2, 3)
+SELECT day, area, ad_id, click_count, sum(click_count) OVER (PARTITION BY day, area) AS area_clicks,
+  click_count / sum(click_count) OVER (PARTITION BY day, area) AS share FROM a"""
+
+AD_CLICKS_BY_LOCAL_DAY = f"""WITH {_RECORDS}
+SELECT CAST(ts + INTERVAL 8 HOUR AS DATE) AS day, area, city, ad_id, count(*) AS click_count
+FROM clicks GROUP BY 1, 2, 3, 4"""
+
+DEDUPE_AD_CLICKS = f"""WITH {_RECORDS},
+valid AS (SELECT c.*, r.value FROM clicks c JOIN records r USING (kafka_partition, kafka_offset)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY arrival_ts, kafka_partition, kafka_offset) AS r,
+  count(*) OVER (PARTITION BY value) - 1 AS dropped FROM valid)
+SELECT kafka_partition, kafka_offset, arrival_ts, ts, day, area, city, user_id, ad_id, dropped FROM ranked
+WHERE r = 1"""
+
+LATE_AD_CLICKS = f"""WITH {_RECORDS}
+SELECT kafka_partition, kafka_offset, ts, arrival_ts, day, epoch_ms(arrival_ts) - epoch_ms(ts) AS lateness_ms,
+  CAST(arrival_ts AS DATE) > day AS crosses_day
+FROM clicks WHERE epoch_ms(arrival_ts) - epoch_ms(ts) >= 60000"""
+
+MERGE_BLACKLIST = f"""WITH {_RECORDS},
+found AS (SELECT DISTINCT user_id FROM clicks GROUP BY user_id, day, ad_id HAVING count(*) >= 100)
+SELECT user_id, user_id NOT IN (SELECT user_id FROM ad_blacklist) AS is_new
+FROM (SELECT user_id FROM found UNION SELECT user_id FROM ad_blacklist)"""
+
+DAILY_TOP_ADS_MAP = f"""WITH {_ADMITTED},
+a AS (SELECT day, area, ad_id, count(*) AS click_count FROM admitted GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY day, area ORDER BY click_count DESC, ad_id) AS rank FROM a),
+p AS (SELECT day, area, '[' || string_agg('{{' || to_json(ad_id) || ':' || click_count || '}}', ',' ORDER BY rank)
+  || ']' AS top_ads_json FROM r WHERE rank <= 3 GROUP BY 1, 2)
+SELECT day, map_from_entries(list((area, top_ads_json))) AS top_ads FROM p GROUP BY 1"""
+
+SPLIT_WORDS = """SELECT word, count(*) AS occurrences
+FROM (SELECT unnest(string_split(line, ' ')) AS word FROM text_lines) WHERE word <> '' GROUP BY 1"""
+
+_SLIDING = """make_timestamp((CAST(floor(epoch_us({t}) / 1000000) AS BIGINT) - o) * 1000000)"""
+
+SLIDING_WINDOW_WORDS = f"""WITH w AS (SELECT {_SLIDING.format(t="arrival_ts")} AS window_start, word
+  FROM (SELECT arrival_ts, unnest(string_split(line, ' ')) AS word FROM text_lines), range(0, 3) t(o)
+  WHERE word <> '')
+SELECT window_start, window_start + INTERVAL 3 SECOND AS window_end, word, count(*) AS occurrences
+FROM w GROUP BY 1, 2, 3"""
+
+SLIDING_AD_CLICK_COUNTS = f"""WITH {_RECORDS},
+w AS (SELECT {_SLIDING.format(t="arrival_ts")} AS window_start, ad_id FROM clicks, range(0, 3) t(o))
+SELECT window_start, window_start + INTERVAL 3 SECOND AS window_end, ad_id, count(*) AS click_count
+FROM w GROUP BY 1, 2, 3"""
+
+WINDOWED_AD_COUNTS_WATERMARK = f"""WITH {_RECORDS},
+per AS (SELECT batch, max(epoch_ms(ts)) AS mx FROM clicks GROUP BY 1),
+marks AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3600000
+  AS wm FROM per),
+w AS (SELECT date_trunc('day', ts) AS window_start, ad_id, batch FROM clicks)
+SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, ad_id, count(*) AS click_count
+FROM w JOIN marks USING (batch)
+WHERE wm IS NULL OR epoch_ms(window_start + INTERVAL 1 DAY) > wm GROUP BY 1, 2, 3"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -306,4 +535,31 @@ def oracle_queries() -> dict[str, str]:
         "exclude_blacklisted": EXCLUDE_BLACKLISTED,
         "export_ad_log": EXPORT_AD_LOG,
         "city_area_mismatch": CITY_AREA_MISMATCH,
+        "daily_category_counts": DAILY_CATEGORY_COUNTS,
+        "category_funnel_rates": CATEGORY_FUNNEL_RATES,
+        "top_categories_per_area": TOP_CATEGORIES_PER_AREA,
+        "action_category_facts": ACTION_CATEGORY_FACTS,
+        "hourly_area_traffic": HOURLY_AREA_TRAFFIC,
+        "top_search_keywords": TOP_SEARCH_KEYWORDS,
+        "user_activity_profile": USER_ACTIVITY_PROFILE,
+        "heavy_users_per_day": HEAVY_USERS_PER_DAY,
+        "user_retention": USER_RETENTION,
+        "next_page_probabilities": NEXT_PAGE_PROBABILITIES,
+        "page_conversion_by_day": PAGE_CONVERSION_BY_DAY,
+        "filter_actions_by_attributes": FILTER_ACTIONS_BY_ATTRIBUTES,
+        "demographic_category_clicks": DEMOGRAPHIC_CATEGORY_CLICKS,
+        "frequent_category_pairs": FREQUENT_CATEGORY_PAIRS,
+        "session_funnel": SESSION_FUNNEL,
+        "ban_events": BAN_EVENTS,
+        "banned_user_dropped_clicks": BANNED_USER_DROPPED_CLICKS,
+        "area_ad_share": AREA_AD_SHARE,
+        "ad_clicks_by_local_day": AD_CLICKS_BY_LOCAL_DAY,
+        "dedupe_ad_clicks": DEDUPE_AD_CLICKS,
+        "late_ad_clicks": LATE_AD_CLICKS,
+        "merge_blacklist": MERGE_BLACKLIST,
+        "daily_top_ads_map": DAILY_TOP_ADS_MAP,
+        "split_words": SPLIT_WORDS,
+        "sliding_window_words": SLIDING_WINDOW_WORDS,
+        "sliding_ad_click_counts": SLIDING_AD_CLICK_COUNTS,
+        "windowed_ad_counts_watermark": WINDOWED_AD_COUNTS_WATERMARK,
     }

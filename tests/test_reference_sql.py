@@ -7,7 +7,7 @@ import pytest
 from compare import duck, duck_rows, spark_rows
 from shoplens.plans.sql import oracle_queries
 
-MODULES = ["shoplens.plans.actions", "shoplens.plans.categories", "shoplens.plans.pages", "shoplens.plans.areas",
+MODULES = ["shoplens.streaming.windows", "shoplens.plans.actions", "shoplens.plans.categories", "shoplens.plans.pages", "shoplens.plans.areas",
            "shoplens.plans.users", "shoplens.plans.ads"]
 
 
@@ -32,9 +32,14 @@ def test_matches_reference_sql(spark, data_root, con, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["top_categories", "top_area_products", "admitted_ad_clicks", "page_conversion"])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+@pytest.fixture(scope="module")
+def odd_con(data_root):
+    return duck(f"{data_root}/odd")
+
+
+@pytest.mark.parametrize("name", sorted(oracle_queries()))
+def test_matches_reference_sql_on_odd_rows(spark, data_root, odd_con, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
-    con = duck(f"{data_root}/odd")
+    con = odd_con
     got = spark_rows(job(name)(spark, f"{data_root}/odd"))
     assert got == duck_rows(con, oracle_queries()[name])
