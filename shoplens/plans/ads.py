@@ -304,18 +304,28 @@ def approx_heavy_hitter_ads(spark: SparkSession, data_dir: str, share: float = 0
     )
 
 
-def watermark_before_batch(clicks: DataFrame, delay_ms: int, bucket_s: int = 3600) -> DataFrame:
-    """(batch, watermark_ms): the watermark in force while arrival second
-    ``batch`` is processed, i.e. the largest click time of all earlier batches
-    minus ``delay_ms`` (null before any click).
+def watermark_before_batch(clicks: DataFrame, delay_ms: int, lag: int = 1, bucket_s: int = 3600) -> DataFrame:
+    """(batch, watermark_ms): the watermark that judges lateness in arrival
+    second ``batch``: the largest click time of all batches at least ``lag``
+    batches earlier, minus ``delay_ms`` (null before any).
+
+    ``lag=1`` is the rule "the watermark after the previous batch". Spark's
+    streaming engine judges late rows with the watermark of one batch earlier
+    still (``lag=2``) and uses the newer one only to evict state.
 
     The running maximum is taken in two levels so no step sees every second at
     once: a prefix over hourly maxima (a few thousand rows per year), and a
     running maximum within each hour, partitioned by hour.
     """
-    per_batch = clicks.groupBy("batch").agg(F.max(F.unix_millis("ts")).alias("mx")).withColumn(
-        "bucket", F.floor(F.col("batch") / bucket_s)
-    )
+    per_batch = clicks.groupBy("batch").agg(F.max(F.unix_millis("ts")).alias("mx"))
+    if lag > 1:
+        # Shift each batch's maximum to the batch lag - 1 places later.
+        step = Window.orderBy("batch")
+        per_batch = per_batch.select(F.lead("batch", lag - 1).over(step).alias("batch"), "mx").where(
+            F.col("batch").isNotNull()
+        ).unionByName(clicks.select("batch").distinct().withColumn("mx", F.lit(None).cast("bigint")))
+        per_batch = per_batch.groupBy("batch").agg(F.max("mx").alias("mx"))
+    per_batch = per_batch.withColumn("bucket", F.floor(F.col("batch") / bucket_s))
     per_bucket = per_batch.groupBy("bucket").agg(F.max("mx").alias("bmx"))
     before_bucket = per_bucket.select(
         "bucket", F.max("bmx").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("pre")
@@ -326,11 +336,11 @@ def watermark_before_batch(clicks: DataFrame, delay_ms: int, bucket_s: int = 360
     return earlier.select("batch", (latest - F.lit(delay_ms)).alias("watermark_ms"))
 
 
-def windowed_counts_of(clicks: DataFrame, delay_ms: int) -> DataFrame:
+def windowed_counts_of(clicks: DataFrame, delay_ms: int, lag: int = 1) -> DataFrame:
     """Counts per (UTC day window of click time, ad) of the clicks a watermarked
     stream with one micro-batch per arrival second keeps: a click is dropped
-    when its window ends at or before the watermark of the previous batch."""
-    marks = watermark_before_batch(clicks, delay_ms)
+    when its window ends at or before the watermark that judges its batch."""
+    marks = watermark_before_batch(clicks, delay_ms, lag)
     windowed = clicks.select("batch", "ad_id", F.window("ts", "1 day").alias("w"))
     kept = windowed.join(marks, "batch").where(
         F.col("watermark_ms").isNull() | (F.unix_millis(F.col("w.end")) > F.col("watermark_ms"))

@@ -173,28 +173,53 @@ def start_retry_filter(records: DataFrame, out_path: str, checkpoint: str, rules
     )
 
 
+def windows_writer(path: str):
+    """``foreachBatch`` function: upsert absolute window counts by (window, ad)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.withColumn("window_day", F.to_date(F.col("window_start"))).checkpoint()
+        if not changes.isEmpty():
+            sinks.upsert_partitions(changes, path, ["window_start", "ad_id"], "window_day")
+
+    return write
+
+
 def start_watermarked_counts(records: DataFrame, out_path: str, checkpoint: str, rules: AdRules = DEFAULT_AD_RULES,
-                             trigger: dict | None = None):
+                             trigger: dict | None = None, dedupe_records: bool = False):
     """Daily ad counts on UTC day windows of the click time, closed by a watermark.
 
-    Clicks arriving after their window closed are dropped, and closed windows
-    leave the state; append mode emits each window once it closes.
+    A click whose window ended at or before the watermark is dropped, and
+    closed windows leave the state. Spark judges late rows with the watermark
+    of the batch before the previous one (the newer one only evicts state), so
+    a stream drops a little less than the rule "the watermark after the
+    previous batch"; ``plans.ads.windowed_counts_of`` computes both. Update
+    mode upserts the absolute count of every changed window, so the table also
+    holds windows still open when the input ends.
+
+    A queue source never delivers an offset twice to a checkpointed query, so
+    exact record repeats are only dropped with ``dedupe_records`` (file
+    replays); that dedupe shares the click-time watermark and so also drops
+    rows older than it, whatever their window.
     """
-    # The watermark follows the click time; exact repeats of a record carry the
-    # same click time, so the record dedupe shares it.
-    clicks = valid_clicks(records, rules).withWatermark("ts", rules.watermark_delay).dropDuplicatesWithinWatermark(
-        ["kafka_partition", "kafka_offset"]
-    )
+    clicks = valid_clicks(records, rules).withWatermark("ts", rules.watermark_delay)
+    if dedupe_records:
+        clicks = clicks.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
     counts = clicks.groupBy(F.window("ts", "1 day"), "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
     out = counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "ad_id", "click_count"
     )
     return (
-        out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+        out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+        .foreachBatch(windows_writer(out_path))
+        .trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
+def read_windows(spark: SparkSession, path: str) -> DataFrame:
+    schema = "window_start timestamp, window_end timestamp, ad_id string, click_count long, window_day date"
+    return spark.read.schema(schema).parquet(path).select("window_start", "window_end", "ad_id", "click_count")
+
+
 # ---------------------------------------------------------------- whole-table runs
 
 
@@ -254,14 +279,13 @@ def stream_dedupe_ad_clicks(spark: SparkSession, data_dir: str, rules: AdRules =
     return spark.read.schema(st.RETRY_OUTPUT).parquet(f"{base}/passed")
 
 
-def windowed_ad_counts_watermark(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
-                                 state_dir: str | None = None) -> DataFrame:
+def stream_windowed_ad_counts(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
+                              state_dir: str | None = None) -> DataFrame:
     """Day-window ad counts closed by a watermark, after the whole stream."""
     base = state_dir or work_dir(spark, "stream_windows")
-    _finish(start_watermarked_counts(_records(spark, data_dir), f"{base}/windows", f"{base}/_checkpoint", rules))
-    return spark.read.schema(
-        "window_start timestamp, window_end timestamp, ad_id string, click_count long"
-    ).parquet(f"{base}/windows")
+    _finish(start_watermarked_counts(_records(spark, data_dir), f"{base}/windows", f"{base}/_checkpoint", rules,
+                                     dedupe_records=True))
+    return read_windows(spark, f"{base}/windows")
 
 
 def run_ad_stream(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,

@@ -84,3 +84,39 @@ def test_retry_filter_equals_batch_dedupe(spark, data_root):
     got = sorted((r.kafka_partition, r.kafka_offset) for r in stream_ads.stream_dedupe_ad_clicks(spark, d).collect())
     want = sorted((r.kafka_partition, r.kafka_offset) for r in ads.dedupe_ad_clicks(spark, d).collect())
     assert got == want
+
+
+def test_watermarked_windows_equal_their_batch_replay(spark, scratch):
+    """One file per arrival second: late clicks for closed windows are dropped
+    exactly as the batch replay of the watermark predicts."""
+    import datetime as dt
+
+    from shoplens.plans import ads
+    from shoplens.operators import gate
+
+    def at(day, hour):
+        return int(dt.datetime(2019, 3, day, hour, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    # Made-up clicks: (arrival second offset, click time).
+    plan = [(0, at(20, 10)), (1, at(20, 23)), (2, at(21, 2)), (3, at(20, 12)), (4, at(21, 5)), (5, at(20, 9)),
+            (6, at(22, 3)), (7, at(21, 20)), (8, at(20, 1))]
+    base_arrival = dt.datetime(2019, 3, 22, 0, 0, tzinfo=dt.timezone.utc)
+    source = f"{scratch}/in"
+    os.makedirs(source)
+    for i, (sec, ms) in enumerate(plan):
+        row = [("ads_log", 0, i, base_arrival + dt.timedelta(seconds=sec), f"{ms},North,Alder,u{i},a1")]
+        path = f"{source}/ads_log_{i:03d}.parquet"
+        spark.createDataFrame(row, schemas.ADS_LOG).coalesce(1).write.parquet(path + ".dir")
+        inner = [f for f in os.listdir(path + ".dir") if f.endswith(".parquet")][0]
+        os.replace(f"{path}.dir/{inner}", path)
+        os.utime(path, (2_000_000 + i, 2_000_000 + i))
+    records = ad_log_stream(spark, source, glob="ads_log_*.parquet", max_files_per_trigger=1)
+    q = stream_ads.start_watermarked_counts(records, f"{scratch}/out", f"{scratch}/ck", DEFAULT_AD_RULES)
+    q.awaitTermination()
+    got = sorted(map(tuple, stream_ads.read_windows(spark, f"{scratch}/out").collect()))
+    clicks = ads.parse_clicks(spark.read.schema(schemas.ADS_LOG).parquet(*[f"{source}/ads_log_{i:03d}.parquet" for i in range(len(plan))]))
+    # Spark judges late rows with the watermark of two batches back.
+    want = sorted(map(tuple, ads.windowed_counts_of(gate.with_batch(clicks), 3_600_000, lag=2).collect()))
+    assert got == want
+    strict = sorted(map(tuple, ads.windowed_counts_of(gate.with_batch(clicks), 3_600_000).collect()))
+    assert sum(r[3] for r in strict) < sum(r[3] for r in got) < len(plan)
