@@ -1,7 +1,16 @@
 """Column expressions: pure functions from columns to a column."""
 
 from shoplens.functions.actions import action_kind, touched_categories, typed_columns
-from shoplens.functions.ads import ad_log_line, event_day, parsed_columns, reject_reason, top_ads_json
+from shoplens.functions.ads import (
+    ad_log_line,
+    event_day,
+    message_fields,
+    parsed_columns,
+    parsed_columns_of,
+    reject_reason,
+    reject_reason_of,
+    top_ads_json,
+)
 from shoplens.functions.ids import has_junk_item, parse_id_list
 from shoplens.functions.text import fold_keyword, percent_text, space_split_words, strip_ws
 
@@ -11,6 +20,9 @@ __all__ = [
     "event_day",
     "fold_keyword",
     "has_junk_item",
+    "message_fields",
+    "parsed_columns_of",
+    "reject_reason_of",
     "parse_id_list",
     "parsed_columns",
     "percent_text",

@@ -19,35 +19,38 @@ FIELDS = ("area", "city", "user_id", "ad_id")
 SHORT, BAD_TIME, EMPTY_FIELD = "short", "bad_time", "empty_field"
 
 
-def _parts(value) -> Column:
-    return F.split(as_col(value), ",", -1)
+def message_fields(value="value") -> Column:
+    """The first five fields of a message, each trimmed (fewer if it is short).
 
+    Add it as a column once and derive the reason and the typed fields from
+    it, so each message is split and trimmed a single time.
+    """
+    return F.transform(F.slice(F.split(as_col(value), ",", -1), 1, 5), strip_ws)
 
-def field(value, i: int) -> Column:
-    """Field ``i`` (0-based) of a message, trimmed; null if absent."""
-    return strip_ws(F.get(_parts(value), i))
 
-
-def reject_reason(value="value") -> Column:
-    """Why a message cannot be parsed, or null if it is a valid click.
+def reject_reason_of(fields="fields") -> Column:
+    """Why a message with these ``message_fields`` cannot be parsed, or null.
 
     ``short``: fewer than five fields (an empty value is one empty field);
     ``bad_time``: field 1 is not 1 to 18 digits; ``empty_field``: one of
     fields 2 to 5 is empty.
     """
-    parts = _parts(value)
-    empty = F.lit(False)
-    for i in range(1, 5):
-        empty = empty | (field(value, i) == "")
+    f = as_col(fields)
     return (
-        F.when(F.size(parts) < 5, F.lit(SHORT))
-        .when(~field(value, 0).rlike(EPOCH_MS), F.lit(BAD_TIME))
-        .when(empty, F.lit(EMPTY_FIELD))
+        F.when(F.size(f) < 5, F.lit(SHORT))
+        .when(~f[0].rlike(EPOCH_MS), F.lit(BAD_TIME))
+        .when(F.exists(F.slice(f, 2, 4), lambda x: x == ""), F.lit(EMPTY_FIELD))
     )
 
 
-def epoch_ms(value="value") -> Column:
-    return field(value, 0).try_cast("bigint")
+def reject_reason(value="value") -> Column:
+    """``reject_reason_of`` straight from the message text."""
+    return reject_reason_of(message_fields(value))
+
+
+def field(value, i: int) -> Column:
+    """Field ``i`` (0-based) of a message, trimmed; null if absent."""
+    return F.get(message_fields(value), i)
 
 
 def utc_wall_clock(ms: Column) -> Column:
@@ -63,16 +66,22 @@ def event_day(ms: Column, zone: str = "UTC") -> Column:
     return F.to_date(wall)
 
 
-def parsed_columns(value="value", zone: str = "UTC") -> list[Column]:
-    """ts, day, area, city, user_id, ad_id of a valid message."""
-    ms = epoch_ms(value)
+def parsed_columns_of(fields="fields", zone: str = "UTC") -> list[Column]:
+    """ts, day, area, city, user_id, ad_id of a valid message's fields."""
+    f = as_col(fields)
+    ms = f[0].try_cast("bigint")
     return [
         F.timestamp_millis(ms).alias("ts"),
         event_day(ms, zone).alias("day"),
-        *[field(value, i + 1).alias(name) for i, name in enumerate(FIELDS)],
+        *[f[i + 1].alias(name) for i, name in enumerate(FIELDS)],
     ]
 
 
+def parsed_columns(value="value", zone: str = "UTC") -> list[Column]:
+    """``parsed_columns_of`` straight from the message text."""
+    return parsed_columns_of(message_fields(value), zone)
+
+
 def ad_log_line(ts="ts", area="area", city="city", user_id="user_id", ad_id="ad_id") -> Column:
     """Typed click back to message text, the inverse of parsing."""
     return F.concat_ws(

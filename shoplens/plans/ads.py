@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from shoplens.config import DEFAULT_AD_RULES, AdRules
 from shoplens.functions.ads import (
     ad_log_line,
-    event_day,
+    message_fields,
     parsed_columns,
-    reject_reason,
+    parsed_columns_of,
+    reject_reason_of,
     top_ads_json,
     utc_wall_clock,
 )
@@ -40,14 +41,16 @@ CLICK_COLUMNS = ["ts", "day", "area", "city", "user_id", "ad_id"]
 
 
 def with_reason(ads_log: DataFrame) -> DataFrame:
-    """Distinct records with ``reason`` (null for a valid click)."""
-    return distinct_ad_records(ads_log).withColumn("reason", reject_reason("value"))
+    """Distinct records with their trimmed ``fields`` and ``reason`` (null for
+    a valid click)."""
+    records = distinct_ad_records(ads_log).withColumn("fields", message_fields("value"))
+    return records.withColumn("reason", reject_reason_of("fields"))
 
 
 def parse_clicks(ads_log: DataFrame, zone: str = "UTC") -> DataFrame:
     """Valid clicks, one per distinct record: position, arrival, typed fields."""
     valid = with_reason(ads_log).where(F.col("reason").isNull())
-    return valid.select(*POSITION, "arrival_ts", *parsed_columns("value", zone))
+    return valid.select(*POSITION, "arrival_ts", *parsed_columns_of("fields", zone))
 
 
 def reject_messages(ads_log: DataFrame) -> DataFrame:

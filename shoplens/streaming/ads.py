@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.config import DEFAULT_AD_RULES, AdRules
-from shoplens.functions.ads import arrival_second, parsed_columns, reject_reason
+from shoplens.functions.ads import arrival_second, message_fields, parsed_columns_of, reject_reason_of
 from shoplens.operators.dedupe import AD_RECORD_KEY
 from shoplens.plans import ads as batch_ads
 from shoplens.session import work_dir
@@ -50,14 +50,15 @@ def distinct_records(records: DataFrame, delay: str = REPEAT_DELAY) -> DataFrame
 
 
 def with_reason(records: DataFrame) -> DataFrame:
-    return records.withColumn("reason", reject_reason("value"))
+    fields = records.withColumn("fields", message_fields("value"))
+    return fields.withColumn("reason", reject_reason_of("fields"))
 
 
 def valid_clicks(records: DataFrame, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
     """Parsed valid clicks of a record stream, with ``batch`` (arrival second)."""
     valid = with_reason(records).where(F.col("reason").isNull())
     return valid.select(
-        "kafka_partition", "kafka_offset", "arrival_ts", *parsed_columns("value", rules.zone),
+        "kafka_partition", "kafka_offset", "arrival_ts", *parsed_columns_of("fields", rules.zone),
         arrival_second("arrival_ts").alias("batch"),
     )
 
