@@ -2,36 +2,103 @@
 
 Sessions are given by ``session_id``, never derived from time gaps. Within a
 session, actions run in ``action_time`` order with ``action_id`` breaking ties
-of equal whole-second times. Windows partition by ``session_id`` only, so
-inputs deduped with ``cluster_by=("session_id",)`` reach them without another
-shuffle.
+of equal whole-second times.
+
+A window over whole sessions would send every action of one session to one
+task, so a crawler's session could hold up a job. The steps are therefore
+computed in time buckets (``BUCKET_SECONDS`` of wall-clock time):
+
+1. a window over (session, bucket) numbers the rows and looks ahead inside
+   the bucket;
+2. one summary row per (session, bucket) keeps the bucket's row count and its
+   first ``K`` rows, ``K`` being the largest look-ahead;
+3. a window over the summaries of each session (one row per bucket) gives the
+   number of rows in earlier buckets and the first ``K`` rows after the
+   bucket;
+4. joining the summaries back fills the look-ahead of a bucket's last rows and
+   turns local row numbers into session positions.
+
+Rows are clustered by (session, bucket) once (``cluster_columns``), which both
+the dedupe and step 1 accept; only the small summaries move again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BUCKET_SECONDS = 300
+BUCKET = "_bucket"
+
+
 def session_order(by=("session_id",)):
     """Session order within the groups ``by`` (a session, or a session's day)."""
     return Window.partitionBy(*by).orderBy("action_time", "action_id")
 
 
-def with_session_steps(actions: DataFrame, offsets: int = 1, by=("session_id",)) -> DataFrame:
-    """Adds ``seq`` (1 for a session's first action) and ``next_page_id``.
+def time_bucket(time: Column, seconds: int = BUCKET_SECONDS) -> Column:
+    """Bucket of a wall-clock timestamp_ntz, without any time zone."""
+    t = time
+    secs = (
+        F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
+        + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    )
+    return F.floor(secs / seconds)
+
+
+def cluster_columns(by=("session_id",)) -> list[str]:
+    """Columns to cluster actions by before ``with_session_steps``."""
+    return [*by, BUCKET]
+
+
+def _ahead_name(value: str, k: int) -> str:
+    base = f"next_{value}"
+    return base if k == 1 else f"{base}_{k}"
 
-    With ``offsets`` > 1 also ``next_page_id_2`` .. ``next_page_id_<offsets>``,
-    the pages that many actions ahead. ``action_time`` must be a timestamp.
+
+def with_session_steps(actions: DataFrame, offsets: int = 1, by: Sequence[str] = ("session_id",),
+                       values: Sequence[str] = ("page_id",), bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Adds ``seq`` (1 for a session's first action) and, for each column of
+    ``values``, the value 1..``offsets`` actions ahead: ``next_page_id``,
+    ``next_page_id_2``, ``next_action_time``. ``action_time`` is a timestamp_ntz.
+
+    ``actions`` may already carry the bucket column (see ``cluster_columns``).
     """
-    order = session_order(by)
-    out = actions.withColumn("seq", F.row_number().over(order)).withColumn(
-        "next_page_id", F.lead("page_id", 1).over(order)
+    k_max = offsets
+    rows = actions
+    if BUCKET not in rows.columns:
+        rows = rows.withColumn(BUCKET, time_bucket(F.col("action_time"), bucket_seconds))
+    parts = [*by, BUCKET]
+    local = Window.partitionBy(*parts).orderBy("action_time", "action_id")
+    rows = rows.withColumn("_i", F.row_number().over(local))
+    for v in values:
+        for k in range(1, k_max + 1):
+            rows = rows.withColumn(f"_l_{v}_{k}", F.lead(v, k).over(local))
+
+    heads = F.collect_list(F.when(F.col("_i") <= k_max, F.struct("_i", *values)))
+    summary = rows.groupBy(*parts).agg(F.max("_i").alias("_n"), F.array_sort(heads).alias("_heads"))
+    across = Window.partitionBy(*by).orderBy(BUCKET)
+    empty = F.array().cast(summary.schema["_heads"].dataType)
+    following = [F.coalesce(F.lead("_heads", j).over(across), empty) for j in range(1, k_max + 1)]
+    summary = summary.select(
+        *parts,
+        "_n",
+        F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.slice(F.concat(*following), 1, k_max).alias("_ahead"),
     )
-    for k in range(2, offsets + 1):
-        out = out.withColumn(f"next_page_id_{k}", F.lead("page_id", k).over(order))
-    return out
+    out = rows.join(summary, parts).withColumn("seq", (F.col("_before") + F.col("_i")).cast("int"))
+    for v in values:
+        for k in range(1, k_max + 1):
+            # Past the bucket's end, the value comes from the rows that follow it.
+            spill = F.col("_i") + k - F.col("_n")
+            carried = F.when(spill >= 1, F.get(F.col("_ahead"), (spill - 1).cast("int"))[v])
+            out = out.withColumn(_ahead_name(v, k), F.coalesce(F.col(f"_l_{v}_{k}"), carried))
+    helpers = ["_i", "_n", "_before", "_ahead", BUCKET] + [f"_l_{v}_{k}" for v in values for k in range(1, k_max + 1)]
+    return out.drop(*helpers)
 
 
-def with_next_time(actions: DataFrame) -> DataFrame:
+def with_next_time(actions: DataFrame, by: Sequence[str] = ("session_id",)) -> DataFrame:
     """Adds ``next_action_time``, the time of the session's following action."""
-    return actions.withColumn("next_action_time", F.lead("action_time", 1).over(session_order()))
+    return with_session_steps(actions, 1, by, values=("action_time",))

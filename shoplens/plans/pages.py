@@ -20,7 +20,8 @@ from shoplens.operators.funnel import funnel_reach
 from shoplens.operators.joins import bounded_by_construction
 from shoplens.operators.pagerank import pagerank
 from shoplens.operators.ranking import top_n
-from shoplens.operators.sessions import with_next_time, with_session_steps
+from shoplens.functions.actions import typed_time
+from shoplens.operators.sessions import BUCKET, cluster_columns, time_bucket, with_next_time, with_session_steps
 from shoplens.plans.actions import distinct_typed, select_actions
 from shoplens.sources.tables import Tables
 
@@ -30,9 +31,15 @@ SESSION_COLUMNS = ["session_id", "page_id", "action_time"]
 # ---------------------------------------------------------------- transforms
 
 
+def with_bucket(raw: DataFrame) -> DataFrame:
+    """Raw actions with the time bucket the session steps are computed in."""
+    return raw.withColumn(BUCKET, time_bucket(typed_time("action_time")))
+
+
 def session_actions(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Deduped, typed actions clustered for session windows."""
-    return distinct_typed(raw, [*SESSION_COLUMNS, *extra], cluster_by=["session_id"])
+    """Deduped, typed actions clustered by (session, time bucket) for
+    ``with_session_steps``."""
+    return distinct_typed(with_bucket(raw), [*SESSION_COLUMNS, *extra], cluster_by=cluster_columns())
 
 
 def flow_steps(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
@@ -105,7 +112,7 @@ def next_page_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_conversion(spark: SparkSession, data_dir: str, conditions: Conditions = DEFAULT_CONDITIONS) -> DataFrame:
     """Single-hop conversion rate of each step of the page flow over the filtered actions."""
     t = Tables(spark, data_dir)
-    acts = select_actions(t.actions(), t.users(), conditions, SESSION_COLUMNS, cluster_by=["session_id"])
+    acts = select_actions(with_bucket(t.actions()), t.users(), conditions, SESSION_COLUMNS, cluster_by=cluster_columns())
     return page_conversion_of(acts, conditions.page_flow)
 
 
@@ -119,9 +126,9 @@ def page_conversion_of(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
 
 def page_conversion_by_day(spark: SparkSession, data_dir: str, flow: Sequence[int] = DEFAULT_CONDITIONS.page_flow) -> DataFrame:
     """Single-hop conversion per logged day; sessions are cut at day boundaries."""
-    raw = Tables(spark, data_dir).actions().withColumnRenamed("date", "date_text")
+    raw = with_bucket(Tables(spark, data_dir).actions().withColumnRenamed("date", "date_text"))
     # A session's actions on each logged day form their own sequence.
-    acts = distinct_typed(raw, ["date_text", *SESSION_COLUMNS], cluster_by=["session_id"])
+    acts = distinct_typed(raw, ["date_text", *SESSION_COLUMNS], cluster_by=cluster_columns())
     steps = with_session_steps(acts, by=("date_text", "session_id"))
     conv = conversion(steps, flow_steps(spark, flow), by=["date_text"])
     return conv.select(

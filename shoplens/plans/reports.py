@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_CONDITIONS, Conditions
+from shoplens.operators.sessions import cluster_columns
 from shoplens.plans import categories, pages
 from shoplens.plans.actions import select_actions
 from shoplens.plans.areas import top_area_products_of
@@ -35,7 +36,7 @@ def batch_reports(spark: SparkSession, data_dir: str, conditions: Conditions = D
     task_id = task_id or str(uuid.uuid4())
     t = Tables(spark, data_dir)
     cols = ["click_category_id", "order_category_ids", "pay_category_ids", "session_id", "page_id", "action_time"]
-    acts = select_actions(t.actions(), t.users(), conditions, cols, cluster_by=["session_id"])
+    acts = select_actions(pages.with_bucket(t.actions()), t.users(), conditions, cols, cluster_by=cluster_columns())
     acts = acts.persist(StorageLevel.MEMORY_AND_DISK)
     stamp = F.lit(task_id).alias("task_id")
     top = categories.top_categories_of(acts, conditions.top_n)

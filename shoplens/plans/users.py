@@ -52,7 +52,9 @@ def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per session."""
     raw = Tables(spark, data_dir).actions()
-    acts = distinct_typed(raw, ["user_id", "page_id", "action_time", *KIND_INPUT], cluster_by=["session_id"])
+    # Deduped on every column (spread over all tasks), then aggregated per
+    # session with map-side partial counts, so a long session is no straggler.
+    acts = distinct_typed(raw, ["session_id", "user_id", "page_id", "action_time", *KIND_INPUT])
     acts = acts.withColumn("kind", action_kind())
     s = acts.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),

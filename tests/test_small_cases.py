@@ -197,3 +197,36 @@ def test_ad_log_rejects(spark):
     assert got == [(0, "short"), (1, "short"), (2, "bad_time"), (3, "empty_field")]
     ok = ads.parse_clicks(log).collect()
     assert [(r.area, r.city, r.user_id, r.ad_id) for r in ok] == [("North", "Alder", "u1", "a1")]
+
+
+def test_bucketed_session_steps_equal_a_plain_window(spark):
+    """A made-up long session (many buckets, one-row buckets, equal times at
+    bucket edges) and a short one; look-ahead 1 and 2 and positions must equal
+    a window over whole sessions."""
+    import random
+
+    from pyspark.sql import Window
+
+    from shoplens.operators.sessions import with_session_steps
+
+    rnd = random.Random(7)
+    rows, aid = [], 0
+    start = dt.datetime(2019, 3, 20, 23, 50, 0)
+    t = start
+    for _ in range(400):
+        t += dt.timedelta(seconds=rnd.choice([0, 0, 1, 3, 9, 20, 61, 130]))
+        aid += 1
+        rows.append(("hot", aid, rnd.randint(1, 9), t))
+    for j in range(5):
+        aid += 1
+        rows.append(("short", aid, j, start + dt.timedelta(seconds=j)))
+    df = spark.createDataFrame(rows, "session_id string, action_id long, page_id long, action_time timestamp_ntz")
+    got = with_session_steps(df, offsets=2, bucket_seconds=60).select(
+        "action_id", "seq", "next_page_id", "next_page_id_2"
+    )
+    w = Window.partitionBy("session_id").orderBy("action_time", "action_id")
+    want = df.select(
+        "action_id", F.row_number().over(w).alias("seq"), F.lead("page_id", 1).over(w).alias("next_page_id"),
+        F.lead("page_id", 2).over(w).alias("next_page_id_2"),
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
