@@ -1,15 +1,15 @@
 """Job parameters.
 
-The offline reports take one ``Conditions`` record, the counterpart of the
-original application's conditions file; the ad jobs take ``AdRules``. Every
-field has the value the jobs run with by default, and every job accepts
-overrides as keyword arguments.
+The offline reports take one ``Conditions`` record (the filters and sizes a
+report run is configured with); the ad jobs take ``AdRules``. Every field has
+the value the jobs run with by default, and every job accepts overrides as
+keyword arguments.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,6 @@ class AdRules:
     min_lateness_s: int = 60
     window_length: str = "3 seconds"
     window_slide: str = "1 second"
-    extra: dict = field(default_factory=dict)
 
     def with_(self, **changes) -> "AdRules":
         return replace(self, **changes)

@@ -6,7 +6,7 @@ of equal whole-second times.
 
 A window over whole sessions would send every action of one session to one
 task, so a crawler's session could hold up a job. The steps are therefore
-computed in time buckets (``BUCKET_SECONDS`` of wall-clock time):
+computed in time buckets (``BUCKET_SECONDS`` of wall-clock time, an hour):
 
 1. a window over (session, bucket) numbers the rows and looks ahead inside
    the bucket;
@@ -15,8 +15,8 @@ computed in time buckets (``BUCKET_SECONDS`` of wall-clock time):
 3. a window over the summaries of each session (one row per bucket) gives the
    number of rows in earlier buckets and the first ``K`` rows after the
    bucket;
-4. joining the summaries back fills the look-ahead of a bucket's last rows and
-   turns local row numbers into session positions.
+4. joining the summaries to each bucket's last ``K`` rows fills their
+   look-ahead (and, when positions are wanted, every row's position).
 
 Rows are clustered by (session, bucket) once (``cluster_columns``), which both
 the dedupe and step 1 accept; only the small summaries move again.
@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 300
+BUCKET_SECONDS = 3600
 BUCKET = "_bucket"
 
 
@@ -59,12 +59,17 @@ def _ahead_name(value: str, k: int) -> str:
 
 
 def with_session_steps(actions: DataFrame, offsets: int = 1, by: Sequence[str] = ("session_id",),
-                       values: Sequence[str] = ("page_id",), bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Adds ``seq`` (1 for a session's first action) and, for each column of
-    ``values``, the value 1..``offsets`` actions ahead: ``next_page_id``,
-    ``next_page_id_2``, ``next_action_time``. ``action_time`` is a timestamp_ntz.
-
-    ``actions`` may already carry the bucket column (see ``cluster_columns``).
+                       values: Sequence[str] = ("page_id",), bucket_seconds: int = BUCKET_SECONDS,
+                       with_seq: bool = False) -> DataFrame:
+    """Adds, for each column of ``values``, the value 1..``offsets`` actions
+    ahead in the session (``next_page_id``, ``next_page_id_2``,
+    ``next_action_time``) and, with ``with_seq``, ``seq`` (1 for a session's
+    first action). ``action_time`` is a timestamp_ntz.
+
+    Only a bucket's last ``offsets`` rows look past its end, so only those rows
+    (all rows when positions are wanted) meet the bucket summaries; the others
+    keep their in-bucket look-ahead. ``actions`` may already carry the bucket
+    column (see ``cluster_columns``).
     """
     k_max = offsets
     rows = actions
@@ -72,13 +77,17 @@ def with_session_steps(actions: DataFrame, offsets: int = 1, by: Sequence[str] =
         rows = rows.withColumn(BUCKET, time_bucket(F.col("action_time"), bucket_seconds))
     parts = [*by, BUCKET]
     local = Window.partitionBy(*parts).orderBy("action_time", "action_id")
-    rows = rows.withColumn("_i", F.row_number().over(local))
+    rows = rows.withColumn("_i", F.row_number().over(local)).withColumn("_last", F.lead("_i", 1).over(local).isNull())
+    rows = rows.withColumn("_inside", F.lead("_i", k_max).over(local).isNotNull())
     for v in values:
         for k in range(1, k_max + 1):
-            rows = rows.withColumn(f"_l_{v}_{k}", F.lead(v, k).over(local))
+            rows = rows.withColumn(_ahead_name(v, k), F.lead(v, k).over(local))
 
+    # One summary row per bucket: its size and its first k_max rows.
     heads = F.collect_list(F.when(F.col("_i") <= k_max, F.struct("_i", *values)))
-    summary = rows.groupBy(*parts).agg(F.max("_i").alias("_n"), F.array_sort(heads).alias("_heads"))
+    summary = rows.where((F.col("_i") <= k_max) | F.col("_last")).groupBy(*parts).agg(
+        F.max("_i").alias("_n"), F.array_sort(heads).alias("_heads")
+    )
     across = Window.partitionBy(*by).orderBy(BUCKET)
     empty = F.array().cast(summary.schema["_heads"].dataType)
     following = [F.coalesce(F.lead("_heads", j).over(across), empty) for j in range(1, k_max + 1)]
@@ -88,15 +97,22 @@ def with_session_steps(actions: DataFrame, offsets: int = 1, by: Sequence[str] =
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.slice(F.concat(*following), 1, k_max).alias("_ahead"),
     )
-    out = rows.join(summary, parts).withColumn("seq", (F.col("_before") + F.col("_i")).cast("int"))
+    helpers = ["_i", "_last", "_inside", BUCKET]
+    target = rows if with_seq else rows.where(~F.col("_inside"))
+    fixed = target.join(summary, parts)
     for v in values:
         for k in range(1, k_max + 1):
             # Past the bucket's end, the value comes from the rows that follow it.
             spill = F.col("_i") + k - F.col("_n")
             carried = F.when(spill >= 1, F.get(F.col("_ahead"), (spill - 1).cast("int"))[v])
-            out = out.withColumn(_ahead_name(v, k), F.coalesce(F.col(f"_l_{v}_{k}"), carried))
-    helpers = ["_i", "_n", "_before", "_ahead", BUCKET] + [f"_l_{v}_{k}" for v in values for k in range(1, k_max + 1)]
-    return out.drop(*helpers)
+            name = _ahead_name(v, k)
+            fixed = fixed.withColumn(name, F.coalesce(F.col(name), carried))
+    if with_seq:
+        return fixed.withColumn("seq", (F.col("_before") + F.col("_i")).cast("int")).drop(
+            *helpers, "_n", "_before", "_ahead"
+        )
+    fixed = fixed.drop("_n", "_before", "_ahead")
+    return rows.where(F.col("_inside")).unionByName(fixed).drop(*helpers)
 
 
 def with_next_time(actions: DataFrame, by: Sequence[str] = ("session_id",)) -> DataFrame:

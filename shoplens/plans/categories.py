@@ -62,9 +62,9 @@ def top_sessions_of(actions: DataFrame, categories: DataFrame, n: int, key: str
     """For each of ``categories`` (bounded by a top-n), the ``n`` sessions with
     most clicks, ties by session id; ``rank`` numbers them 1..n.
 
-    ``key`` is the action column matched against the category ids; the
-    original application matched ``click_product_id`` by mistake, which
-    ``key="click_product_id"`` reproduces.
+    ``key`` is the action column matched against the category ids;
+    ``key="click_product_id"`` gives the legacy variant of the report that
+    matched product ids against category ids.
     """
     clicks = actions.where(F.col("click_category_id").isNotNull()).select(
         F.col(key).alias("category_id"), "session_id"

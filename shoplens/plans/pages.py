@@ -85,7 +85,7 @@ def conversion(steps: DataFrame, flow_pairs: DataFrame, by: Sequence[str] = ())
 def session_next_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each action with its position in the session and the page visited next."""
     acts = session_actions(Tables(spark, data_dir).actions())
-    return with_session_steps(acts).select(
+    return with_session_steps(acts, with_seq=True).select(
         "action_id", "session_id", "page_id", F.col("seq").cast("int"), "next_page_id"
     )
 

@@ -34,7 +34,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Drop the old content and write ``df`` (the original ``insertIntoHive``)."""
+    """Drop the old content and write ``df``."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -20,8 +20,8 @@ def ad_log_stream(spark: SparkSession, location: str, fmt: str = "parquet", glob
     arrival_ts, value``.
 
     ``fmt="kafka"``: ``location`` is the topic; ``kafka_options`` must name the
-    brokers (``kafka.bootstrap.servers``); new groups start at the latest
-    offsets, as the original job did. ``fmt="parquet"``: ``location`` is a
+    brokers (``kafka.bootstrap.servers``); a new query starts at the latest
+    offsets. ``fmt="parquet"``: ``location`` is a
     folder; ``glob`` picks the files.
     """
     if fmt == "kafka":

@@ -221,9 +221,11 @@ def test_bucketed_session_steps_equal_a_plain_window(spark):
         aid += 1
         rows.append(("short", aid, j, start + dt.timedelta(seconds=j)))
     df = spark.createDataFrame(rows, "session_id string, action_id long, page_id long, action_time timestamp_ntz")
-    got = with_session_steps(df, offsets=2, bucket_seconds=60).select(
+    got = with_session_steps(df, offsets=2, bucket_seconds=60, with_seq=True).select(
         "action_id", "seq", "next_page_id", "next_page_id_2"
     )
+    no_seq = with_session_steps(df, offsets=2, bucket_seconds=60).select("action_id", "next_page_id", "next_page_id_2")
+    assert sorted(map(tuple, no_seq.collect())) == sorted((a, b, c) for a, _, b, c in map(tuple, got.collect()))
     w = Window.partitionBy("session_id").orderBy("action_time", "action_id")
     want = df.select(
         "action_id", F.row_number().over(w).alias("seq"), F.lead("page_id", 1).over(w).alias("next_page_id"),
