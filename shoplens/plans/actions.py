@@ -200,10 +200,15 @@ def load_user_actions(spark: SparkSession, data_dir: str, output: str | None = N
     return read_typed_actions(spark, output)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions it holds."""
+def write_partitioned(df: DataFrame, path: str, column: str, order: str = "action_id") -> None:
+    """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
+
+    Rows are range-partitioned on (``column``, ``order``): each writer task
+    holds a contiguous slice of one or a few days, so a day far larger than the
+    others is split across tasks instead of landing on one.
+    """
     (
-        df.repartition(column)
+        df.repartitionByRange(column, order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -91,12 +91,17 @@ def totals_writer(counts_path: str, top_path: str | None, rules: AdRules):
     """``foreachBatch`` function: upsert absolute totals, then republish."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.checkpoint()
-        if changes.isEmpty():
-            return
-        sinks.upsert_partitions(changes, counts_path, ["day", "area", "city", "ad_id"], "day")
-        if top_path:
-            publish_touched_days(counts_path, changes.select("day").distinct(), top_path, rules)
+        # The batch is read twice (upsert, touched days); keep it instead of
+        # recomputing the stateful plan.
+        changes = batch.persist()
+        try:
+            if changes.isEmpty():
+                return
+            sinks.upsert_partitions(changes, counts_path, ["day", "area", "city", "ad_id"], "day")
+            if top_path:
+                publish_touched_days(counts_path, changes.select("day").distinct(), top_path, rules)
+        finally:
+            changes.unpersist()
 
     return write
 
@@ -178,9 +183,12 @@ def windows_writer(path: str):
     """``foreachBatch`` function: upsert absolute window counts by (window, ad)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("window_day", F.to_date(F.col("window_start"))).checkpoint()
-        if not changes.isEmpty():
-            sinks.upsert_partitions(changes, path, ["window_start", "ad_id"], "window_day")
+        changes = batch.withColumn("window_day", F.to_date(F.col("window_start"))).persist()
+        try:
+            if not changes.isEmpty():
+                sinks.upsert_partitions(changes, path, ["window_start", "ad_id"], "window_day")
+        finally:
+            changes.unpersist()
 
     return write
 

@@ -34,28 +34,36 @@ def fraud_gate(threshold: int):
 
     def gate(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         banned, ban_second, counts = state.get if state.exists else (False, None, "{}")
-        rows = pd.concat(list(frames), ignore_index=True)
-        if rows.empty:
+        chunks = [f for f in frames if not f.empty]
+        if not chunks:
             return
+        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         if banned:
             keep = rows[rows["batch"] <= ban_second]
         else:
             prior = json.loads(counts)
-            rows["pair"] = rows["day"].astype(str) + "|" + rows["ad_id"]
-            per = rows.groupby(["batch", "pair"]).size().rename("n").reset_index().sort_values("batch")
-            per["running"] = per.groupby("pair")["n"].cumsum() + per["pair"].map(prior).fillna(0).astype("int64")
-            hits = per[per["running"] >= threshold]
-            if hits.empty:
+            pairs = [f"{d}|{a}" for d, a in zip(rows["day"], rows["ad_id"])]
+            if len(rows) + max(prior.values(), default=0) < threshold:
+                # No (day, ad) can reach the threshold in this batch.
                 keep = rows
-                totals = per.groupby("pair")["n"].sum()
-                for pair, n in totals.items():
-                    prior[pair] = int(prior.get(pair, 0) + n)
+                for pair in pairs:
+                    prior[pair] = prior.get(pair, 0) + 1
                 counts = json.dumps(prior)
             else:
-                ban_second = int(hits["batch"].min())
-                banned = True
-                keep = rows[rows["batch"] <= ban_second]
-                counts = "{}"
+                rows = rows.assign(pair=pairs)
+                per = rows.groupby(["batch", "pair"]).size().rename("n").reset_index().sort_values("batch")
+                per["running"] = per.groupby("pair")["n"].cumsum() + per["pair"].map(prior).fillna(0).astype("int64")
+                hits = per[per["running"] >= threshold]
+                if hits.empty:
+                    keep = rows
+                    for pair, n in per.groupby("pair")["n"].sum().items():
+                        prior[pair] = int(prior.get(pair, 0) + n)
+                    counts = json.dumps(prior)
+                else:
+                    ban_second = int(hits["batch"].min())
+                    banned = True
+                    keep = rows[rows["batch"] <= ban_second]
+                    counts = "{}"
         state.update((banned, ban_second, counts))
         if not keep.empty:
             yield keep[GATE_COLUMNS]
