@@ -33,3 +33,17 @@ def space_split_words(c) -> Column:
     Tabs are not separators, and case is kept.
     """
     return F.filter(F.split(as_col(c), " ", -1), lambda w: w != "")
+
+
+def pack_key(*parts, sep: str = ":") -> Column:
+    """Key parts joined by ``sep``, for key-value stores addressed by one string.
+
+    Only for sinks: a separator inside a part would shift the fields when
+    unpacked, so reports group by the real columns instead.
+    """
+    return F.concat_ws(sep, *[as_col(p) for p in parts])
+
+
+def unpack_key(key, i: int, sep: str = ":") -> Column:
+    """Part ``i`` (1-based) of a packed key."""
+    return F.split_part(as_col(key), F.lit(sep), F.lit(i))

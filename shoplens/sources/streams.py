@@ -59,3 +59,8 @@ def text_line_stream(spark: SparkSession, location: str, fmt: str = "parquet", g
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(location)
+
+
+def preview(stream: DataFrame, rows: int = 20):
+    """Print the first rows of each micro-batch to the console (a demo sink)."""
+    return stream.writeStream.format("console").option("numRows", rows).option("truncate", False).start()

@@ -232,3 +232,13 @@ def test_bucketed_session_steps_equal_a_plain_window(spark):
         F.lead("page_id", 2).over(w).alias("next_page_id_2"),
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_pack_and_unpack_keys(spark):
+    from shoplens.functions.text import pack_key, unpack_key
+
+    df = spark.createDataFrame([("2019-03-20", "North", "Alder", "a1")], "day string, area string, city string, ad string")
+    packed = df.select(pack_key("day", "area", "city", "ad").alias("k"))
+    assert packed.first().k == "2019-03-20:North:Alder:a1"
+    back = packed.select(*[unpack_key("k", i).alias(f"p{i}") for i in range(1, 5)]).first()
+    assert tuple(back) == ("2019-03-20", "North", "Alder", "a1")
