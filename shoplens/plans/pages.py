@@ -171,7 +171,7 @@ def approx_dwell_time_quantiles(spark: SparkSession, data_dir: str, accuracy: in
     acts = with_next_time(session_actions(Tables(spark, data_dir).actions()))
     dwell = acts.where(F.col("next_action_time").isNotNull()).select(
         "page_id",
-        (F.unix_seconds(F.col("next_action_time").cast("timestamp")) - F.unix_seconds(F.col("action_time").cast("timestamp"))).alias("dwell"),
+        F.timestamp_diff("SECOND", F.col("action_time"), F.col("next_action_time")).alias("dwell"),
     )
     q = F.percentile_approx("dwell", [0.5, 0.9, 0.99], accuracy)
     return dwell.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(

@@ -64,7 +64,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         *_kind_counts(),
         F.count_distinct("page_id").alias("distinct_pages"),
     )
-    duration = F.unix_seconds(F.col("end_time").cast("timestamp")) - F.unix_seconds(F.col("start_time").cast("timestamp"))
+    duration = F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
     return s.select(
         "session_id", "user_id", "start_time", "end_time", duration.cast("bigint").alias("duration_s"),
         "actions", "searches", "clicks", "orders", "pays", "distinct_pages",

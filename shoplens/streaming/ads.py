@@ -167,7 +167,7 @@ def start_retry_filter(records: DataFrame, out_path: str, checkpoint: str, rules
     """Pass each valid record unless its text was passed within the retry window."""
     window = f"{rules.retry_window_s} seconds"
     valid = with_reason(distinct_records(records, window)).where(F.col("reason").isNull()).select(
-        "kafka_partition", "kafka_offset", "arrival_ts", "value"
+        "kafka_partition", "kafka_offset", "arrival_ts", "value", F.unix_millis("arrival_ts").alias("arrival_ms")
     )
     passed = valid.groupBy("value").applyInPandasWithState(
         st.retry_filter(rules.retry_window_s), st.RETRY_OUTPUT, st.RETRY_STATE, "append",

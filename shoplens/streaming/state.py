@@ -72,36 +72,37 @@ def fraud_gate(threshold: int):
 
 
 # Producer-retry dedupe, keyed by message text.
-RETRY_STATE = "last_passed timestamp"
+RETRY_STATE = "last_passed_ms long"
 RETRY_OUTPUT = "kafka_partition int, kafka_offset long, arrival_ts timestamp, value string"
 RETRY_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "value"]
 
 
 def retry_filter(window_s: int):
     """State function dropping a message whose text equals one passed at most
-    ``window_s`` seconds before it; the state (the last passed arrival time)
-    expires once the watermark is ``window_s`` past it."""
-    window = pd.Timedelta(seconds=window_s)
+    ``window_s`` seconds before it; the state (the last passed arrival, epoch
+    milliseconds) expires once the watermark is ``window_s`` past it.
+
+    Rows carry ``arrival_ms``, so no time zone enters the comparison.
+    """
+    window_ms = window_s * 1000
 
     def drop_retries(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(frames), ignore_index=True)
-        if rows.empty:
+        chunks = [f for f in frames if not f.empty]
+        if not chunks:
             return
-        rows = rows.sort_values(["arrival_ts", "kafka_partition", "kafka_offset"])
-        last = state.get[0] if state.exists else None
-        last = None if last is None else pd.Timestamp(last)
+        rows = pd.concat(chunks, ignore_index=True).sort_values(["arrival_ms", "kafka_partition", "kafka_offset"])
+        last = int(state.get[0]) if state.exists else None
         passed = []
         # Texts repeat only a few times, so this walks a handful of rows.
-        for i, t in zip(rows.index, rows["arrival_ts"]):
-            t = pd.Timestamp(t)
-            if last is None or t - last > window:
+        for i, t in zip(rows.index, rows["arrival_ms"]):
+            if last is None or t - last > window_ms:
                 passed.append(i)
-                last = t
-        state.update((last.to_pydatetime(),))
-        state.setTimeoutTimestamp(int((last + window).timestamp() * 1000))
+                last = int(t)
+        state.update((last,))
+        state.setTimeoutTimestamp(last + window_ms)
         yield rows.loc[passed, RETRY_COLUMNS]
 
     return drop_retries

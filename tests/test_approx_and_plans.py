@@ -56,7 +56,7 @@ def test_dwell_quantiles_rank_error(spark, data_root):
 
     acts = with_next_time(pages.session_actions(Tables(spark, d).actions()))
     dwell = acts.where("next_action_time is not null").select(
-        "page_id", (F.unix_seconds(F.col("next_action_time").cast("timestamp")) - F.unix_seconds(F.col("action_time").cast("timestamp"))).alias("s")
+        "page_id", F.timestamp_diff("SECOND", F.col("action_time"), F.col("next_action_time")).alias("s")
     )
     per_page = dwell.groupBy("page_id").agg(F.collect_list("s").alias("v")).collect()
     for r in per_page:

@@ -43,3 +43,16 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, odd_con, name):
     con = odd_con
     got = spark_rows(job(name)(spark, f"{data_root}/odd"))
     assert got == duck_rows(con, oracle_queries()[name])
+
+
+@pytest.mark.parametrize("name", ["session_summary", "hourly_area_traffic", "ad_clicks_by_local_day",
+                                  "daily_ad_counts", "user_retention", "heavy_users_per_day",
+                                  "windowed_ad_counts_watermark", "page_conversion"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, con, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(job(name)(spark, f"{data_root}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == duck_rows(con, oracle_queries()[name])
