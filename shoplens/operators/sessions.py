@@ -33,11 +33,6 @@ BUCKET_SECONDS = 3600
 BUCKET = "_bucket"
 
 
-def session_order(by=("session_id",)):
-    """Session order within the groups ``by`` (a session, or a session's day)."""
-    return Window.partitionBy(*by).orderBy("action_time", "action_id")
-
-
 def time_bucket(time: Column, seconds: int = BUCKET_SECONDS) -> Column:
     """Bucket of a wall-clock timestamp_ntz, without any time zone."""
     t = time

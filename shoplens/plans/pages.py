@@ -49,13 +49,6 @@ def flow_steps(spark: SparkSession, flow: Sequence[int]) -> DataFrame:
     return spark.createDataFrame(rows, "step string, from_page bigint, to_page bigint")
 
 
-def jumps(steps: DataFrame) -> DataFrame:
-    """(from_page, to_page) of every action that has a next action."""
-    return steps.where(F.col("next_page_id").isNotNull()).select(
-        F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page")
-    )
-
-
 def jump_counts(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         steps.where(F.col("next_page_id").isNotNull())

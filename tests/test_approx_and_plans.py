@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import ads, areas, categories, pages
-from shoplens.plans.actions import distinct_typed
 from shoplens.sources.tables import Tables
 
 

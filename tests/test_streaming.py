@@ -6,7 +6,6 @@ The clicks are made up for the tests (see ``test_small_cases``).
 
 import os
 
-import pandas as pd
 import pytest
 
 from shoplens import schemas
