@@ -117,3 +117,18 @@ def test_scan_prunes_columns(spark, data_root):
 def test_date_filter_is_pushed_down(spark, data_root):
     plan = _plan(categories.top_categories(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2026-04-07), LessThanOrEqual(date,2026-04-11)" in plan
+
+
+def test_pagerank_fallback_iteration_agrees(spark):
+    """A made-up graph with a dangling node and a self-loop; the doubling path
+    and the bounded-kernel iteration give the same ranks."""
+    from shoplens.operators.pagerank import pagerank
+
+    edges = spark.createDataFrame([(1, 2, 3), (2, 3, 1), (3, 1, 2), (3, 3, 1), (1, 4, 1), (2, 1, 5)], "src long, dst long, w long")
+    nodes = spark.createDataFrame([(1,), (2,), (3,), (4,), (5,)], "node long")
+    fast = dict(map(tuple, pagerank(edges, nodes).collect()))
+    slow = dict(map(tuple, pagerank(edges, nodes, max_kernel_rows=0).collect()))
+    assert fast.keys() == slow.keys() == {1, 2, 3, 4, 5}
+    for k in fast:
+        assert abs(fast[k] - slow[k]) < 1e-10
+    assert abs(sum(fast.values()) - 1) < 1e-12
