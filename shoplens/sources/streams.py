@@ -64,3 +64,17 @@ def text_line_stream(spark: SparkSession, location: str, fmt: str = "parquet", g
 def preview(stream: DataFrame, rows: int = 20):
     """Print the first rows of each micro-batch to the console (a demo sink)."""
     return stream.writeStream.format("console").option("numRows", rows).option("truncate", False).start()
+
+
+def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file glob) from which a file stream reads table ``name``.
+
+    A table stored as one ``<name>.parquet`` file is streamed from its folder
+    with a glob naming the file; a table stored as a ``<name>.parquet`` folder
+    is streamed from that folder.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    files = spark.read.schema(schemas.RAW[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return data_dir.rstrip("/"), f"{name}.parquet"
+    return path, "*.parquet"

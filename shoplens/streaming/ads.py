@@ -34,7 +34,7 @@ from shoplens.operators.dedupe import AD_RECORD_KEY
 from shoplens.plans import ads as batch_ads
 from shoplens.session import work_dir
 from shoplens.sources import sinks
-from shoplens.sources.streams import ad_log_stream
+from shoplens.sources.streams import ad_log_stream, table_stream_source
 from shoplens.sources.tables import Tables
 from shoplens.streaming import state as st
 
@@ -233,7 +233,8 @@ def read_windows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ad_log_stream(spark, data_dir, glob="ads_log.parquet")
+    location, glob = table_stream_source(spark, data_dir, "ads_log")
+    return ad_log_stream(spark, location, glob=glob)
 
 
 def _finish(*queries) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.config import DEFAULT_AD_RULES, AdRules
 from shoplens.functions.text import space_split_words
 from shoplens.session import work_dir
-from shoplens.sources.streams import ad_log_stream, text_line_stream
+from shoplens.sources.streams import ad_log_stream, table_stream_source, text_line_stream
 from shoplens.sources.tables import Tables
 from shoplens.streaming.ads import distinct_records, valid_clicks
 
@@ -59,13 +59,15 @@ def _run_to_table(spark: SparkSession, result: DataFrame, purpose: str) -> DataF
 
 def sliding_window_words(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
     """Word occurrences per 3-second window sliding by 1 second over the text stream."""
-    lines = text_line_stream(spark, data_dir, glob="text_lines.parquet")
+    location, glob = table_stream_source(spark, data_dir, "text_lines")
+    lines = text_line_stream(spark, location, glob=glob)
     return _run_to_table(spark, window_words(lines, rules.window_length, rules.window_slide), "sliding_words")
 
 
 def sliding_ad_click_counts(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
     """Ad clicks per 3-second window sliding by 1 second on arrival time."""
-    clicks = valid_clicks(distinct_records(ad_log_stream(spark, data_dir, glob="ads_log.parquet")), rules)
+    location, glob = table_stream_source(spark, data_dir, "ads_log")
+    clicks = valid_clicks(distinct_records(ad_log_stream(spark, location, glob=glob)), rules)
     return _run_to_table(spark, window_ad_clicks(clicks, rules.window_length, rules.window_slide), "sliding_ads")
 
 

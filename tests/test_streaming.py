@@ -119,3 +119,15 @@ def test_watermarked_windows_equal_their_batch_replay(spark, scratch):
     assert got == want
     strict = sorted(map(tuple, ads.windowed_counts_of(gate.with_batch(clicks), 3_600_000).collect()))
     assert sum(r[3] for r in strict) < sum(r[3] for r in got) < len(plan)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, data_root, scratch):
+    """The same stream job over the table copied as a Parquet folder."""
+    from shoplens.plans import ads
+
+    d = f"{data_root}/sf0.001"
+    copy = f"{scratch}/tables"
+    for name in ("ads_log", "ad_blacklist"):
+        spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{copy}/{name}.parquet")
+    got = sorted(map(tuple, stream_ads.stream_daily_ad_counts(spark, copy).collect()))
+    assert got == sorted(map(tuple, ads.daily_ad_counts(spark, d).collect()))
