@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution (partition coalescing,
 # runtime broadcast of small join sides, skew-join splitting), UTC session
-# time, Arrow transfer for the few pandas steps.
+# time, Arrow transfer for the few pandas steps, and RocksDB for streaming
+# state (state larger than memory; changelog checkpoints upload only changes).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
