@@ -501,6 +501,27 @@ FROM w JOIN marks USING (batch)
 WHERE wm IS NULL OR epoch_ms(window_start + INTERVAL 1 DAY) > wm GROUP BY 1, 2, 3"""
 
 
+# Typed actions --------------------------------------------------------------------
+
+_TYPED = f"""action_id, CAST(date AS DATE) AS date, user_id, session_id, page_id,
+  CAST(action_time AS TIMESTAMP) AS action_time, search_keyword,
+  CASE WHEN click_category_id <> -1 THEN click_category_id END AS click_category_id,
+  CASE WHEN click_product_id <> -1 THEN click_product_id END AS click_product_id,
+  {ITEMS.format(col="order_category_ids")} AS order_category_ids,
+  {ITEMS.format(col="order_product_ids")} AS order_product_ids,
+  {ITEMS.format(col="pay_category_ids")} AS pay_category_ids,
+  {ITEMS.format(col="pay_product_ids")} AS pay_product_ids, city_id"""
+
+FILTER_ACTIONS = f"""WITH {FILTERED}
+SELECT {_TYPED} FROM filtered"""
+
+LOAD_USER_ACTIONS = f"""WITH {ACTIONS}
+SELECT {_TYPED} FROM actions
+WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL
+  AND regexp_full_match(action_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND TRY_CAST(action_time AS TIMESTAMP) IS NOT NULL"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -562,4 +583,6 @@ def oracle_queries() -> dict[str, str]:
         "sliding_window_words": SLIDING_WINDOW_WORDS,
         "sliding_ad_click_counts": SLIDING_AD_CLICK_COUNTS,
         "windowed_ad_counts_watermark": WINDOWED_AD_COUNTS_WATERMARK,
+        "filter_actions": FILTER_ACTIONS,
+        "load_user_actions": LOAD_USER_ACTIONS,
     }

@@ -132,3 +132,9 @@ def test_pagerank_fallback_iteration_agrees(spark):
     for k in fast:
         assert abs(fast[k] - slow[k]) < 1e-10
     assert abs(sum(fast.values()) - 1) < 1e-12
+
+
+def test_session_windows_split_by_time_bucket(spark, data_root):
+    plan = pages.page_jump_counts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line and "lead(" in line]
+    assert windows and all("_bucket" in line.split("windowspecdefinition(")[1] for line in windows)
