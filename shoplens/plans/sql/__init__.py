@@ -522,6 +522,35 @@ WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(d
   AND TRY_CAST(action_time AS TIMESTAMP) IS NOT NULL"""
 
 
+# Jobs that publish tables ---------------------------------------------------------
+
+RUN_BATCH_REPORTS = f"""SELECT 'category_top10' AS table_name, count(*) AS row_count FROM ({TOP_CATEGORIES})
+UNION ALL SELECT 'category_top10_session_count', count(*) FROM ({TOP_CATEGORY_SESSIONS})
+UNION ALL SELECT 'page_conversion_rate', count(*) FROM ({PAGE_CONVERSION})
+UNION ALL SELECT 'area_click_top10', count(*) FROM ({TOP_AREA_PRODUCTS})"""
+
+INCREMENTAL_CATEGORY_REPORT = f"""WITH {ACTIONS}, {_category_items("actions").replace(
+    "SELECT action_id, kind,", "SELECT action_id, date, kind,").replace(
+    "SELECT category_id,", "SELECT date, category_id,").replace("GROUP BY category_id", "GROUP BY date, category_id")}
+SELECT date, category_id, click_count, order_count, pay_count FROM cat_counts"""
+
+# A text passes unless a passed record with the same text arrived at most ten
+# minutes before it; the walk follows each text's records in arrival order.
+STREAM_DEDUPE_AD_CLICKS = f"""WITH RECURSIVE {_RECORDS},
+valid AS (SELECT r.kafka_partition, r.kafka_offset, r.arrival_ts, r.value FROM checked r WHERE r.reason IS NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY value ORDER BY arrival_ts, kafka_partition, kafka_offset) AS rn
+           FROM valid),
+walk(value, rn, last_passed, passed) AS (
+  SELECT value, rn, arrival_ts, true FROM ranked WHERE rn = 1
+  UNION ALL
+  SELECT r.value, r.rn,
+         CASE WHEN r.arrival_ts - w.last_passed > INTERVAL 10 MINUTE THEN r.arrival_ts ELSE w.last_passed END,
+         r.arrival_ts - w.last_passed > INTERVAL 10 MINUTE
+  FROM walk w JOIN ranked r ON r.value = w.value AND r.rn = w.rn + 1)
+SELECT r.kafka_partition, r.kafka_offset, r.arrival_ts, r.value
+FROM walk w JOIN ranked r ON r.value = w.value AND r.rn = w.rn WHERE w.passed"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -585,4 +614,13 @@ def oracle_queries() -> dict[str, str]:
         "windowed_ad_counts_watermark": WINDOWED_AD_COUNTS_WATERMARK,
         "filter_actions": FILTER_ACTIONS,
         "load_user_actions": LOAD_USER_ACTIONS,
+        "run_batch_reports": RUN_BATCH_REPORTS,
+        "incremental_category_report": INCREMENTAL_CATEGORY_REPORT,
+        # The streaming jobs end in the same tables as their batch forms.
+        "stream_gate_ad_clicks": ADMITTED_AD_CLICKS,
+        "stream_daily_ad_counts": DAILY_AD_COUNTS,
+        "run_ad_stream": DAILY_AD_COUNTS,
+        "stream_top_area_ads": PUBLISH_DAILY_TOP_ADS,
+        "stream_blacklist": AD_BLACKLIST_USERS,
+        "stream_dedupe_ad_clicks": STREAM_DEDUPE_AD_CLICKS,
     }

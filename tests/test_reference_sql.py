@@ -7,7 +7,7 @@ import pytest
 from compare import duck, duck_rows, spark_rows
 from shoplens.plans.sql import oracle_queries
 
-MODULES = ["shoplens.streaming.windows", "shoplens.plans.actions", "shoplens.plans.categories", "shoplens.plans.pages", "shoplens.plans.areas",
+MODULES = ["shoplens.streaming.windows", "shoplens.streaming.ads", "shoplens.plans.reports", "shoplens.plans.actions", "shoplens.plans.categories", "shoplens.plans.pages", "shoplens.plans.areas",
            "shoplens.plans.users", "shoplens.plans.ads"]
 
 
