@@ -96,3 +96,17 @@ def test_exported_lines_parse_back(spark, data_root, scratch):
     orig = sorted(map(tuple, ads.parse_ad_log(spark, d).select(*cols).collect()))
     assert back == orig
     assert Tables(spark, d).ads_log().count() >= len(orig)
+
+
+def test_catalog_tables_give_the_same_report(spark, data_root):
+    from shoplens.plans import categories
+    from shoplens.sources.tables import Tables
+
+    d = f"{data_root}/sf0.001"
+    for name in ("user_visit_action", "user_info"):
+        spark.read.parquet(f"{d}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    t = Tables(spark, "global_temp", catalog=True)
+    from_catalog = categories.top_categories_of(
+        categories.select_actions(t.actions(), t.users(), columns=categories.CATEGORY_INPUT), 10
+    )
+    assert from_catalog.collect() == categories.top_categories(spark, d).collect()
