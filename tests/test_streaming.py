@@ -34,7 +34,9 @@ def run(spark, source, base, prior):
     records = ad_log_stream(spark, source, glob="ads_log_*.parquet", max_files_per_trigger=1)
     q1 = stream_ads.start_totals(records, prior, f"{base}/counts", f"{base}/_ck_totals", f"{base}/top", RULES)
     q2 = stream_ads.start_gate(records, prior, f"{base}/admitted", f"{base}/_ck_gate", RULES)
-    for q in (q1, q2):
+    q3 = stream_ads.start_blacklist(records, f"{base}/bans", f"{base}/_ck_bans", RULES)
+    q4 = stream_ads.start_rejects(records, f"{base}/rejects", f"{base}/_ck_rejects")
+    for q in (q1, q2, q3, q4):
         q.awaitTermination()
         assert q.exception() is None
 
@@ -56,6 +58,8 @@ def test_stream_restart_matches_batch(spark, scratch):
     assert sorted((r.day.isoformat(), r.area, r.top_ads_json) for r in top.collect()) == EXPECTED_TOP
     admitted = spark.read.parquet(f"{base}/admitted")
     assert admitted.count() == 10
+    assert [r.user_id for r in spark.read.parquet(f"{base}/bans").collect()] == ["u1"]
+    assert spark.read.parquet(f"{base}/rejects").count() == 0
     assert admitted.where("user_id = 'u1' and ad_id in ('a2', 'a3')").count() == 1
 
 
