@@ -460,7 +460,7 @@ WHERE r = 1"""
 
 LATE_AD_CLICKS = f"""WITH {_RECORDS}
 SELECT kafka_partition, kafka_offset, ts, arrival_ts, day, epoch_ms(arrival_ts) - epoch_ms(ts) AS lateness_ms,
-  CAST(arrival_ts AS DATE) > day AS crosses_day
+  CAST(timezone('UTC', arrival_ts) AS DATE) > day AS crosses_day
 FROM clicks WHERE epoch_ms(arrival_ts) - epoch_ms(ts) >= 60000"""
 
 MERGE_BLACKLIST = f"""WITH {_RECORDS},
