@@ -92,6 +92,22 @@ def select_actions(raw: DataFrame, users: DataFrame, conditions: Conditions = DE
     return distinct_typed(picked, cols, cluster_by)
 
 
+def select_typed_actions(typed_actions: DataFrame, users: DataFrame,
+                         conditions: Conditions = DEFAULT_CONDITIONS) -> DataFrame:
+    """``select_actions`` over the typed table written by ``load_user_actions``.
+
+    That table holds one row per action, partitioned by ``date``, so the date
+    bounds prune partitions and no copy removal or parsing is repeated.
+    """
+    cond = F.lit(True)
+    if conditions.start_date:
+        cond = cond & (F.col("date") >= F.lit(conditions.start_date).cast("date"))
+    if conditions.end_date:
+        cond = cond & (F.col("date") <= F.lit(conditions.end_date).cast("date"))
+    known = age_range_users(users, conditions.min_age, conditions.max_age)
+    return typed_actions.where(cond).join(known, "user_id", "left_semi")
+
+
 def attribute_filter(actions: DataFrame, users: DataFrame, conditions: Conditions = DEFAULT_CONDITIONS) -> DataFrame:
     """Raw actions matching the profession, gender, city, keyword and
     category conditions: OR within a list, AND between lists.

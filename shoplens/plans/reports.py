@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplens.config import DEFAULT_CONDITIONS, Conditions
 from shoplens.operators.sessions import cluster_columns
 from shoplens.plans import categories, pages
-from shoplens.plans.actions import select_actions
+from shoplens.plans.actions import read_typed_actions, select_actions, select_typed_actions
 from shoplens.plans.areas import top_area_products_of
 from shoplens.session import work_dir
 from shoplens.sources import sinks
@@ -28,15 +28,22 @@ REPORT_TABLES = ("category_top10", "category_top10_session_count", "page_convers
 
 
 def batch_reports(spark: SparkSession, data_dir: str, conditions: Conditions = DEFAULT_CONDITIONS,
-                  task_id: str | None = None) -> dict[str, DataFrame]:
+                  task_id: str | None = None, typed_actions: str | None = None) -> dict[str, DataFrame]:
     """The four offline reports as DataFrames, keyed by their table names.
 
-    The filtered actions are persisted; call ``unpersist_inputs`` after use.
+    The filtered actions are persisted (the ``_inputs`` entry; unpersist it
+    after use). With ``typed_actions``, the path of a table written by
+    ``load_user_actions``, the filtered actions come from that table instead of
+    the raw log.
     """
     task_id = task_id or str(uuid.uuid4())
     t = Tables(spark, data_dir)
     cols = ["click_category_id", "order_category_ids", "pay_category_ids", "session_id", "page_id", "action_time"]
-    acts = select_actions(pages.with_bucket(t.actions()), t.users(), conditions, cols, cluster_by=cluster_columns())
+    if typed_actions:
+        typed = read_typed_actions(spark, typed_actions)
+        acts = select_typed_actions(typed, t.users(), conditions).select("action_id", *cols)
+    else:
+        acts = select_actions(pages.with_bucket(t.actions()), t.users(), conditions, cols, cluster_by=cluster_columns())
     acts = acts.persist(StorageLevel.MEMORY_AND_DISK)
     stamp = F.lit(task_id).alias("task_id")
     top = categories.top_categories_of(acts, conditions.top_n)
@@ -52,14 +59,16 @@ def batch_reports(spark: SparkSession, data_dir: str, conditions: Conditions = D
 
 
 def run_batch_reports(spark: SparkSession, data_dir: str, conditions: Conditions = DEFAULT_CONDITIONS,
-                      task_id: str | None = None, output_dir: str | None = None) -> DataFrame:
+                      task_id: str | None = None, output_dir: str | None = None,
+                      typed_actions: str | None = None) -> DataFrame:
     """Compute and publish the four reports; one row per table with its row count.
 
     Each table is replaced as a whole, so running again with the same task id
-    leaves the same four tables.
+    leaves the same four tables. ``typed_actions`` names a table written by
+    ``load_user_actions`` to read instead of the raw log.
     """
     output_dir = output_dir or work_dir(spark, "batch_reports")
-    reports = batch_reports(spark, data_dir, conditions, task_id)
+    reports = batch_reports(spark, data_dir, conditions, task_id, typed_actions)
     inputs = reports.pop("_inputs")
     try:
         for name in REPORT_TABLES:

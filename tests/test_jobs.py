@@ -110,3 +110,17 @@ def test_catalog_tables_give_the_same_report(spark, data_root):
         categories.select_actions(t.actions(), t.users(), columns=categories.CATEGORY_INPUT), 10
     )
     assert from_catalog.collect() == categories.top_categories(spark, d).collect()
+
+
+def test_reports_from_the_typed_table_equal_reports_from_the_raw_log(spark, data_root, scratch):
+    d = f"{data_root}/sf0.01"
+    actions.load_user_actions(spark, d, output=f"{scratch}/typed")
+    raw = reports.run_batch_reports(spark, d, task_id="t", output_dir=f"{scratch}/a")
+    typed = reports.run_batch_reports(spark, d, task_id="t", output_dir=f"{scratch}/b", typed_actions=f"{scratch}/typed")
+    assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, typed.collect()))
+    for name in reports.REPORT_TABLES:
+        a = spark_rows(spark.read.parquet(f"{scratch}/a/{name}"))
+        b = spark_rows(spark.read.parquet(f"{scratch}/b/{name}"))
+        assert a == b, name
+    plan = reports.batch_reports(spark, d, typed_actions=f"{scratch}/typed")["category_top10"]
+    assert "PartitionFilters: [isnotnull(date" in plan._jdf.queryExecution().executedPlan().toString()
