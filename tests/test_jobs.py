@@ -1,4 +1,8 @@
-"""Jobs that write tables: reruns leave the same content."""
+"""Jobs that write tables: reruns leave the same content.
+
+The few rows built inline (ban-set members, upserted counts) are made up for
+the tests; the rest read the test tables.
+"""
 
 from pyspark.sql import functions as F
 
