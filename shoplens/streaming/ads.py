@@ -163,16 +163,30 @@ def start_rejects(records: DataFrame, out_path: str, checkpoint: str, trigger: d
 
 
 def start_retry_filter(records: DataFrame, out_path: str, checkpoint: str, rules: AdRules = DEFAULT_AD_RULES,
-                       trigger: dict | None = None):
-    """Pass each valid record unless its text was passed within the retry window."""
+                       trigger: dict | None = None, exact: bool = True):
+    """Pass each valid record unless its text was passed within the retry window.
+
+    ``exact`` applies the rule as stated, per text in arrival order (one pandas
+    call per text and micro-batch; state per text expires with the
+    watermark). ``exact=False`` uses Spark's own ``dropDuplicatesWithinWatermark``
+    on the text, which stays in the JVM and suits very high message rates, but
+    keeps a text's first arrival for the window plus the watermark delay, so a
+    repeat 10 to 20 minutes later may also be dropped, and among equal texts
+    in one micro-batch it keeps any one, not necessarily the earliest.
+    """
     window = f"{rules.retry_window_s} seconds"
     valid = with_reason(distinct_records(records, window)).where(F.col("reason").isNull()).select(
         "kafka_partition", "kafka_offset", "arrival_ts", "value", F.unix_millis("arrival_ts").alias("arrival_ms")
     )
-    passed = valid.groupBy("value").applyInPandasWithState(
-        st.retry_filter(rules.retry_window_s), st.RETRY_OUTPUT, st.RETRY_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    if exact:
+        passed = valid.groupBy("value").applyInPandasWithState(
+            st.retry_filter(rules.retry_window_s), st.RETRY_OUTPUT, st.RETRY_STATE, "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+    else:
+        passed = valid.dropDuplicatesWithinWatermark(["value"]).select(
+            "kafka_partition", "kafka_offset", "arrival_ts", "value"
+        )
     return (
         passed.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
         .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()

@@ -135,3 +135,18 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, data_root, scratch):
         spark.read.parquet(f"{d}/{name}.parquet").repartition(3).write.parquet(f"{copy}/{name}.parquet")
     got = sorted(map(tuple, stream_ads.stream_daily_ad_counts(spark, copy).collect()))
     assert got == sorted(map(tuple, ads.daily_ad_counts(spark, d).collect()))
+
+
+def test_fast_retry_filter_matches_when_retries_are_close(spark, data_root, scratch):
+    """On the tables, retries arrive within seconds, so the JVM-only mode
+    passes one record of the same texts as the exact one."""
+    from shoplens.sources.streams import table_stream_source
+
+    d = f"{data_root}/sf0.001"
+    location, glob = table_stream_source(spark, d, "ads_log")
+    q = stream_ads.start_retry_filter(ad_log_stream(spark, location, glob=glob), f"{scratch}/fast", f"{scratch}/ck",
+                                      exact=False)
+    q.awaitTermination()
+    fast = sorted(r.value for r in spark.read.parquet(f"{scratch}/fast").collect())
+    exact = sorted(r.value for r in stream_ads.stream_dedupe_ad_clicks(spark, d).collect())
+    assert fast == exact
