@@ -111,3 +111,31 @@ def overwrite_jdbc(df: DataFrame, url: str, table: str, properties: dict | None
     df.write.format("jdbc").options(url=url, dbtable=table, truncate="false", **(properties or {})).mode(
         "overwrite"
     ).save()
+
+
+def write_key_values(df: DataFrame, open_client, key_cols: Sequence[str], value_col: str, sep: str = ":",
+                     batch_size: int = 1000) -> None:
+    """Write ``df`` to a key-value store, one client per partition.
+
+    ``open_client()`` runs on the executors and returns an object with
+    ``put_many(items)`` (a list of (key, value) pairs, absolute values) and
+    ``close()``; the key joins ``key_cols`` with ``sep``. Writing absolute
+    values makes a retried task harmless.
+    """
+    keyed = df.select(F.concat_ws(sep, *[F.col(c).cast("string") for c in key_cols]).alias("k"), F.col(value_col).alias("v"))
+
+    def write_partition(rows) -> None:
+        client = open_client()
+        try:
+            batch = []
+            for row in rows:
+                batch.append((row.k, row.v))
+                if len(batch) >= batch_size:
+                    client.put_many(batch)
+                    batch = []
+            if batch:
+                client.put_many(batch)
+        finally:
+            client.close()
+
+    keyed.foreachPartition(write_partition)

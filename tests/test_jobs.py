@@ -128,3 +128,46 @@ def test_reports_from_the_typed_table_equal_reports_from_the_raw_log(spark, data
         assert a == b, name
     plan = reports.batch_reports(spark, d, typed_actions=f"{scratch}/typed")["category_top10"]
     assert "PartitionFilters: [isnotnull(date" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_key_value_sink_writes_every_total(spark, data_root, scratch):
+    import functools
+    import json
+    import os
+
+    from shoplens.plans import ads
+    from shoplens.sources import sinks
+
+    class FileStore:
+        """A made-up key-value client for the test: appends JSON lines to a
+        file per client in a folder."""
+
+        def __init__(self, folder):
+            import os
+            import uuid
+
+            self.path = os.path.join(folder, f"{uuid.uuid4().hex}.jsonl")
+
+        def put_many(self, items):
+            import json
+
+            with open(self.path, "a") as f:
+                for k, v in items:
+                    f.write(json.dumps([k, v]) + "\n")
+
+        def close(self):
+            pass
+
+    d = f"{data_root}/sf0.001"
+    totals = ads.daily_ad_counts(spark, d)
+    folder = f"{scratch}/kv"
+    os.makedirs(folder)
+    sinks.write_key_values(totals, functools.partial(FileStore, folder), ["day", "area", "city", "ad_id"], "click_count",
+                           batch_size=50)
+    stored = {}
+    for name in os.listdir(folder):
+        for line in open(os.path.join(folder, name)):
+            k, v = json.loads(line)
+            stored[k] = v
+    want = {f"{r.day}:{r.area}:{r.city}:{r.ad_id}": r.click_count for r in totals.collect()}
+    assert stored == want
