@@ -93,6 +93,13 @@ def retry_filter(window_s: int):
         chunks = [f for f in frames if not f.empty]
         if not chunks:
             return
+        if not state.exists and len(chunks) == 1 and len(chunks[0]) == 1:
+            # A text seen for the first time, once: it passes.
+            t = int(chunks[0]["arrival_ms"].iat[0])
+            state.update((t,))
+            state.setTimeoutTimestamp(t + window_ms)
+            yield chunks[0][RETRY_COLUMNS]
+            return
         rows = pd.concat(chunks, ignore_index=True).sort_values(["arrival_ms", "kafka_partition", "kafka_offset"])
         last = int(state.get[0]) if state.exists else None
         passed = []
