@@ -273,3 +273,11 @@ def orphan_actions(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("_known_city").isNull(), F.lit("unknown_city"))
     )
     return joined.select("action_id", "user_id", "city_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def filter_actions_legacy_age(spark: SparkSession, data_dir: str,
+                              conditions: Conditions = DEFAULT_CONDITIONS) -> DataFrame:
+    """The action filter as older report runs applied it: users aged 50 and
+    over, with no upper bound, same dates; for reconciling with tables those
+    runs published."""
+    return filter_actions(spark, data_dir, conditions.with_(min_age=50, max_age=None))

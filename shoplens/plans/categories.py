@@ -258,3 +258,11 @@ def approx_distinct_sessions_per_category(spark: SparkSession, data_dir: str, lg
     return clicks.where(F.col("day").isNotNull()).groupBy("day", "category_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)).cast("double").alias("sessions_estimate")
     )
+
+
+def top_category_sessions_by_product(spark: SparkSession, data_dir: str,
+                                     conditions: Conditions = DEFAULT_CONDITIONS) -> DataFrame:
+    """The top-session report as older runs computed it: clicks matched and
+    counted by ``click_product_id`` against the top category ids; for
+    reconciling with tables those runs published."""
+    return top_category_sessions(spark, data_dir, conditions, key="click_product_id")

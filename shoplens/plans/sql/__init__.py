@@ -551,6 +551,18 @@ SELECT r.kafka_partition, r.kafka_offset, r.arrival_ts, r.value
 FROM walk w JOIN ranked r ON r.value = w.value AND r.rn = w.rn WHERE w.passed"""
 
 
+# Legacy variants ------------------------------------------------------------------
+
+FILTER_ACTIONS_LEGACY_AGE = FILTER_ACTIONS.replace("u.age BETWEEN 20 AND 50", "u.age >= 50")
+
+TOP_CATEGORY_SESSIONS_BY_PRODUCT = TOP_CATEGORY_SESSIONS.replace(
+    """per AS (SELECT click_category_id AS category_id, session_id, count(*) AS click_count
+        FROM filtered WHERE click_category_id <> -1 AND click_category_id IN (SELECT category_id FROM top)""",
+    """per AS (SELECT click_product_id AS category_id, session_id, count(*) AS click_count
+        FROM filtered WHERE click_category_id <> -1 AND click_product_id IN (SELECT category_id FROM top)""",
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -623,4 +635,6 @@ def oracle_queries() -> dict[str, str]:
         "stream_top_area_ads": PUBLISH_DAILY_TOP_ADS,
         "stream_blacklist": AD_BLACKLIST_USERS,
         "stream_dedupe_ad_clicks": STREAM_DEDUPE_AD_CLICKS,
+        "filter_actions_legacy_age": FILTER_ACTIONS_LEGACY_AGE,
+        "top_category_sessions_by_product": TOP_CATEGORY_SESSIONS_BY_PRODUCT,
     }
