@@ -80,8 +80,8 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, offsets in blocks(batch.column("text")):
             names, ends = shingle_sets(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c).slice(first, len(offsets) - 1) for c in ("node", "cluster")] + [_lists(names, ends[:-1], ends[1:])],
-                names=["node", "cluster", "shingles"])
+                [batch.column(c).slice(first, len(offsets) - 1) for c in ("group", "doc_id", "cluster")]
+                + [_lists(names, ends[:-1], ends[1:])], names=["group", "node", "cluster", "shingles"])
 
 
 def classes_within(sets: np.ndarray, offsets: np.ndarray, threshold: int) -> list[tuple[int, int]]:
@@ -160,10 +160,9 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, doc_id: str = "doc_id"
     sets = indexed.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("node"))
     firsts = indexed.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     groups = candidate_groups(firsts.select(F.col("doc_id").alias("node"), "low"))
-    members = rows.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
-    members = members.select(F.col("doc_id").alias("node"), "cluster", "text").mapInArrow(
-        _full_sets, "node bigint, cluster bigint, shingles array<bigint>")
-    dealt = in_blocks(members, "node", BLOCK_ROWS).select("group", "node", "cluster", "shingles")
+    dealt = in_blocks(groups.withColumnRenamed("component", "cluster"), "node", BLOCK_ROWS)
+    dealt = rows.join(dealt.withColumnRenamed("node", "doc_id"), "doc_id").select("group", "doc_id", "cluster", "text").mapInArrow(
+        _full_sets, "group struct<a:bigint,b:bigint,c:bigint>, node bigint, cluster bigint, shingles array<bigint>")
     links = dealt.groupBy("group").applyInArrow(_link(threshold), "a bigint, b bigint")
     classes = connected_components(links)
     named = sets.join(classes, "node", "left").select(
