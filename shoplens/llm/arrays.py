@@ -92,12 +92,14 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, tails: bool = False) -> tuple[np.ndarray, ...]:
     """Hashes of all words in order, and the offsets of each row's words.
 
+    With ``tails`` also the last two bytes of each word as a number.
+
     A long text is hashed piece by piece, cut at white space.
     """
-    found, starts, at = [], [], 0
+    found, starts, last, at = [], [], [], 0
     while at < len(data):
         end = min(len(data), at + 2 * BLOCK)
         while end < len(data):
@@ -111,7 +113,10 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
         s, e = word_bounds(part, np.concatenate([[0], inner, [len(part)]]))
         found.append(Slices(part).hash(s, e))
         starts.append(s + at)
+        if tails:
+            last.append(part[e - 1].astype(np.int32) << 8 | np.where(e - s > 1, part[e - 2], 0))
         at = end
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(found), np.searchsorted(np.concatenate(starts), offsets)
+        found, starts, last = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    out = np.concatenate(found), np.searchsorted(np.concatenate(starts), offsets)
+    return (*out, np.concatenate(last)) if tails else out

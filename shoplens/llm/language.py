@@ -114,6 +114,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, landmarks: int =
 
 def identify(docs: DataFrame, model: KernelModel | None) -> DataFrame:
     """``docs`` with lang_pred and score added; only ``text`` is looked at."""
+    docs = docs.drop("lang_pred", "score")  # replaced
     names, shared = docs.columns, docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -120,10 +120,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.filter("found", lambda s: ~s["live"])).cast("long").alias("n_widely_copied"))
 
 
+HIDE = "_spans_to_hide"
+
+
 def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("live").to_pylist(), strict=True):
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column(HIDE).to_pylist(), strict=True):
             if spans:
                 parts, at = [], 0
                 for s in sorted(spans, key=lambda s: s["start"]):
@@ -132,7 +135,7 @@ def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         at = s["end"]
                 text = "".join(parts) + text[at:]
             texts.append(text)
-        names = [n for n in batch.schema.names if n != "live"]
+        names = [n for n in batch.schema.names if n != HIDE]
         yield pa.RecordBatch.from_arrays(
             [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names], names=names)
 
@@ -143,7 +146,7 @@ def redact_secrets(docs: DataFrame, max_owners: int = 2) -> DataFrame:
     Widely copied examples stay. Needs one row per doc_id; rows whose doc_id is
     null pass unchanged.
     """
-    live = find_secrets(docs, max_owners).select("doc_id", F.filter("found", lambda s: s["live"]).alias("live"))
-    live = live.where(F.size("live") > 0)
-    joined = docs.join(live, "doc_id", "left").select(*docs.columns, "live")
+    live = find_secrets(docs, max_owners).select("doc_id", F.filter("found", lambda s: s["live"]).alias(HIDE))
+    live = live.where(F.size(HIDE) > 0)
+    joined = docs.join(live, "doc_id", "left").select(*docs.columns, HIDE)
     return joined.mapInArrow(_redact, docs.schema)

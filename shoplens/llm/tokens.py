@@ -289,6 +289,7 @@ def _added(docs: DataFrame, columns: list[str], make) -> DataFrame:
 
 def encode(docs: DataFrame, ranks: bytes, text: str = "text", offsets: bool = True) -> DataFrame:
     """``docs`` with packed ``ids`` and, if asked, packed ``token_ends`` in bytes."""
+    docs = docs.drop("ids", "token_ends")  # replaced
     shared, at = docs.sparkSession.sparkContext.broadcast(ranks), docs.columns.index(text)
 
     def make(batch: pa.RecordBatch) -> list[list[bytes]]:
@@ -308,6 +309,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", offsets: bool = Tr
 
 def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids") -> DataFrame:
     """``encoded`` with the bytes of its packed ids in ``decoded``."""
+    encoded = encoded.drop("decoded")
     shared, at = encoded.sparkSession.sparkContext.broadcast(ranks), encoded.columns.index(ids)
 
     def make(batch: pa.RecordBatch) -> list[list[bytes]]:
