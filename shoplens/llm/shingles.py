@@ -8,7 +8,9 @@ most are never compared:
 * Each set is indexed under its ``INDEXED`` shingles of lowest hash. Similar sets share
   most of those: at 75 % similarity, none in common has a chance below 1e-20. Lists are
   skipped where a set has enough others: a passage that very many texts hold does not
-  bring those together unless it makes up most of them.
+  bring those together unless it makes up most of them. Then they are tied to the first
+  set of each of their ``FROM_LONG`` lowest lists, so a list of any length gives a row
+  per set.
 * Sets that share enough lists fall into one candidate group. Inside a group the
   sets lie by size, and a set is compared only with the block of positions whose sizes
   allow a link. A set that turns out similar passes on its class: it is taken off the
@@ -34,7 +36,7 @@ from shoplens.llm.sources import documents, keep
 
 WIDTH = 5
 INDEXED = 48
-LONG_LIST = 64
+LONG_LIST, FROM_LONG = 64, 20
 BLOCK_ROWS = 4000
 
 
@@ -135,18 +137,18 @@ def _link(threshold: int):
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """(node, component) of sets (node, low) that share enough of their indexed shingles."""
-    postings = sets.select("node", F.size("low").alias("k"), F.explode("low").alias("shingle"))
+    postings = sets.select("node", F.size("low").alias("k"), F.posexplode("low").alias("place", "shingle"))
     lists = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("long")).where("long > 1")
     rows = keep(postings.join(lists.withColumn("long", F.col("long") > LONG_LIST), "shingle"))
     common = rows.groupBy("node").agg((F.count_if("long") * 3 > F.first("k")).alias("mostly_common"))
-    inside = rows.where("long").join(common.where("mostly_common").select("node"), "node")
+    inside = rows.where(F.col("long") & (F.col("place") < FROM_LONG)).join(common.where("mostly_common").select("node"), "node")
     heads = inside.groupBy("shingle").agg(F.min("node").alias("a"))
-    stars = inside.join(heads, "shingle").select("a", F.col("node").alias("b"), "k").where("a <> b")
+    stars = inside.join(heads, "shingle").select("a", F.col("node").alias("b"), F.lit(16).alias("k")).where("a <> b")
     short = rows.where("not long")
     pairs = short.select("shingle", F.col("node").alias("a"), F.col("k").alias("ka")).join(
         short.select("shingle", F.col("node").alias("b"), F.col("k").alias("kb")), "shingle").where("a < b")
     shared = pairs.select("a", "b", F.greatest("ka", "kb").alias("k")).union(stars)
-    enough = shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("k").alias("k")).where("n * 8 >= k")
+    enough = shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("k").alias("k")).where("n * 8 >= k")
     return connected_components(enough.select("a", "b"))
 
 
