@@ -116,6 +116,8 @@ def _cut(length: int):
         for batch in batches:
             owner, pieces, covered = [], [], []
             for i, (text, found) in enumerate(zip(batch.column("text"), batch.column("found"), strict=True)):
+                if not found.is_valid:
+                    continue
                 text, found = text.as_buffer(), np.sort(found.values.to_numpy())
                 start, n, ahead, open_ = found >> 17, (found >> 9) & 255, (found >> 1) & 255, (found & 1).astype(bool)
                 a, b = merge(start[~open_], (start + n)[~open_])
@@ -173,7 +175,8 @@ def repeated_spans(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", t
     found = judge(rows.mapInArrow(_scan(length), f"doc_id {kind}, at bigint, core bigint, cover bigint"))
     packed = F.col("at") * 2 + F.when(F.col("repeat"), 0).otherwise(1)
     found = found.groupBy("doc_id").agg(F.collect_list(packed).alias("found"))
-    pieces = rows.join(found, "doc_id").mapInArrow(_cut(length), f"doc_id {kind}, at bigint, n bigint, ahead bigint, covered binary")
+    # A left join, like the one in remove_repeats: so Spark shuffles the texts once for both.
+    pieces = rows.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(_cut(length), f"doc_id {kind}, at bigint, n bigint, ahead bigint, covered binary")
     for size in SIZES:
         pieces = refine(pieces, length, size)
     return pieces.where(F.col("covered").isNull()).select("doc_id", "at", "n")
