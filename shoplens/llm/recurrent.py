@@ -228,7 +228,7 @@ class Counts:
         self.base = np.log10(self.tokens + ADDED * (self.distinct + 1))
         self.known, self.plain = count > 0, np.log10(count + ADDED)
         size = np.bincount(vocabulary.classes, count + ADDED, CLASSES)
-        self.inside = self.plain - np.log10(size)[vocabulary.classes]
+        self.inside = self.plain - np.log10(np.maximum(size, ADDED))[vocabulary.classes]
         self.end_known, self.end_plain = int(ends > 0), np.log10(ends + ADDED)
         self.size = np.full(CLASSES, np.log10(ADDED))
         for k, n, v in others:

@@ -111,13 +111,20 @@ class ClassModels:
         return np.column_stack([total / n, total / np.sqrt(n), np.ones(len(n))])
 
     def fit_curve(self, features: np.ndarray, toxic: np.ndarray, ridge: float = 1e-2) -> None:
-        """Logistic regression by Newton's method."""
+        """Logistic regression by Newton's method; a step that does not help is halved."""
+        def loss(curve: np.ndarray) -> float:
+            margin = features @ curve
+            return float(np.logaddexp(0, margin).sum() - margin @ toxic + ridge / 2 * curve @ curve)
+
         self.curve = np.zeros(features.shape[1])
         for _ in range(30):
             p = self.probability(features)
             slope = features.T @ (toxic - p) - ridge * self.curve
             bend = (features * (p * (1 - p))[:, None]).T @ features + ridge * np.eye(len(self.curve))
-            self.curve = self.curve + np.clip(np.linalg.solve(bend, slope), -4, 4)
+            move = np.linalg.solve(bend, slope)
+            while loss(self.curve + move) > loss(self.curve) and np.abs(move).max() > 1e-9:
+                move = move / 2
+            self.curve = self.curve + move
 
     def probability(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(features @ self.curve, -30, 30)))
