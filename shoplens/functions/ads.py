@@ -14,6 +14,7 @@ from shoplens.functions.columns import as_col
 from shoplens.functions.text import strip_ws
 
 EPOCH_MS = r"^[0-9]{1,18}$"
+LAST_MS = 9_223_372_000_000_000  # later times do not fit a timestamp
 FIELDS = ("area", "city", "user_id", "ad_id")
 
 SHORT, BAD_TIME, EMPTY_FIELD = "short", "bad_time", "empty_field"
@@ -67,9 +68,13 @@ def event_day(ms: Column, zone: str = "UTC") -> Column:
 
 
 def parsed_columns_of(fields="fields", zone: str = "UTC") -> list[Column]:
-    """ts, day, area, city, user_id, ad_id of a valid message's fields."""
+    """ts, day, area, city, user_id, ad_id of a valid message's fields.
+
+    A time too late for a timestamp gives a null ts and day.
+    """
     f = as_col(fields)
     ms = f[0].try_cast("bigint")
+    ms = F.when(ms <= LAST_MS, ms)
     return [
         F.timestamp_millis(ms).alias("ts"),
         event_day(ms, zone).alias("day"),

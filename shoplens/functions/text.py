@@ -13,13 +13,23 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
 
 
-def percent_text(ratio) -> Column:
-    """Ratio as percent text with two decimals, rounded half to even.
+def percent_text(part, whole) -> Column:
+    """``part`` of ``whole``, both whole numbers, as percent text with two decimals.
 
-    Below 1% there is no digit before the point: 0.005 -> ``.50%``,
-    1/32 -> ``3.12%``, 2/3 -> ``66.67%``, 1 -> ``100.00%``.
+    Rounded half to even from the whole numbers, so ties are exact: 1 of 4000 is
+    ``.02%`` and 3 of 4000 ``.08%``. Below 1% there is no digit before the point:
+    1/200 -> ``.50%``, 2/3 -> ``66.67%``, 1/1 -> ``100.00%``. Null where ``whole`` is 0.
     """
-    return F.call_function("format_number", as_col(ratio), F.lit(".00%"))
+    part, whole = as_col(part).cast("bigint"), as_col(whole).cast("bigint")
+    whole = F.when(whole != 0, whole)
+    left = (part % whole) * 10_000
+    down = F.floor((part - part % whole) / whole) * 10_000 + F.floor((left - left % whole) / whole)
+    twice = (left % whole) * 2
+    up = (twice > whole) | ((twice == whole) & (down % 2 == 1))
+    parts = (down + up.cast("bigint")).cast("bigint")
+    ones = F.floor(parts / 100)
+    return F.concat(F.when(ones > 0, ones.cast("string")).otherwise(""), F.lit("."),
+                    F.lpad((parts % 100).cast("string"), 2, "0"), F.lit("%"))
 
 
 def fold_keyword(c) -> Column:

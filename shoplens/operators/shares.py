@@ -41,7 +41,7 @@ def leading_share_remark(
     total = F.col(total_col)
     lead = F.slice(F.array_sort("_entries"), 1, k)
     rest = total - F.aggregate(lead, F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"])
-    items = F.transform(lead, lambda x: F.concat(x["name"], F.lit(":"), percent_text(x["n"] / total)))
-    other = F.concat(F.lit(other_label), F.lit(":"), percent_text(rest / total))
+    items = F.transform(lead, lambda x: F.concat(x["name"], F.lit(":"), percent_text(x["n"], total)))
+    other = F.concat(F.lit(other_label), F.lit(":"), percent_text(rest, total))
     remark = F.array_join(F.concat(items, F.array(other)), ",")
     return agg.withColumn("remark", remark).drop("_entries")

@@ -30,6 +30,7 @@ from shoplens.operators import gate
 from shoplens.operators.dedupe import distinct_ad_records
 from shoplens.operators.joins import broadcast_if_bounded
 from shoplens.operators.ranking import top_n_per_group
+from shoplens.session import work_dir
 from shoplens.sources import sinks
 from shoplens.sources.tables import Tables
 
@@ -144,8 +145,14 @@ def ad_blacklist_users(spark: SparkSession, data_dir: str, rules: AdRules = DEFA
     return found.unionByName(t.blacklist().select("user_id")).distinct()
 
 
-def merge_blacklist(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
-    """The existing blacklist merged with new offenders; ``is_new`` marks additions."""
+def merge_blacklist(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
+                    blacklist_path: str | None = None) -> DataFrame:
+    """The existing blacklist merged with new offenders; ``is_new`` marks additions.
+
+    The merged set is written to the blacklist table at ``blacklist_path`` (a new
+    one under the work folder by default); merging again adds nobody.
+    """
+    write_merged_blacklist(spark, data_dir, blacklist_path or f"{work_dir(spark, 'blacklist')}/ad_blacklist", rules)
     t = Tables(spark, data_dir)
     return merged_blacklist(t.blacklist(), offenders(parse_clicks(t.ads_log(), rules.zone), rules.threshold))
 
@@ -215,14 +222,23 @@ def top_area_ads(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD
     return rank_area_ads(area_ad_counts(spark, data_dir, rules), rules.top_ads)
 
 
-def publish_daily_top_ads(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
-    """Top ads per day and area packed as ``[{"ad":n},...]``."""
-    return pack_top_ads(top_area_ads(spark, data_dir, rules))
+def publish_daily_top_ads(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
+                          output: str | None = None) -> DataFrame:
+    """Top ads per day and area packed as ``[{"ad":n},...]``.
+
+    Written to ``output`` (a new table under the work folder by default) with a
+    partition per day, of which only the days in the log are replaced.
+    """
+    output = output or f"{work_dir(spark, 'top_ads')}/top_ads"
+    packed = pack_top_ads(top_area_ads(spark, data_dir, rules))
+    sinks.replace_partitions(packed, output, "day")
+    days = spark.read.schema("area string, top_ads_json string, day date").parquet(output)
+    return days.select(*packed.columns)
 
 
 def daily_top_ads_map(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
     """One record per day mapping area to its packed top ads."""
-    return nest_by_day(publish_daily_top_ads(spark, data_dir, rules))
+    return nest_by_day(pack_top_ads(top_area_ads(spark, data_dir, rules)))
 
 
 def ad_clicks_by_local_day(spark: SparkSession, data_dir: str, zone: str = "Asia/Shanghai") -> DataFrame:
@@ -231,9 +247,12 @@ def ad_clicks_by_local_day(spark: SparkSession, data_dir: str, zone: str = "Asia
     return clicks.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
 
 
-def export_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed clicks rendered back to message lines."""
-    return _clicks(spark, data_dir).select(*POSITION, ad_log_line().alias("line"))
+def export_ad_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Parsed clicks rendered back to message lines, and written as text to ``output``
+    (a new folder under the work folder by default), one message per line."""
+    lines = _clicks(spark, data_dir).select(*POSITION, ad_log_line().alias("line"))
+    publish_ad_log(lines, output or f"{work_dir(spark, 'ad_log')}/lines")
+    return lines
 
 
 def dedupe_ad_clicks(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
@@ -375,8 +394,6 @@ def write_merged_blacklist(spark: SparkSession, data_dir: str, blacklist_path: s
     """Add new offenders to the blacklist table at ``blacklist_path`` (seeded
     with ``ad_blacklist``); members are never duplicated, so merging twice
     changes nothing. Returns how many users were added."""
-    from shoplens.sources import sinks
-
     t = Tables(spark, data_dir)
     sinks.add_members(t.blacklist(), blacklist_path, "user_id")
     return sinks.add_members(offenders(parse_clicks(t.ads_log(), rules.zone), rules.threshold), blacklist_path, "user_id")

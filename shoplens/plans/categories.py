@@ -241,8 +241,9 @@ def frequent_category_pairs(spark: SparkSession, data_dir: str, min_support: int
     # The order total is one row; it joins every pair on a constant key.
     total = F.broadcast(n_orders.withColumn("_one", F.lit(1)))
     joined = counted.join(a, "cat_a").join(b, "cat_b").withColumn("_one", F.lit(1)).join(total, "_one")
-    lift = (F.col("orders") * F.col("n")) / (F.col("sa") * F.col("sb"))
-    return joined.select("cat_a", "cat_b", "orders", lift.cast("double").alias("lift"))
+    orders, n, sa, sb = (F.col(c).cast("double") for c in ("orders", "n", "sa", "sb"))
+    lift = (orders * n) / (sa * sb)
+    return joined.select("cat_a", "cat_b", "orders", lift.alias("lift"))
 
 
 def approx_distinct_sessions_per_category(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:

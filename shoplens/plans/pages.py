@@ -113,7 +113,7 @@ def page_conversion_of(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     steps = with_session_steps(actions)
     conv = conversion(steps, flow_steps(actions.sparkSession, flow))
     return conv.select(
-        "step", "from_page", "to_page", "jump_count", "visit_count", "rate", percent_text("rate").alias("rate_text")
+        "step", "from_page", "to_page", "jump_count", "visit_count", "rate", percent_text("jump_count", "visit_count").alias("rate_text")
     )
 
 

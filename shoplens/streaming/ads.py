@@ -2,9 +2,8 @@
 
 Plan of the full job (``run_ad_stream``):
 
-1. read the topic; drop exact repeats of a record (same topic, partition,
-   offset) with ``dropDuplicatesWithinWatermark`` on the arrival time, so the
-   dedupe state is bounded by the watermark delay;
+1. read the topic; in replays of stored files drop exact repeats of a record
+   (same topic, partition, offset);
 2. split unparseable messages into a quarantine table;
 3. drop clicks of users on the initial ban set (a stream-static anti join),
    then gate the rest per user with ``applyInPandasWithState``
@@ -38,15 +37,19 @@ from shoplens.sources.streams import ad_log_stream, table_stream_source
 from shoplens.sources.tables import Tables
 from shoplens.streaming import state as st
 
-REPEAT_DELAY = "1 hour"
-
 
 # ---------------------------------------------------------------- stream transforms
 
 
-def distinct_records(records: DataFrame, delay: str = REPEAT_DELAY) -> DataFrame:
-    """Drop exact repeats of a queue record; state expires with the watermark."""
-    return records.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(list(AD_RECORD_KEY))
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Drop exact repeats of a queue record, however late either copy arrives.
+
+    There is no watermark, since it would also drop new records of a queue
+    partition that lags behind. The state holds the key of every record read, so
+    this is for replays of stored files; a topic never delivers an offset twice
+    to a checkpointed query and needs no filter (``replayed=False`` below).
+    """
+    return records.dropDuplicates(list(AD_RECORD_KEY))
 
 
 def with_reason(records: DataFrame) -> DataFrame:
@@ -119,9 +122,9 @@ def ban_writer(bans_path: str, threshold: int):
 
 
 def start_gate(records: DataFrame, prior: DataFrame, out_path: str, checkpoint: str,
-               rules: AdRules = DEFAULT_AD_RULES, trigger: dict | None = None):
+               rules: AdRules = DEFAULT_AD_RULES, trigger: dict | None = None, replayed: bool = True):
     """Append admitted clicks to a Parquet table (exactly once via the file sink)."""
-    admitted = gated_clicks(valid_clicks(distinct_records(records), rules), prior, rules)
+    admitted = gated_clicks(valid_clicks(distinct_records(records) if replayed else records, rules), prior, rules)
     return (
         admitted.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
         .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
@@ -129,9 +132,9 @@ def start_gate(records: DataFrame, prior: DataFrame, out_path: str, checkpoint:
 
 
 def start_totals(records: DataFrame, prior: DataFrame, counts_path: str, checkpoint: str,
-                 top_path: str | None = None, rules: AdRules = DEFAULT_AD_RULES, trigger: dict | None = None):
+                 top_path: str | None = None, rules: AdRules = DEFAULT_AD_RULES, trigger: dict | None = None, replayed: bool = True):
     """Running admitted totals upserted by key, optionally with republished top ads."""
-    counts = running_counts(gated_clicks(valid_clicks(distinct_records(records), rules), prior, rules))
+    counts = running_counts(gated_clicks(valid_clicks(distinct_records(records) if replayed else records, rules), prior, rules))
     return (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         .foreachBatch(totals_writer(counts_path, top_path, rules))
@@ -140,9 +143,9 @@ def start_totals(records: DataFrame, prior: DataFrame, counts_path: str, checkpo
 
 
 def start_blacklist(records: DataFrame, bans_path: str, checkpoint: str, rules: AdRules = DEFAULT_AD_RULES,
-                    trigger: dict | None = None):
+                    trigger: dict | None = None, replayed: bool = True):
     """Running count of all valid clicks per (user, day, ad); offenders join the ban set."""
-    clicks = valid_clicks(distinct_records(records), rules)
+    clicks = valid_clicks(distinct_records(records) if replayed else records, rules)
     counts = clicks.groupBy("user_id", "day", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
     return (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -151,9 +154,9 @@ def start_blacklist(records: DataFrame, bans_path: str, checkpoint: str, rules:
     )
 
 
-def start_rejects(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
+def start_rejects(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, replayed: bool = True):
     """Append unparseable messages with their reason to a quarantine table."""
-    bad = with_reason(distinct_records(records)).where(F.col("reason").isNotNull()).select(
+    bad = with_reason(distinct_records(records) if replayed else records).where(F.col("reason").isNotNull()).select(
         "kafka_partition", "kafka_offset", "value", "reason"
     )
     return (
@@ -175,7 +178,8 @@ def start_retry_filter(records: DataFrame, out_path: str, checkpoint: str, rules
     in one micro-batch it keeps any one, not necessarily the earliest.
     """
     window = f"{rules.retry_window_s} seconds"
-    valid = with_reason(distinct_records(records, window)).where(F.col("reason").isNull()).select(
+    once = records.withWatermark("arrival_ts", window).dropDuplicatesWithinWatermark(list(AD_RECORD_KEY))
+    valid = with_reason(once).where(F.col("reason").isNull()).select(
         "kafka_partition", "kafka_offset", "arrival_ts", "value", F.unix_millis("arrival_ts").alias("arrival_ms")
     )
     if exact:

@@ -116,9 +116,18 @@ def test_top_area_products_remarks(tables):
 
 
 def test_percent_text(spark):
-    rows = spark.createDataFrame([(1, 200), (1, 32), (2, 3), (5, 5), (0, 4), (1, 1000)], "n long, d long")
-    got = [r.t for r in rows.select(percent_text(F.col("n") / F.col("d")).alias("t")).collect()]
-    assert got == [".50%", "3.12%", "66.67%", "100.00%", ".00%", ".10%"]
+    rows = spark.createDataFrame([(1, 200), (1, 32), (2, 3), (5, 5), (0, 4), (1, 1000), (1, 4000), (3, 4000), (1, 0)], "n long, d long")
+    got = [r.t for r in rows.select(percent_text("n", "d").alias("t")).collect()]
+    assert got == [".50%", "3.12%", "66.67%", "100.00%", ".00%", ".10%", ".02%", ".08%", None]
+
+
+def test_times_beyond_a_timestamp_keep_the_click(spark):
+    from shoplens.functions.ads import parsed_columns
+
+    # Messages made up for this test; both times have a valid form.
+    rows = spark.createDataFrame([("999999999999999999,North,Alder,u1,a1",), ("1775433600000,North,Alder,u1,a1",)], "value string")
+    got = rows.select(*parsed_columns("value")).collect()
+    assert [(r.ts is None, r.day is None, r.ad_id) for r in got] == [(True, True, "a1"), (False, False, "a1")]
 
 
 def test_id_lists(spark):

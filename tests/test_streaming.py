@@ -150,3 +150,23 @@ def test_fast_retry_filter_matches_when_retries_are_close(spark, data_root, scra
     fast = sorted(r.value for r in spark.read.parquet(f"{scratch}/fast").collect())
     exact = sorted(r.value for r in stream_ads.stream_dedupe_ad_clicks(spark, d).collect())
     assert fast == exact
+
+
+def test_lagging_queue_partition_loses_nothing(spark, scratch):
+    """One queue partition arrives two hours behind, and a record is repeated at the end."""
+    import datetime as dt
+
+    source, base = f"{scratch}/lag", f"{scratch}/lag-out"
+    os.makedirs(source)
+    noon = dt.datetime(2026, 4, 6, 12)
+    # Messages made up for this test: (partition, offset, hours after noon).
+    batches = [[(0, 0, 2), (0, 1, 3)], [(1, 0, 0), (0, 2, 4)], [(1, 1, 1), (0, 0, 2)]]
+    for i, batch in enumerate(batches):
+        rows = [("ads_log", p, o, noon + dt.timedelta(hours=h), f"1775476800000,North,Alder,u{p}{o},a1") for p, o, h in batch]
+        spark.createDataFrame(rows, schemas.ADS_LOG).coalesce(1).write.parquet(f"{source}/{i}.dir")
+        inner = [f for f in os.listdir(f"{source}/{i}.dir") if f.endswith(".parquet")][0]
+        os.replace(f"{source}/{i}.dir/{inner}", f"{source}/ads_log_{i}.parquet")
+        os.utime(f"{source}/ads_log_{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    run(spark, source, base, spark.createDataFrame([], schemas.AD_BLACKLIST))
+    assert [r.click_count for r in stream_ads.read_counts(spark, f"{base}/counts").collect()] == [5]
+    assert spark.read.parquet(f"{base}/admitted").count() == 5
