@@ -130,16 +130,17 @@ class ClassModels:
         return 1 / (1 + np.exp(-np.clip(features @ self.curve, -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, most: int = 4000, seed: int = 5) -> ClassModels | None:
-    """Fit on ``labelled`` (doc_id, text, toxic); None unless both classes occur.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 4000, seed: int = 5) -> ClassModels | None:
+    """Fit on the texts of ``docs`` that ``labels`` (doc_id, toxic) marks; None unless both classes occur.
 
-    Four fifths of the labelled rows are for the counts, the others for the curve;
-    of either part a bounded sample is used.
+    Four fifths of the labels are for the counts, the others for the curve; of either
+    part about 2 * ``most`` are used. They are sampled before the texts are read and
+    sent to the tasks, which that bound allows, so no text is shuffled.
     """
     part = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(5))
-    rows = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull()).select(
-        "doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
-    sample = per_class(rows.where(part > 0), "toxic", "doc_id", most, seed)
+    rows = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    sample = texts.join(F.broadcast(per_class(rows.where(part > 0), "toxic", "doc_id", most, seed)), "doc_id")
     counted = sample.select("toxic", "text").mapInArrow(_count, "name bigint, n bigint")
     counted = counted.groupBy("name").agg(F.sum("n").alias("n")).toPandas()
     strings, at = np.unique(counted["name"].to_numpy() // 2, return_inverse=True)
@@ -148,7 +149,7 @@ def fit_toxicity(labelled: DataFrame, most: int = 4000, seed: int = 5) -> ClassM
     if not len(counts[0]) or not counts.sum(1).all():
         return None
     model = ClassModels(strings, counts)
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +159,7 @@ def fit_toxicity(labelled: DataFrame, most: int = 4000, seed: int = 5) -> ClassM
                     [batch.column("toxic"), *[pa.array(c) for c in np.concatenate(found).T]], names=["toxic", "a", "b", "c"])
 
     check = rows.where(part == 0).withColumn("all", F.lit(1))
-    check = per_class(check, "all", "doc_id", 2 * most, seed + 1)
+    check = texts.join(F.broadcast(per_class(check, "all", "doc_id", 2 * most, seed + 1)), "doc_id")
     held = check.select("toxic", "text").mapInArrow(measure, "toxic int, a double, b double, c double").toPandas()
     if len(held):
         held = held.sort_values(["a", "b", "toxic"])
@@ -187,6 +188,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 4) == 2
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     scored = score_toxicity(docs.withColumn("held_out", held_out), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
