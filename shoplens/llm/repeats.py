@@ -74,123 +74,130 @@ def parts_of(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tup
         yield at, part, np.array([0, len(part)])
 
 
+def pieces_of(ids: pa.Array, rank: np.ndarray, row: np.ndarray, place: np.ndarray, n: np.ndarray, ahead: np.ndarray,
+              cores: np.ndarray, covers: np.ndarray) -> pa.RecordBatch:
+    """Pieces as rows (doc_id, at, core, cover); repeats within the block are known, and joined where they touch.
+
+    ``at`` packs start, number of windows and distance to the mark. Cover 0 marks a known repeat.
+    """
+    order = np.lexsort((place, rank[row], covers))
+    new = np.append(True, covers[order][1:] != covers[order][:-1])[:len(order)]
+    head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    known = covers == 0
+    known[order] |= (place[order] != place[head]) | (rank[row[order]] != rank[row[head]])
+    start = row[known] << 32 | place[known]
+    order = np.argsort(start, kind="stable")
+    start, end = merge(start[order], (start + n[known])[order], 22)
+    place = np.append(place[~known] << 31 | n[~known] << 8 | ahead[~known], (start & 0xFFFFFFFF) << 31 | (end - start) << 8)
+    spread = mix(start.astype(np.uint64) + mix(covers.sum(keepdims=True)))  # known repeats have no company to meet
+    return pa.RecordBatch.from_arrays(
+        [ids.take(pa.array(np.append(row[~known], start >> 32))), pa.array(place),
+         pa.array(np.append(cores[~known], spread).view(np.int64)),
+         pa.array(np.append(covers[~known], np.zeros(len(start), np.uint64)).view(np.int64))],
+        names=["doc_id", "at", "core", "cover"])
+
+
+def ranks(ids: pa.Array) -> np.ndarray:
+    """The order of the ids of a batch; null comes first, as in Spark."""
+    return pc.rank(ids, "ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+
+
 def _scan(length: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id")
-            rank = pc.rank(ids, "ascending", null_placement="at_start", tiebreaker="dense").to_numpy().astype(np.int64)
+            rank = ranks(ids)
             for first, data, offsets in blocks(batch.column("text")):
                 for at, part, rows in parts_of(data, offsets, length):
                     starts, n, ahead, marks, covers = stretches(part, rows, length)
                     row = np.searchsorted(rows, starts, "right") - 1
-                    place, row = starts - rows[row] + at, row + first
-                    order = np.lexsort((place, rank[row], covers))
-                    new = np.append(True, covers[order][1:] != covers[order][:-1])[:len(order)]
-                    head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-                    known = np.zeros(len(order), bool)
-                    known[order] = (place[order] != place[head]) | (rank[row[order]] != rank[row[head]])
-                    own = mix(covers + np.arange(len(covers), dtype=np.uint64))
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(row)), pa.array(place << 16 | n << 8 | ahead), pa.array(np.where(known, own, marks).view(np.int64)),
-                         pa.array(np.where(known, 0, covers).astype(np.uint64).view(np.int64))],
-                        names=["doc_id", "at", "core", "cover"])
+                    yield pieces_of(ids, rank, row + first, starts - rows[row] + at, n, ahead, marks, covers)
     return scan
 
 
 def judge(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with repeat (equal to an earlier one) and open (its core has other company).
+    """(doc_id, found): the repeats of each document, and its open pieces, whose core has other company.
 
-    Cover 0 marks a known repeat.
+    Both windows need one shuffle and one sort. ``found`` holds ``at``, doubled, plus 1 for open pieces.
     """
+    alike = Window.partitionBy("core").orderBy("cover", "doc_id", "at").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     same = Window.partitionBy("core", "cover").orderBy("doc_id", "at")
-    alike = Window.partitionBy("core").orderBy("cover").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    here = F.struct("doc_id", "at")
-    return pieces.withColumn("head", F.first(here).over(same)).withColumn(
-        "open", F.first("cover").over(alike) != F.last("cover").over(alike)).withColumn(
-        "repeat", (F.col("cover") == 0) | ~F.col("head").eqNullSafe(here)).drop("head").where("repeat or open")
+    judged = pieces.withColumn("open", F.first("cover").over(alike) != F.last("cover").over(alike)).withColumn(
+        "repeat", (F.col("cover") == 0) | (F.rank().over(same) > 1)).where("repeat or open")
+    packed = F.col("at") * 2 + F.when(F.col("repeat"), 0).otherwise(1)
+    return judged.groupBy("doc_id").agg(F.collect_list(packed).alias("found"))
+
 
+def cut_pieces(size: int, length: int, start: np.ndarray, n: np.ndarray, ahead: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut where the distance to the mark is a multiple of ``size``: piece, start, windows, distance, start of the core.
 
-def _cut(length: int):
-    """Repeats of a document as joined spans, and its open stretches with their bytes."""
+    Equal windows have equal distances, so they land in parts with one core: the
+    ``length + 1 - size`` bytes that all windows at these ``size`` distances hold.
+    """
+    last = ahead - n + 1
+    parts = ahead // size - last // size + 1
+    piece = np.repeat(np.arange(len(start)), parts)
+    least = (last // size)[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(parts) - parts, parts)
+    least *= size
+    far, near = np.minimum(ahead[piece], least + size - 1), np.maximum(last[piece], least)
+    mark = (start + ahead)[piece]
+    return piece, mark - far, far - near + 1, far, mark - least
+
+
+def _cut(length: int, size: int):
+    """Name the parts of each document's open pieces; known repeats pass."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, pieces, covered = [], [], []
-            for i, (text, found) in enumerate(zip(batch.column("text"), batch.column("found"), strict=True)):
-                if not found.is_valid:
-                    continue
-                text, found = text.as_buffer(), np.sort(found.values.to_numpy())
-                start, n, ahead, open_ = found >> 17, (found >> 9) & 255, (found >> 1) & 255, (found & 1).astype(bool)
-                a, b = merge(start[~open_], (start + n)[~open_])
-                owner += [i] * (len(a) + int(open_.sum()))
-                pieces += zip(a.tolist(), (b - a).tolist(), [0] * len(a), strict=True)
-                new = [*zip(start[open_].tolist(), n[open_].tolist(), ahead[open_].tolist(), strict=True)]
-                pieces += new
-                view = memoryview(text)
-                covered += [None] * len(a) + [bytes(view[s:s + k + length - 1]) for s, k, _ in new]
-            columns = [pa.array([x[i] for x in pieces], pa.int64()) for i in range(3)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner, pa.int64())), *columns, pa.array(covered, pa.binary())],
-                names=["doc_id", "at", "n", "ahead", "covered"])
+            ids, lists = batch.column("doc_id"), batch.column("found")
+            rank, found = ranks(ids), lists.flatten().to_numpy()
+            counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+            ends = np.append(0, np.cumsum(counts))
+            for first, data, offsets in blocks(batch.column("text")):
+                here = slice(first, first + len(offsets) - 1)
+                row = np.repeat(np.arange(len(offsets) - 1), counts[here])
+                place, n, ahead, is_open = unpack(found[ends[here.start]:ends[here.stop]])
+                known, none = ~is_open, np.zeros(int((~is_open).sum()), np.uint64)
+                if len(none):
+                    yield pieces_of(ids, rank, row[known] + first, place[known], n[known], ahead[known], none, none)
+                row, place, n, ahead = row[is_open], place[is_open], n[is_open], ahead[is_open]
+                start = place + offsets[row]
+                for at in range(0, len(data), BLOCK):
+                    mine = np.flatnonzero((start >= at) & (start < at + BLOCK))
+                    if not len(mine):
+                        continue
+                    text = Slices(data[at:at + BLOCK + 2 * length])  # a piece covers less than twice the length
+                    piece, begin, windows, far, core = cut_pieces(size, length, start[mine] - at, n[mine], ahead[mine])
+                    own = row[mine][piece]
+                    yield pieces_of(ids, rank, own + first, begin + at - offsets[own], windows, far,
+                                    text.hash(core, core + length + 1 - size), text.hash(begin, begin + windows + length - 1))
     return cut
 
 
-def merge(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join intervals, sorted by start, that touch or overlap."""
+def unpack(found: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, number of windows, distance to the mark, and whether a piece is open."""
+    return found >> 32, found >> 9 & 0x7FFFFF, found >> 1 & 255, (found & 1).astype(bool)
+
+
+def merge(starts: np.ndarray, ends: np.ndarray, bits: int = 63) -> tuple[np.ndarray, np.ndarray]:
+    """Join intervals, sorted by start, that touch or overlap, if their starts agree but for the last ``bits``."""
     if not len(starts):
         return starts, ends
     reach = np.maximum.accumulate(ends)
-    new = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
+    new = np.flatnonzero(np.append(True, (starts[1:] > reach[:-1]) | (starts[1:] >> bits != starts[:-1] >> bits)))
     return starts[new], reach[np.append(new[1:], len(starts)) - 1]
 
 
-def refine(pieces: DataFrame, length: int, size: int) -> DataFrame:
-    """Cut the open stretches where the distance to the mark is a multiple of ``size``; judge the parts.
-
-    Equal windows have equal distances, so they land in parts with one core: the
-    bytes that all windows at these ``size`` distances hold. Known repeats pass.
-    """
-    known, least = F.col("covered").isNull(), F.col("part") * size
-    last = F.col("ahead") - F.col("n") + 1
-    parts = F.when(known, F.array(F.lit(0).cast("bigint"))).otherwise(
-        F.sequence(F.floor(last / size), F.floor(F.col("ahead") / size)))
-    ahead = F.least(F.col("ahead"), least + size - 1)
-    skip = F.col("ahead") - ahead
-    cut = pieces.withColumn("part", F.explode(parts)).select(
-        "doc_id", F.when(known, F.col("at")).otherwise(F.col("at") + skip).alias("at"),
-        F.when(known, F.col("n")).otherwise(ahead - F.greatest(last, least) + 1).alias("n"),
-        ahead.alias("ahead"), least.alias("least"), F.col("covered"), skip.cast("int").alias("skip"))
-    cut = cut.withColumn("covered", F.substring("covered", F.col("skip") + 1, (F.col("n") + length - 1).cast("int")))
-    core = F.substring("covered", (F.col("ahead") - F.col("least") + 1).cast("int"), F.lit(length + 1 - size))
-    named = cut.withColumn("core", F.when(known, F.xxhash64("doc_id", "at")).otherwise(F.xxhash64(core))).withColumn(
-        "cover", F.when(known, F.lit(0)).otherwise(F.xxhash64(F.lit(1), "covered")))
-    return judge(named).select("doc_id", "at", "n", "ahead", F.when(~F.col("repeat"), F.col("covered")).alias("covered"))
-
-
-def repeated_spans(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows of (doc_id, at, n): windows at .. at + n - 1 also start earlier."""
-    if not SAMPLE < length < 256 + SAMPLE:
-        raise ValueError("length must be between 33 and 287 bytes")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = dict(rows.dtypes)["doc_id"]
-    found = judge(rows.mapInArrow(_scan(length), f"doc_id {kind}, at bigint, core bigint, cover bigint"))
-    packed = F.col("at") * 2 + F.when(F.col("repeat"), 0).otherwise(1)
-    found = found.groupBy("doc_id").agg(F.collect_list(packed).alias("found"))
-    # A left join, like the one in remove_repeats: so Spark shuffles the texts once for both.
-    pieces = rows.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(_cut(length), f"doc_id {kind}, at bigint, n bigint, ahead bigint, covered binary")
-    for size in SIZES:
-        pieces = refine(pieces, length, size)
-    return pieces.where(F.col("covered").isNull()).select("doc_id", "at", "n")
-
-
 def _remove(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, spans, kept = [], [], [], []
             for text, found in zip(batch.column("text"), batch.column("found"), strict=True):
                 view = memoryview(text.as_buffer() or b"")
-                found = np.array([(x["at"], x["at"] + x["n"] + length - 1) for x in found.as_py() or []]).reshape(-1, 2)
-                found = found[np.argsort(found[:, 0], kind="stable")]
-                a, b = merge(found[:, 0], found[:, 1])
+                a = b = np.zeros(0, np.int64)
+                if found.is_valid:
+                    a, n, _, _ = unpack(np.sort(found.values.to_numpy()))
+                    a, b = merge(a, a + n + length - 1)
                 sizes.append(len(view))
                 removed.append(int((b - a).sum()))
                 spans.append(len(a))
@@ -203,11 +210,22 @@ def _remove(length: int):
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans and the ``kept`` bytes."""
+    """One row per document: doc_id, n_bytes, n_removed, n_spans and the ``kept`` bytes.
+
+    Every round joins its findings to the texts by a left join of the same form, so
+    Spark shuffles the texts once for all of them; only names travel besides.
+    """
+    if not SAMPLE < length < 256 + SAMPLE:
+        raise ValueError("length must be between 33 and 287 bytes")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    spans = repeated_spans(docs, length, doc_id, text).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("found"))
-    return rows.join(spans, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
-        _remove(length), f"doc_id {dict(rows.dtypes)['doc_id']}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    kind = dict(rows.dtypes)["doc_id"]
+    form = f"doc_id {kind}, at bigint, core bigint, cover bigint"
+    pieces = rows.mapInArrow(_scan(length), form)
+    for size in SIZES:
+        open_text = F.when(F.col("found").isNotNull(), F.col("text")).alias("text")
+        pieces = rows.join(judge(pieces), "doc_id", "left").select("doc_id", open_text, "found").mapInArrow(_cut(length, size), form)
+    return rows.join(judge(pieces), "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
+        _remove(length), f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
