@@ -61,7 +61,10 @@ def gate_flags(clicks: DataFrame, prior: DataFrame, threshold: int) -> DataFrame
     """Clicks with ``admitted`` (bool) and ``prior`` (user on the prior list).
 
     ``clicks`` needs ``user_id, day, ad_id, batch``; ``prior`` has ``user_id``.
+    A click without a user is left out; said here, the filter is the same for the
+    clicks and for the bans found in them, so both come from one scan.
     """
+    clicks = clicks.where(F.col("user_id").isNotNull())
     bans = ban_batches(clicks, threshold)
     prior_users = prior.select("user_id").distinct().withColumn("prior", F.lit(True))
     flagged = clicks.join(bans, "user_id", "left").join(prior_users, "user_id", "left")

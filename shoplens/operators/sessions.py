@@ -34,13 +34,13 @@ BUCKET = "_bucket"
 
 
 def time_bucket(time: Column, seconds: int = BUCKET_SECONDS) -> Column:
-    """Bucket of a wall-clock timestamp_ntz, without any time zone."""
+    """Bucket of a wall-clock timestamp_ntz, without any time zone; -1 for an unreadable time."""
     t = time
     secs = (
         F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint") * 86400
         + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
     )
-    return F.floor(secs / seconds)
+    return F.coalesce(F.floor(secs / seconds), F.lit(-1).cast("bigint"))
 
 
 def cluster_columns(by=("session_id",)) -> list[str]:
@@ -63,13 +63,17 @@ def with_session_steps(actions: DataFrame, offsets: int = 1, by: Sequence[str] =
 
     Only a bucket's last ``offsets`` rows look past its end, so only those rows
     (all rows when positions are wanted) meet the bucket summaries; the others
-    keep their in-bucket look-ahead. ``actions`` may already carry the bucket
+    keep their in-bucket look-ahead. Actions without a session have no steps and
+    are left out; those with an unreadable time come first. ``actions`` may already carry the bucket
     column (see ``cluster_columns``).
     """
     k_max = offsets
     rows = actions
     if BUCKET not in rows.columns:
         rows = rows.withColumn(BUCKET, time_bucket(F.col("action_time"), bucket_seconds))
+    # Joining on ``by`` implies these filters; stated here, every branch below shares one scan and shuffle.
+    for key in by:
+        rows = rows.where(F.col(key).isNotNull())
     parts = [*by, BUCKET]
     local = Window.partitionBy(*parts).orderBy("action_time", "action_id")
     rows = rows.withColumn("_i", F.row_number().over(local)).withColumn("_last", F.lead("_i", 1).over(local).isNull())

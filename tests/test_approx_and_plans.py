@@ -4,6 +4,7 @@ and batch plans keep the shapes they are designed for."""
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.config import AdRules
 from shoplens.plans import ads, areas, categories, pages
 from shoplens.sources.tables import Tables
 
@@ -138,3 +139,20 @@ def test_session_windows_split_by_time_bucket(spark, data_root):
     plan = pages.page_jump_counts(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line and "lead(" in line]
     assert windows and all("_bucket" in line.split("windowspecdefinition(")[1] for line in windows)
+
+
+@pytest.mark.parametrize("table, build", [
+    ("user_visit_action", pages.page_jump_counts),
+    ("user_visit_action", pages.page_conversion),
+    ("user_visit_action", pages.top_page_paths),
+    ("user_visit_action", pages.session_next_page),
+    # Few users reach 100 clicks in the small tables, and a join with no bans is dropped from the final plan.
+    ("ads_log", lambda s, d: ads.admitted_of(
+        ads.parse_clicks(Tables(s, d).ads_log()), Tables(s, d).blacklist(), AdRules(threshold=3))),
+])
+def test_each_log_is_scanned_once(spark, data_root, table, build):
+    df = build(spark, f"{data_root}/sf0.001")
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+    assert len(scans) == 1 and "ReusedExchange" in final
