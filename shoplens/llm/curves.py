@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.lattice import unit_rows, usable
+from shoplens.llm.lattice import numbers, unit_rows, usable
 from shoplens.llm.sources import embeddings, keep
 
 AXES, BITS = 8, 7
@@ -105,7 +105,7 @@ def _best(k: int):
 
 def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5, curves: int = 16, slots: int = 25, seed: int = 29) -> DataFrame:
     """(query_id, rank, vec_id, score) for the rows of ``vectors`` where ``is_query`` holds."""
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
+    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), numbers(vectors, "embedding").alias("embedding"),
                           F.coalesce(is_query, F.lit(False)).alias("asks")).where(usable("embedding") & F.col("vec_id").isNotNull())
     placed = rows.select("vec_id", F.size("embedding").alias("size"), "embedding").mapInArrow(
         _order(curves, seed), "vec_id bigint, size int, places array<bigint>")

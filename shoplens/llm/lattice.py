@@ -38,6 +38,12 @@ def usable(vector: str) -> F.Column:
     return F.col(vector).isNotNull() & ~F.coalesce(odd, F.lit(True)) & F.exists(vector, lambda x: x != 0)
 
 
+def numbers(df: DataFrame, vector: str) -> F.Column:
+    """A vector as it is shuffled: single precision stays, as half the bytes hold the same values."""
+    kind = dict(df.dtypes)[vector]
+    return F.col(vector).cast(kind if kind == "array<float>" else "array<double>")
+
+
 def unit_rows(column) -> np.ndarray:
     """Vectors of one length as rows of length 1, in double precision."""
     if isinstance(column, pa.ChunkedArray):
@@ -149,7 +155,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, tables: int = 10, scal
                  vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label") -> DataFrame:
     """One row per vector: vec_id, n_links, component_id; links need equal labels and ``least`` cosine."""
     rows = vectors.select(F.col(vec_id).cast("bigint").alias("vec_id"), F.col(label).cast("string").alias("label"),
-                          F.col(embedding).cast("array<double>").alias("embedding"))
+                          numbers(vectors, embedding).alias("embedding"))
     rows = rows.withColumn("name", F.when(F.col("label").isNotNull() & usable("embedding"), F.xxhash64("label", "embedding")))
     distinct = keep(rows.where("name is not null and vec_id is not null").groupBy("name", "label", "embedding").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight")))
