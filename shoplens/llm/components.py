@@ -6,6 +6,8 @@ copies, so pairs are never emitted as rows, only what ties a group together.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,20 @@ def _least(edges: DataFrame) -> DataFrame:
     return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
 
 
+def stars(nodes: np.ndarray, classes: np.ndarray) -> pa.Table:
+    """Edges (a, b) from the smallest node of each class, where that is another one, to the rest."""
+    order = np.lexsort((nodes, classes))
+    nodes, classes = nodes[order], classes[order]
+    first = np.flatnonzero(np.append(True, classes[1:] != classes[:-1])[:len(classes)])
+    least = np.repeat(nodes[first], np.diff(np.append(first, len(nodes))))
+    return pa.table({"a": pa.array(least[least != nodes], pa.int64()), "b": pa.array(nodes[least != nodes], pa.int64())})
+
+
+def _state(edges: DataFrame):
+    """Count and checksum of ``edges``: equal before and after a round that changes nothing."""
+    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
+
+
 def connected_components(edges: DataFrame, rounds: int = 60) -> DataFrame:
     """(node, component) for the nodes of ``edges`` (a, b); component is the smallest node.
 
@@ -26,7 +42,7 @@ def connected_components(edges: DataFrame, rounds: int = 60) -> DataFrame:
     comes from a pre-aggregated minimum, so a node with many edges is no single task.
     """
     edges = keep(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
+    before = _state(edges)  # stars are settled already: one round confirms it
     for _ in range(rounds):
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
         large = _least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
@@ -34,7 +50,7 @@ def connected_components(edges: DataFrame, rounds: int = 60) -> DataFrame:
         small = small.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             small.select("a", F.col("least").alias("b"))).distinct()
         edges = keep(small)
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
+        now = _state(edges)
         if now == before:
             roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.arrays import U, mix
-from shoplens.llm.components import connected_components, in_blocks
+from shoplens.llm.components import connected_components, in_blocks, stars
 from shoplens.llm.sources import embeddings, keep
 
 BLOCK_ROWS = 4000
@@ -117,20 +117,18 @@ def _clusters(table: pa.Table):
 
 def _tie(least: float):
     def tie(table: pa.Table) -> pa.Table:
-        """Links that join what is linked within the group; each vector is reached once."""
-        nodes, a, b = table.column("node").to_numpy(), [], []
+        """Stars that join what is linked within the group; each vector is reached once."""
+        nodes = table.column("node").to_numpy()
+        found = np.arange(len(nodes))
         for rows, unit in _clusters(table):
             left = np.arange(len(rows))
             while len(left):
-                queue, left = left[:1], left[1:]
+                first, queue, left = rows[left[0]], left[:1], left[1:]
                 while len(queue) and len(left):
-                    cosine = unit[queue[:256]] @ unit[left].T
-                    best = cosine.argmax(0)
-                    near = cosine[best, np.arange(len(left))] >= least
-                    a += nodes[rows[queue[best[near]]]].tolist()
-                    b += nodes[rows[left[near]]].tolist()
+                    near = (unit[queue[:256]] @ unit[left].T).max(0) >= least
+                    found[rows[left[near]]] = first
                     queue, left = np.concatenate([queue[256:], left[near]]), left[~near]
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        return stars(nodes, found)
     return tie
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.arrays import U, blocks, mix, words
-from shoplens.llm.components import connected_components, in_blocks
+from shoplens.llm.components import connected_components, in_blocks, stars
 from shoplens.llm.sources import documents, keep
 
 WIDTH = 5
@@ -86,14 +86,13 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 + [_lists(names, ends[:-1], ends[1:])], names=["group", "node", "cluster", "shingles"])
 
 
-def classes_within(sets: np.ndarray, offsets: np.ndarray, threshold: int) -> list[tuple[int, int]]:
-    """Links that tie the classes of some sets together; ``sets`` holds sorted local numbers."""
+def classes_within(sets: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
+    """The class of each set, named by one of its members; ``sets`` holds sorted local numbers."""
     sizes = np.diff(offsets)
-    order = np.argsort(sizes, kind="stable")
-    left = order.copy()  # not in a class yet, by size
-    mark, links = np.zeros(int(sets.max(initial=0)) + 1, bool), []
+    left = np.argsort(sizes, kind="stable")  # not in a class yet, by size
+    mark, found = np.zeros(int(sets.max(initial=0)) + 1, bool), np.arange(len(sizes))
     while len(left):
-        queue, left = [left[0]], left[1:]
+        first, queue, left = left[0], [left[0]], left[1:]
         while queue and len(left):
             x = queue.pop()
             own = sets[offsets[x]:offsets[x + 1]]
@@ -109,13 +108,14 @@ def classes_within(sets: np.ndarray, offsets: np.ndarray, threshold: int) -> lis
             similar = common * 100 >= threshold * (sizes[x] + sizes[near] - common)
             if similar.any():
                 queue += near[similar].tolist()
-                links += [(int(x), int(y)) for y in near[similar]]
+                found[near[similar]] = first
                 left = np.concatenate([left[:low], near[~similar], left[high:]])
-    return links
+    return found
 
 
 def _link(threshold: int):
     def link(table: pa.Table) -> pa.Table:
+        """Stars that tie the classes within the group together."""
         cluster = table.column("cluster").to_numpy()
         nodes, lists = table.column("node").to_numpy(), table.column("shingles").combine_chunks()
         if isinstance(lists, pa.ChunkedArray):
@@ -123,15 +123,13 @@ def _link(threshold: int):
         names, bounds = lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
         order = np.argsort(cluster, kind="stable")
         cuts = np.flatnonzero(np.append(True, cluster[order][1:] != cluster[order][:-1]))
-        a, b = [], []
+        found = np.zeros(len(nodes), np.int64)
         for rows in np.split(order, cuts[1:]):
             parts = [names[bounds[r]:bounds[r + 1]] for r in rows]
             _, local = np.unique(np.concatenate(parts), return_inverse=True)
             offsets = np.append(0, np.cumsum([len(p) for p in parts]))
-            for x, y in classes_within(local, offsets, threshold):
-                a.append(nodes[rows[x]])
-                b.append(nodes[rows[y]])
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            found[rows] = rows[classes_within(local, offsets, threshold)]
+        return stars(nodes, found)
     return link
 
 
@@ -143,11 +141,11 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     common = rows.groupBy("node").agg((F.count_if("long") * 3 > F.first("k")).alias("mostly_common"))
     inside = rows.where(F.col("long") & (F.col("place") < FROM_LONG)).join(common.where("mostly_common").select("node"), "node")
     heads = inside.groupBy("shingle").agg(F.min("node").alias("a"))
-    stars = inside.join(heads, "shingle").select("a", F.col("node").alias("b"), F.lit(16).alias("k")).where("a <> b")
+    tied = inside.join(heads, "shingle").select("a", F.col("node").alias("b"), F.lit(16).alias("k")).where("a <> b")
     short = rows.where("not long")
     pairs = short.select("shingle", F.col("node").alias("a"), F.col("k").alias("ka")).join(
         short.select("shingle", F.col("node").alias("b"), F.col("k").alias("kb")), "shingle").where("a < b")
-    shared = pairs.select("a", "b", F.greatest("ka", "kb").alias("k")).union(stars)
+    shared = pairs.select("a", "b", F.greatest("ka", "kb").alias("k")).union(tied)
     enough = shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("k").alias("k")).where("n * 8 >= k")
     return connected_components(enough.select("a", "b"))
 
