@@ -5,13 +5,12 @@ that a stream calls once per micro-batch write absolute values keyed by real
 columns, so replaying a batch after a failure leaves the same content:
 
 * ``replace_partitions`` rewrites only the partitions present in its input;
-* ``upsert_partitions`` merges new absolute values into the partitions they
-  touch, replacing older values of the same keys;
+* ``write_changes`` stores the changed values of each micro-batch beside the older
+  ones, and ``newest_values`` reads the newest of each key;
 * ``add_members`` appends members not yet present, never duplicating one.
 
-Before a writer replaces data it also reads, the merged rows are cut from
-their lineage with ``checkpoint()`` (in the session's checkpoint folder), so
-the write never reads the files it is replacing.
+``add_members`` cuts what it appends from its lineage with ``checkpoint()`` (in the
+session's checkpoint folder), so the write never reads the files it adds to.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from shoplens.session import checkpoint_root
@@ -56,20 +56,41 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     )
 
 
-def upsert_partitions(changes: DataFrame, path: str, keys: Sequence[str], column: str) -> None:
-    """Merge ``changes`` (absolute values, one row per key) into the table at
-    ``path`` partitioned by ``column``: rows of the touched partitions whose
-    key is not in ``changes`` stay, the others take the new values."""
-    spark = changes.sparkSession
-    checkpoint_root(spark)
-    if exists(spark, path):
-        touched = changes.select(column).distinct()
-        old = spark.read.parquet(path).join(F.broadcast(touched), column, "left_semi")
-        kept = old.join(changes.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(changes.select(*old.columns)).checkpoint()
-    else:
-        merged = changes
-    replace_partitions(merged, path, column)
+def write_changes(changes: DataFrame, path: str, keys: Sequence[str], column: str, batch_id: int, span: int = 100) -> None:
+    """Store the changed values (absolute, one row per key) of one micro-batch.
+
+    Each batch has a folder of its own under ``path``, partitioned by ``column``, so
+    replaying it after a failure replaces only what it wrote itself. The first batch
+    of every ``span`` also carries over the newest values of the span before, so a
+    reader needs two spans at most, and older ones may be archived. ``path`` belongs to one
+    streaming checkpoint. Read it with ``newest_values``.
+    """
+    spark, now = changes.sparkSession, batch_id // span
+    if batch_id % span == 0 and now:
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in changes.schema)
+        before = _newest(_stored(spark, path, fields).where(F.col("span") == now - 1), keys, changes.columns)
+        changes = before.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+    changes.write.mode("overwrite").partitionBy(column).parquet(f"{path}/span={now}/batch={batch_id}")
+
+
+def newest_values(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key stored by ``write_changes``, with the columns of ``schema``.
+
+    It reads the last two spans: a batch that is just being written hides nothing.
+    """
+    rows = _stored(spark, path, schema)
+    last = rows.agg(F.max("span")).first()[0] or 0
+    return _newest(rows.where(F.col("span") >= last - 1), keys, StructType.fromDDL(schema).names)
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, span int, batch long").parquet(path)
+
+
+def _newest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    values = [c for c in columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return newest.select(*keys, "newest.*").select(*columns)
 
 
 def add_members(new: DataFrame, path: str, key: str) -> int:

@@ -9,7 +9,7 @@ Plan of the full job (``run_ad_stream``):
    then gate the rest per user with ``applyInPandasWithState``
    (``state.fraud_gate``): a ban takes effect from the next arrival second;
 4. count admitted clicks per (day, area, city, ad) in the state store, output
-   in update mode, and in ``foreachBatch`` upsert the absolute totals into
+   in update mode, and in ``foreachBatch`` store the changed absolute totals in
    day partitions and re-rank the top ads of every touched day from the full
    stored totals;
 5. a second query counts all valid clicks per (user, day, ad) and adds users
@@ -80,28 +80,29 @@ def running_counts(admitted: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- batch writers
 
+COUNT_KEYS = ("day", "area", "city", "ad_id")
+WINDOW_KEYS = ("window_day", "window_start", "ad_id")
+
 
 def publish_touched_days(counts_path: str, touched: DataFrame, top_path: str, rules: AdRules) -> None:
     """Re-rank the top ads of the touched days from the full stored totals and
     replace those days' partitions of the published table."""
     spark = touched.sparkSession
-    totals = spark.read.parquet(counts_path).join(F.broadcast(touched), "day", "left_semi")
+    totals = read_counts(spark, counts_path).join(F.broadcast(touched), "day", "left_semi")
     ranked = batch_ads.rank_area_ads(batch_ads.area_counts_of(totals), rules.top_ads)
     sinks.replace_partitions(batch_ads.pack_top_ads(ranked), top_path, "day")
 
 
 def totals_writer(counts_path: str, top_path: str | None, rules: AdRules):
-    """``foreachBatch`` function: upsert absolute totals, then republish."""
+    """``foreachBatch`` function: store the changed totals, then republish."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (upsert, touched days); keep it instead of
+        # The batch is read twice (totals, touched days); keep it instead of
         # recomputing the stateful plan.
         changes = batch.persist()
         try:
-            if changes.isEmpty():
-                return
-            sinks.upsert_partitions(changes, counts_path, ["day", "area", "city", "ad_id"], "day")
-            if top_path:
+            sinks.write_changes(changes, counts_path, COUNT_KEYS, "day", batch_id)
+            if top_path and not changes.isEmpty():
                 publish_touched_days(counts_path, changes.select("day").distinct(), top_path, rules)
         finally:
             changes.unpersist()
@@ -133,7 +134,7 @@ def start_gate(records: DataFrame, prior: DataFrame, out_path: str, checkpoint:
 
 def start_totals(records: DataFrame, prior: DataFrame, counts_path: str, checkpoint: str,
                  top_path: str | None = None, rules: AdRules = DEFAULT_AD_RULES, trigger: dict | None = None, replayed: bool = True):
-    """Running admitted totals upserted by key, optionally with republished top ads."""
+    """Running admitted totals stored by key, optionally with republished top ads."""
     counts = running_counts(gated_clicks(valid_clicks(distinct_records(records) if replayed else records, rules), prior, rules))
     return (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -198,15 +199,11 @@ def start_retry_filter(records: DataFrame, out_path: str, checkpoint: str, rules
 
 
 def windows_writer(path: str):
-    """``foreachBatch`` function: upsert absolute window counts by (window, ad)."""
+    """``foreachBatch`` function: store the changed window counts by (window, ad)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("window_day", F.to_date(F.col("window_start"))).persist()
-        try:
-            if not changes.isEmpty():
-                sinks.upsert_partitions(changes, path, ["window_start", "ad_id"], "window_day")
-        finally:
-            changes.unpersist()
+        changes = batch.withColumn("window_day", F.to_date(F.col("window_start")))
+        sinks.write_changes(changes, path, WINDOW_KEYS, "window_day", batch_id)
 
     return write
 
@@ -220,7 +217,7 @@ def start_watermarked_counts(records: DataFrame, out_path: str, checkpoint: str,
     of the batch before the previous one (the newer one only evicts state), so
     a stream drops a little less than the rule "the watermark after the
     previous batch"; ``plans.ads.windowed_counts_of`` computes both. Update
-    mode upserts the absolute count of every changed window, so the table also
+    mode stores the absolute count of every changed window, so the table also
     holds windows still open when the input ends.
 
     A queue source never delivers an offset twice to a checkpointed query, so
@@ -244,7 +241,7 @@ def start_watermarked_counts(records: DataFrame, out_path: str, checkpoint: str,
 
 def read_windows(spark: SparkSession, path: str) -> DataFrame:
     schema = "window_start timestamp, window_end timestamp, ad_id string, click_count long, window_day date"
-    return spark.read.schema(schema).parquet(path).select("window_start", "window_end", "ad_id", "click_count")
+    return sinks.newest_values(spark, path, schema, WINDOW_KEYS).select("window_start", "window_end", "ad_id", "click_count")
 
 
 # ---------------------------------------------------------------- whole-table runs
@@ -338,7 +335,7 @@ def run_ad_stream(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_A
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     schema = "area string, city string, ad_id string, click_count long, day date"
-    return spark.read.schema(schema).parquet(path).select("day", "area", "city", "ad_id", "click_count")
+    return sinks.newest_values(spark, path, schema, COUNT_KEYS).select("day", "area", "city", "ad_id", "click_count")
 
 
 def read_top_ads(spark: SparkSession, path: str) -> DataFrame:

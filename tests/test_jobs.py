@@ -1,9 +1,11 @@
 """Jobs that write tables: reruns leave the same content.
 
-The few rows built inline (ban-set members, upserted counts) are made up for
+The few rows built inline (ban-set members, changed counts) are made up for
 the tests; the rest read the test tables.
 """
 
+import shutil
+
 from pyspark.sql import functions as F
 
 from compare import duck, duck_rows, spark_rows
@@ -59,15 +61,29 @@ def test_ban_set_members_added_once(spark, scratch):
     assert sorted(r[0] for r in spark.read.parquet(path).collect()) == ["u1", "u2"]
 
 
-def test_upsert_replaces_values_of_touched_keys(spark, scratch):
-    path = f"{scratch}/counts"
-    first = spark.createDataFrame([("d1", "a", 1), ("d1", "b", 2), ("d2", "a", 5)], "day string, k string, n long")
-    sinks.upsert_partitions(first, path, ["day", "k"], "day")
-    change = spark.createDataFrame([("d1", "a", 3)], "day string, k string, n long")
-    sinks.upsert_partitions(change, path, ["day", "k"], "day")
-    sinks.upsert_partitions(change, path, ["day", "k"], "day")
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("day", "k", "n").collect())
-    assert got == [("d1", "a", 3), ("d1", "b", 2), ("d2", "a", 5)]
+def test_totals_survive_a_stop_within_a_batch(spark, scratch):
+    schema, keys, path = "d string, k string, n long", ["d", "k"], f"{scratch}/counts"
+
+    def write(batch_id, *rows):
+        sinks.write_changes(spark.createDataFrame(list(rows), schema), path, keys, "d", batch_id, span=2)
+
+    def stored():
+        return sorted(tuple(r) for r in sinks.newest_values(spark, path, schema, keys).collect())
+
+    write(0, ("d1", "a", 1), ("d1", "b", 2), ("d2", "a", 5))
+    write(1, ("d1", "a", 3))
+    write(1, ("d1", "a", 3))  # replayed
+    assert stored() == [("d1", "a", 3), ("d1", "b", 2), ("d2", "a", 5)]
+    write(2, ("d1", "c", 1))  # begins a span: carries the older totals over
+    want = [("d1", "a", 3), ("d1", "b", 2), ("d1", "c", 1), ("d2", "a", 5)]
+    assert stored() == want
+    shutil.rmtree(f"{path}/span=1/batch=2/d=d1")  # as after a stop while the batch is written
+    assert stored() == [r for r in want if r[1] != "c"]
+    write(2, ("d1", "c", 1))
+    assert stored() == want
+    write(3)
+    write(4, ("d2", "a", 6))
+    assert stored() == want[:3] + [("d2", "a", 6)]
 
 
 def test_merged_blacklist_written_once(spark, data_root, scratch):
