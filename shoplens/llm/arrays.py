@@ -1,6 +1,6 @@
 """Text columns as byte arrays, for the operators that work on Arrow batches.
 
-A batch is cut into blocks of about a megabyte, so the memory of a task does
+A batch is cut into blocks of a quarter megabyte, so the memory of a task does
 not depend on how many rows a batch has. Words are maximal runs of bytes other
 than white space (space and 0x09-0x0D) and are compared with A-Z lowered; a
 word's name is a 64-bit hash of its bytes.
@@ -8,12 +8,13 @@ word's name is a 64-bit hash of its bytes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 U = np.uint64
 
 _SPACE = np.zeros(256, bool)
@@ -46,6 +47,14 @@ def blocks(column, size: int = BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndar
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
         yield row, data[ends[row]:ends[stop]], ends[row:stop + 1] - ends[row]
         row = stop
+    release()
+
+
+def release() -> None:
+    """Hand freed memory back to the system: Spark keeps idle Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
