@@ -1,17 +1,19 @@
 """Near-duplicate texts: similarity join on word shingles.
 
 Two texts link when their sets of five-word shingles have a Jaccard similarity of
-``threshold`` percent or more; links make classes. No pair is compared twice, and
-most are never compared:
+``threshold`` percent or more; links make classes. No linked pair is missed, no pair is
+compared twice, and most are never compared:
 
 * Texts with equal sets are one set.
-* Each set is indexed under its ``INDEXED`` shingles of lowest hash. Similar sets share
-  most of those: at 75 % similarity, none in common has a chance below 1e-20. Lists are
-  skipped where a set has enough others: a passage that very many texts hold does not
-  bring those together unless it makes up most of them. Then they are tied to the first
-  set of each of their ``FROM_LONG`` lowest lists, so a list of any length gives a row
-  per set.
-* Sets that share enough lists fall into one candidate group. Inside a group the
+* Each set is indexed under its rarest shingles. Two linked sets have so many in common
+  that some of those must be among the rarest of both: one among the first n - o + 1 of n
+  shingles, and s among the first n - o + s, where o is the least overlap a link allows.
+  Rarity comes from hashed counts over all texts. They set the order and tell common
+  shingles from others, alike for all sets, so a collision costs time but loses no link.
+* Sets that share an uncommon shingle are paired, and a pair needs s of them. Those that
+  share one of more than about ``LONG_LIST`` texts, as texts made of common phrases do,
+  are all tied together: a list of any length gives a row per set.
+* Paired and tied sets fall into one candidate group. Inside a group the
   sets lie by size, and a set is compared only with the block of positions whose sizes
   allow a link. A set that turns out similar passes on its class: it is taken off the
   lists at once, and what it links to is searched only among the sets still left.
@@ -35,8 +37,8 @@ from shoplens.llm.components import connected_components, in_blocks, stars
 from shoplens.llm.sources import documents, keep
 
 WIDTH = 5
-INDEXED = 48
-LONG_LIST, FROM_LONG = 64, 20
+LONG_LIST = 64
+SLOTS, PARTS = 1 << 21, 64  # counters of shingles, and the rows that carry them
 BLOCK_ROWS = 4000
 
 
@@ -65,16 +67,67 @@ def _lists(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.ListA
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[take].view(np.int64)))
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slots(names: np.ndarray) -> np.ndarray:
+    return (names % U(SLOTS)).astype(np.int64)
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SLOTS, np.int32)
     for batch in batches:
-        for first, data, offsets in blocks(batch.column("text")):
-            names, ends = shingle_sets(data, offsets)
-            total = np.append(U(0), np.cumsum(mix(names + U(1)), dtype=np.uint64))
-            ids = batch.column("doc_id").slice(first, len(offsets) - 1)
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(np.diff(ends)), pa.array((total[ends[1:]] - total[ends[:-1]]).view(np.int64)),
-                 _lists(names, ends[:-1], np.minimum(ends[1:], ends[:-1] + INDEXED))],
-                names=["doc_id", "n_shingles", "whole", "low"])
+        for _, data, offsets in blocks(batch.column("text")):
+            np.add.at(counts, _slots(shingle_sets(data, offsets)[0]), 1)
+    if counts.any():
+        parts = np.minimum(counts, 65535).astype(np.uint16).reshape(PARTS, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])], names=["part", "counts"])
+
+
+def _total(table: pa.Table) -> pa.Table:
+    total = np.zeros(SLOTS // PARTS, np.int64)
+    for counts in table.column("counts"):
+        total += np.frombuffer(counts.as_py(), np.uint16)
+    return pa.table({"part": table.column("part")[:1], "counts": pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()])})
+
+
+def shingle_counts(rows: DataFrame) -> np.ndarray:
+    """How often the shingles of each slot occur in the texts of ``rows``."""
+    tallies = rows.select("text").mapInArrow(_tally, "part int, counts binary")
+    counts = np.zeros((PARTS, SLOTS // PARTS), np.uint32)
+    for row in tallies.groupBy("part").applyInArrow(_total, "part int, counts binary").collect():
+        counts[row["part"]] = np.frombuffer(row["counts"], np.uint32)
+    return counts.ravel()
+
+
+def overlap(sizes: np.ndarray, threshold: int) -> np.ndarray:
+    """The fewest shingles that sets of these sizes share with any set they link to."""
+    return np.maximum(1, -(-sizes * threshold // 100))
+
+
+def _index(counts, threshold: int):
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows with their rarest shingles, the common ones apart; linked sets share one common or ``need`` others."""
+        others = np.median(counts.value)  # what a slot holds besides the shingle looked up
+        limit = LONG_LIST + others + 4 * np.sqrt(others)
+        for batch in batches:
+            for first, data, offsets in blocks(batch.column("text")):
+                names, ends = shingle_sets(data, offsets)
+                total = np.append(U(0), np.cumsum(mix(names + U(1)), dtype=np.uint64))
+                sizes = np.diff(ends)
+                row = np.repeat(np.arange(len(sizes)), sizes)
+                least = overlap(sizes, threshold)
+                shared = np.minimum(least, 1 + sizes // 16)
+                held = counts.value[_slots(names)]
+                order = np.lexsort((names, held, row))
+                names, common = names[order], held[order] > limit
+                place = np.arange(len(names)) - ends[row]
+                used = place < (sizes - least + shared)[row]
+                # Common shingles that two sets share are not counted, so as many fewer of the others are asked.
+                need = np.maximum(1, shared - np.bincount(row[used & common], minlength=len(sizes)))
+                columns = [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes), pa.array((total[ends[1:]] - total[ends[:-1]]).view(np.int64)), pa.array(need)]
+                for part in (used & ~common, common & (place <= (sizes - least)[row])):
+                    bounds = np.append(0, np.cumsum(part))[ends]
+                    columns.append(_lists(names[part], bounds[:-1], bounds[1:]))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "whole", "need", "rare", "common"])
+    return index
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,29 +140,42 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def classes_within(sets: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
-    """The class of each set, named by one of its members; ``sets`` holds sorted local numbers."""
+    """The class of each set, named by one of its members; ``sets`` holds local numbers."""
     sizes = np.diff(offsets)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    counts = np.bincount(sets, minlength=1)
+    sets = sets[np.lexsort((sets, counts[sets], row))]  # rarest first
+    sure = np.arange(len(sets)) - offsets[row] <= sizes[row] - overlap(sizes, threshold)[row]
+    holders = row[sure][np.argsort(sets[sure], kind="stable")]  # of each number, the sets with it among their rarest
+    held = np.append(0, np.cumsum(np.bincount(sets[sure], minlength=len(counts))))
     left = np.argsort(sizes, kind="stable")  # not in a class yet, by size
-    mark, found = np.zeros(int(sets.max(initial=0)) + 1, bool), np.arange(len(sizes))
+    mark, found, reached = np.zeros(len(counts), bool), np.arange(len(sizes)), np.zeros(len(sizes), bool)
     while len(left):
         first, queue, left = left[0], [left[0]], left[1:]
         while queue and len(left):
             x = queue.pop()
             own = sets[offsets[x]:offsets[x + 1]]
             low, high = np.searchsorted(sizes[left], [-(-sizes[x] * threshold // 100), sizes[x] * 100 // threshold + 1])
-            near = left[low:high]
+            near = np.arange(low, high)
+            rare = own[:sizes[x] - overlap(sizes[x], threshold) + 1]
+            if (held[rare + 1] - held[rare]).sum() < sizes[x] * len(near):  # else comparing all is less work
+                others = np.concatenate([holders[held[r]:held[r + 1]] for r in rare])
+                reached[others] = True
+                near = near[reached[left[low:high]]]
+                reached[others] = False
             if not len(near):
                 continue
+            those = left[near]
             mark[own] = True
-            begins = np.cumsum(sizes[near]) - sizes[near]
-            take = np.repeat(offsets[near] - begins, sizes[near]) + np.arange(int(sizes[near].sum()))
+            begins = np.cumsum(sizes[those]) - sizes[those]
+            take = np.repeat(offsets[those] - begins, sizes[those]) + np.arange(int(sizes[those].sum()))
             common = np.add.reduceat(mark[sets[take]].astype(np.int64), begins)
             mark[own] = False
-            similar = common * 100 >= threshold * (sizes[x] + sizes[near] - common)
+            similar = common * 100 >= threshold * (sizes[x] + sizes[those] - common)
             if similar.any():
-                queue += near[similar].tolist()
-                found[near[similar]] = first
-                left = np.concatenate([left[:low], near[~similar], left[high:]])
+                queue += those[similar].tolist()
+                found[those[similar]] = first
+                left = np.delete(left, near[similar])
     return found
 
 
@@ -133,21 +199,17 @@ def _link(threshold: int):
     return link
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
-    """(node, component) of sets (node, low) that share enough of their indexed shingles."""
-    postings = sets.select("node", F.size("low").alias("k"), F.posexplode("low").alias("place", "shingle"))
-    lists = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("long")).where("long > 1")
-    rows = keep(postings.join(lists.withColumn("long", F.col("long") > LONG_LIST), "shingle"))
-    common = rows.groupBy("node").agg((F.count_if("long") * 3 > F.first("k")).alias("mostly_common"))
-    inside = rows.where(F.col("long") & (F.col("place") < FROM_LONG)).join(common.where("mostly_common").select("node"), "node")
+def candidate_groups(sets: DataFrame, threshold: int) -> DataFrame:
+    """(node, component) of sets (node, n_shingles, need, rare, common); linked sets are in one component."""
+    inside = sets.select("node", F.explode("common").alias("shingle"))
     heads = inside.groupBy("shingle").agg(F.min("node").alias("a"))
-    tied = inside.join(heads, "shingle").select("a", F.col("node").alias("b"), F.lit(16).alias("k")).where("a <> b")
-    short = rows.where("not long")
-    pairs = short.select("shingle", F.col("node").alias("a"), F.col("k").alias("ka")).join(
-        short.select("shingle", F.col("node").alias("b"), F.col("k").alias("kb")), "shingle").where("a < b")
-    shared = pairs.select("a", "b", F.greatest("ka", "kb").alias("k")).union(tied)
-    enough = shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("k").alias("k")).where("n * 8 >= k")
-    return connected_components(enough.select("a", "b"))
+    tied = inside.join(heads, "shingle").select("a", F.col("node").alias("b")).where("a <> b")
+    rare = sets.select("node", "need", F.col("n_shingles").alias("n"), F.explode("rare").alias("shingle")).repartition("shingle")  # shuffled once for both sides
+    one, other = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "need", "n")]) for side in "ab")
+    pairs = one.join(other, "shingle").where("node_a < node_b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * threshold)
+    enough = pairs.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.least("need_a", "need_b")).alias("need")).where("n >= need")
+    return connected_components(enough.select("a", "b").union(tied))
 
 
 def near_duplicates(docs: DataFrame, threshold: int = 75, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,10 +218,11 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, doc_id: str = "doc_id"
     Ids must be whole numbers; rows without an id are left out.
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
-    indexed = keep(rows.mapInArrow(_index, "doc_id bigint, n_shingles bigint, whole bigint, low array<bigint>"))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(rows))
+    indexed = keep(rows.mapInArrow(_index(counts, threshold), "doc_id bigint, n_shingles bigint, whole bigint, need bigint, rare array<bigint>, common array<bigint>"))
     sets = indexed.where("n_shingles > 0").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("node"))
     firsts = indexed.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = candidate_groups(firsts.select(F.col("doc_id").alias("node"), "low"))
+    groups = candidate_groups(firsts.withColumnRenamed("doc_id", "node"), threshold)
     dealt = in_blocks(groups.withColumnRenamed("component", "cluster"), "node", BLOCK_ROWS)
     dealt = rows.join(dealt.withColumnRenamed("node", "doc_id"), "doc_id").select("group", "doc_id", "cluster", "text").mapInArrow(
         _full_sets, "group struct<a:bigint,b:bigint,c:bigint>, node bigint, cluster bigint, shingles array<bigint>")
