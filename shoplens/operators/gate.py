@@ -27,15 +27,22 @@ def with_batch(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("batch", arrival_second("arrival_ts"))
 
 
-def threshold_crossings(clicks: DataFrame, threshold: int) -> DataFrame:
-    """Rows (user_id, day, ad_id, batch, running) where a running count of
-    clicks per (user, day, ad) over batches is at least ``threshold``.
+def running_counts(clicks: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Running clicks per (user, day, ad) after each batch: user_id, day, ad_id, batch, running.
 
-    ``clicks`` needs ``user_id, day, ad_id, batch``.
+    ``clicks`` needs ``user_id, day, ad_id, batch``. ``before`` has the counts from which to go on
+    (user_id, day, ad_id, n); they stand as rows without a batch.
     """
     per_batch = clicks.groupBy("user_id", "day", "ad_id", "batch").agg(F.count(F.lit(1)).alias("n"))
+    if before is not None:
+        per_batch = per_batch.unionByName(before.withColumn("batch", F.lit(None).cast("bigint")))
     running = Window.partitionBy("user_id", "day", "ad_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.withColumn("running", F.sum("n").over(running)).where(F.col("running") >= threshold).drop("n")
+    return per_batch.withColumn("running", F.sum("n").over(running)).drop("n")
+
+
+def threshold_crossings(clicks: DataFrame, threshold: int) -> DataFrame:
+    """The ``running_counts`` of at least ``threshold``."""
+    return running_counts(clicks).where(F.col("running") >= threshold)
 
 
 def ban_events(clicks: DataFrame, threshold: int) -> DataFrame:

@@ -13,6 +13,8 @@ the daily totals and the top ads; the streaming jobs in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,15 +95,13 @@ def rank_area_ads(area_counts: DataFrame, n: int) -> DataFrame:
     return ranked.select("day", "area", "ad_id", "click_count", F.col("rank").cast("int"))
 
 
-def pack_top_ads(ranked: DataFrame) -> DataFrame:
-    """One row per (day, area) with the ranked ads as compact JSON.
+def pack_top_ads(ranked: DataFrame, group: Sequence[str] = ("day", "area")) -> DataFrame:
+    """One row per ``group`` with the ranked ads as compact JSON.
 
     The list collected per group holds at most n ranked rows.
     """
     entries = F.array_sort(F.collect_list(F.struct("rank", "ad_id", "click_count")))
-    return ranked.groupBy("day", "area").agg(entries.alias("top")).select(
-        "day", "area", top_ads_json("top").alias("top_ads_json")
-    )
+    return ranked.groupBy(*group).agg(entries.alias("top")).select(*group, top_ads_json("top").alias("top_ads_json"))
 
 
 def nest_by_day(packed: DataFrame) -> DataFrame:
@@ -326,69 +326,6 @@ def approx_heavy_hitter_ads(spark: SparkSession, data_dir: str, share: float = 0
     )
 
 
-def watermark_before_batch(clicks: DataFrame, delay_ms: int, lag: int = 1, bucket_s: int = 3600) -> DataFrame:
-    """(batch, watermark_ms): the watermark that judges lateness in arrival
-    second ``batch``: the largest click time of all batches at least ``lag``
-    batches earlier, minus ``delay_ms`` (null before any).
-
-    ``lag=1`` is the rule "the watermark after the previous batch". Spark's
-    streaming engine judges late rows with the watermark of one batch earlier
-    still (``lag=2``) and uses the newer one only to evict state.
-
-    The running maximum is taken in two levels so no step sees every second at
-    once: a prefix over hourly maxima (a few thousand rows per year), and a
-    running maximum within each hour, partitioned by hour.
-    """
-    per_batch = clicks.groupBy("batch").agg(F.max(F.unix_millis("ts")).alias("mx"))
-    if lag > 1:
-        # Shift each batch's maximum to the batch lag - 1 places later.
-        step = Window.orderBy("batch")
-        per_batch = per_batch.select(F.lead("batch", lag - 1).over(step).alias("batch"), "mx").where(
-            F.col("batch").isNotNull()
-        ).unionByName(clicks.select("batch").distinct().withColumn("mx", F.lit(None).cast("bigint")))
-        per_batch = per_batch.groupBy("batch").agg(F.max("mx").alias("mx"))
-    per_batch = per_batch.withColumn("bucket", F.floor(F.col("batch") / bucket_s))
-    per_bucket = per_batch.groupBy("bucket").agg(F.max("mx").alias("bmx"))
-    before_bucket = per_bucket.select(
-        "bucket", F.max("bmx").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("pre")
-    )
-    within = Window.partitionBy("bucket").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = per_batch.withColumn("inner", F.max("mx").over(within)).join(before_bucket, "bucket")
-    latest = F.greatest(F.col("pre"), F.col("inner"))
-    return earlier.select("batch", (latest - F.lit(delay_ms)).alias("watermark_ms"))
-
-
-def windowed_counts_of(clicks: DataFrame, delay_ms: int, lag: int = 1) -> DataFrame:
-    """Counts per (UTC day window of click time, ad) of the clicks a watermarked
-    stream with one micro-batch per arrival second keeps: a click is dropped
-    when its window ends at or before the watermark that judges its batch."""
-    marks = watermark_before_batch(clicks, delay_ms, lag)
-    windowed = clicks.select("batch", "ad_id", F.window("ts", "1 day").alias("w"))
-    kept = windowed.join(marks, "batch").where(
-        F.col("watermark_ms").isNull() | (F.unix_millis(F.col("w.end")) > F.col("watermark_ms"))
-    )
-    return kept.groupBy("w", "ad_id").agg(F.count(F.lit(1)).alias("click_count")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ad_id", "click_count"
-    )
-
-
-def windowed_ad_counts_watermark(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
-    """Daily ad counts on day windows closed by a watermark, replayed in batch.
-
-    Gives the final windows of ``streaming.ads.start_watermarked_counts`` run
-    with one micro-batch per arrival second, over the whole table.
-    """
-    delay_ms = interval_ms(rules.watermark_delay)
-    return windowed_counts_of(gate.with_batch(_clicks(spark, data_dir, rules)), delay_ms)
-
-
-def interval_ms(text: str) -> int:
-    """Milliseconds of a simple interval text such as ``"1 hour"``."""
-    n, unit = text.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(n) * scale * 1000
-
-
 def write_merged_blacklist(spark: SparkSession, data_dir: str, blacklist_path: str,
                            rules: AdRules = DEFAULT_AD_RULES) -> int:
     """Add new offenders to the blacklist table at ``blacklist_path`` (seeded

@@ -61,6 +61,9 @@ ADS_LOG = T.StructType(
     ]
 )
 
+# Records of a topic with the micro-batch in which a run of the stream job read them.
+ADS_REPLAY = T.StructType([*ADS_LOG.fields, T.StructField("batch_id", T.LongType())])
+
 AD_BLACKLIST = T.StructType([T.StructField("user_id", T.StringType())])
 
 TEXT_LINES = T.StructType(
@@ -76,6 +79,7 @@ RAW = {
     "product_info": PRODUCT_INFO,
     "city_info": CITY_INFO,
     "ads_log": ADS_LOG,
+    "ads_replay": ADS_REPLAY,
     "ad_blacklist": AD_BLACKLIST,
     "text_lines": TEXT_LINES,
 }
@@ -117,3 +121,8 @@ AD_CLICK = T.StructType(
         T.StructField("ad_id", T.StringType()),
     ]
 )
+
+
+def names(ddl: str) -> list[str]:
+    """Column names of a schema in DDL text."""
+    return T.StructType.fromDDL(ddl).names

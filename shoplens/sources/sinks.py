@@ -5,6 +5,7 @@ that a stream calls once per micro-batch write absolute values keyed by real
 columns, so replaying a batch after a failure leaves the same content:
 
 * ``replace_partitions`` rewrites only the partitions present in its input;
+* ``write_batch`` gives each micro-batch a folder of its own in a growing table;
 * ``write_changes`` stores the changed values of each micro-batch beside the older
   ones, and ``newest_values`` reads the newest of each key;
 * ``add_members`` appends members not yet present, never duplicating one.
@@ -56,35 +57,76 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     )
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store what one micro-batch adds to a table, in a folder of its own: a replay replaces it."""
+    df.write.mode("overwrite").parquet(f"{path}/part={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows stored by ``write_batch`` (in micro-batches before ``before``); none if there is no table yet.
+
+    ``schema`` may end in ``part long``, the micro-batch of each row.
+    """
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    columns = StructType.fromDDL(schema).names
+    rows = spark.read.schema(schema if "part" in columns else f"{schema}, part long").parquet(path)
+    return (rows if before is None else rows.where(F.col("part") < before)).select(*columns)
+
+
 def write_changes(changes: DataFrame, path: str, keys: Sequence[str], column: str, batch_id: int, span: int = 100) -> None:
     """Store the changed values (absolute, one row per key) of one micro-batch.
 
     Each batch has a folder of its own under ``path``, partitioned by ``column``, so
-    replaying it after a failure replaces only what it wrote itself. The first batch
-    of every ``span`` also carries over the newest values of the span before, so a
-    reader needs two spans at most, and older ones may be archived. ``path`` belongs to one
+    replaying it after a failure replaces only what it wrote itself. Before the first batch
+    of every ``span``, the changes of the span before are settled: the partitions
+    they touched, and no others, are written anew as a whole, beside ``path``. A reader needs the settled
+    partitions and one span, and older folders may be archived. ``path`` belongs to one
     streaming checkpoint. Read it with ``newest_values``.
     """
     spark, now = changes.sparkSession, batch_id // span
-    if batch_id % span == 0 and now:
+    if batch_id % span == 0 and now and exists(spark, path):
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in changes.schema)
-        before = _newest(_stored(spark, path, fields).where(F.col("span") == now - 1), keys, changes.columns)
-        changes = before.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+        rows, last = _last_span(spark, path, fields)
+        if last < now:  # else this batch has begun before, and so has finished settling
+            days = rows.select(F.col(column).alias("touched")).distinct()
+            old = _settled(spark, path, fields, column, last)
+            old = old.join(days, F.col(column).eqNullSafe(F.col("touched")), "left_semi")
+            whole = _newest(old.unionByName(rows), keys, [*changes.columns, "batch"])
+            whole.write.mode("overwrite").partitionBy(column).parquet(f"{path}.settled/span={last}")
     changes.write.mode("overwrite").partitionBy(column).parquet(f"{path}/span={now}/batch={batch_id}")
 
 
-def newest_values(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+def newest_values(spark: SparkSession, path: str, schema: str, keys: Sequence[str], column: str,
+                  before: int | None = None) -> DataFrame:
     """The newest row of each key stored by ``write_changes``, with the columns of ``schema``.
 
-    It reads the last two spans: a batch that is just being written hides nothing.
+    ``before`` leaves out that micro-batch and later ones. A batch that is just being written hides nothing.
     """
-    rows = _stored(spark, path, schema)
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows, last = _last_span(spark, path, schema, before)
+    rows = _settled(spark, path, schema, column, last).unionByName(rows)
+    return _newest(rows, keys, StructType.fromDDL(schema).names)
+
+
+def _last_span(spark: SparkSession, path: str, schema: str, before: int | None = None) -> tuple[DataFrame, int]:
+    """The changes of the last span, and its number."""
+    rows = spark.read.schema(f"{schema}, span int, batch long").parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
     last = rows.agg(F.max("span")).first()[0] or 0
-    return _newest(rows.where(F.col("span") >= last - 1), keys, StructType.fromDDL(schema).names)
+    return rows.where(F.col("span") == last).drop("span"), last
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, span int, batch long").parquet(path)
+def _settled(spark: SparkSession, path: str, schema: str, column: str, last: int) -> DataFrame:
+    """The newest settled form of each partition, among those finished before span ``last`` began."""
+    if not exists(spark, f"{path}.settled"):
+        return spark.createDataFrame([], f"{schema}, batch long")
+    rows = spark.read.schema(f"{schema}, batch long, span int").parquet(f"{path}.settled").where(F.col("span") < last)
+    name = lambda span: F.concat_ws(":", F.coalesce(F.col(column).cast("string"), F.lit("")), span)
+    newest = rows.groupBy(column).agg(F.max("span").alias("span")).select(name("span")).collect()  # one per partition
+    return rows.where(name("span").isin([r[0] for r in newest])).drop("span")
 
 
 def _newest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

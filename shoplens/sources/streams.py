@@ -10,19 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens import schemas
 
 
 def ad_log_stream(spark: SparkSession, location: str, fmt: str = "parquet", glob: str = "ads_log*.parquet",
-                  max_files_per_trigger: int | None = None, kafka_options: dict | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, kafka_options: dict | None = None,
+                  schema: StructType = schemas.ADS_LOG) -> DataFrame:
     """Records of the ad topic as ``topic, kafka_partition, kafka_offset,
     arrival_ts, value``.
 
     ``fmt="kafka"``: ``location`` is the topic; ``kafka_options`` must name the
     brokers (``kafka.bootstrap.servers``); a new query starts at the latest
     offsets. ``fmt="parquet"``: ``location`` is a
-    folder; ``glob`` picks the files.
+    folder; ``glob`` picks the files, and ``schema`` may name further columns.
     """
     if fmt == "kafka":
         raw = (
@@ -39,7 +41,7 @@ def ad_log_stream(spark: SparkSession, location: str, fmt: str = "parquet", glob
             F.col("timestamp").alias("arrival_ts"),
             F.col("value").cast("string").alias("value"),
         )
-    reader = spark.readStream.schema(schemas.ADS_LOG).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(location)

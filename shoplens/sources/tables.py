@@ -51,6 +51,9 @@ class Tables:
     def ads_log(self) -> DataFrame:
         return self.read("ads_log")
 
+    def ads_replay(self) -> DataFrame:
+        return self.read("ads_replay")
+
     def blacklist(self) -> DataFrame:
         return self.read("ad_blacklist")
 

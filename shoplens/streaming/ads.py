@@ -1,35 +1,38 @@
 """The real-time ad-click jobs on Structured Streaming.
 
-Plan of the full job (``run_ad_stream``):
-
-1. read the topic; in replays of stored files drop exact repeats of a record
-   (same topic, partition, offset);
-2. split unparseable messages into a quarantine table;
-3. drop clicks of users on the initial ban set (a stream-static anti join),
-   then gate the rest per user with ``applyInPandasWithState``
-   (``state.fraud_gate``): a ban takes effect from the next arrival second;
-4. count admitted clicks per (day, area, city, ad) in the state store, output
-   in update mode, and in ``foreachBatch`` store the changed absolute totals in
-   day partitions and re-rank the top ads of every touched day from the full
-   stored totals;
-5. a second query counts all valid clicks per (user, day, ad) and adds users
-   reaching the threshold to the durable ban set.
-
-Every query checkpoints its state and offsets; sinks write absolute values by
-key, so a restart resumes after the last completed batch without double
-counting. The callables with a ``(spark, data_dir)`` signature run the job over
-the table read as a stream (``availableNow``) and return the final table.
+``start_ad_job`` reads the topic once. Each micro-batch is handled as DataFrames:
+
+1. messages that cannot be parsed go to a quarantine table;
+2. clicks pass the fraud gate. Its state, the running clicks per user, day and ad and the
+   bans, is kept in tables beside the checkpoint, and a ban takes effect with the next recorded batch;
+3. admitted clicks are added to the totals per day, area, city and ad, of which only the
+   changed ones are written;
+4. the top ads of every touched day are ranked again from the full totals.
+
+A recorded batch is the whole second of a record's arrival, or a column that names the
+batch in which an earlier run read it. A Spark micro-batch may hold many of them; they take
+effect in order, so how the records are cut into micro-batches changes nothing. Each
+micro-batch writes folders of its own from the state of the one before, so a restart
+repeats at most one and neither loses nor repeats a row.
+
+The callables with a ``(spark, data_dir)`` signature run a job over a table read as a stream
+(``availableNow``) and return the final table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from shoplens import schemas
 from shoplens.config import DEFAULT_AD_RULES, AdRules
 from shoplens.functions.ads import arrival_second, message_fields, parsed_columns_of, reject_reason_of
+from shoplens.operators import gate
 from shoplens.operators.dedupe import AD_RECORD_KEY
+from shoplens.operators.ranking import top_n_per_group
 from shoplens.plans import ads as batch_ads
 from shoplens.session import work_dir
 from shoplens.sources import sinks
@@ -37,8 +40,21 @@ from shoplens.sources.streams import ad_log_stream, table_stream_source
 from shoplens.sources.tables import Tables
 from shoplens.streaming import state as st
 
+REJECTS = "kafka_partition int, kafka_offset long, value string, reason string"
+ADMITTED = ("kafka_partition int, kafka_offset long, ts timestamp, day date, area string, city string, "
+            "user_id string, ad_id string")
+TOTALS = "area string, city string, ad_id string, click_count long, day date"
+TOP_ADS = "area string, top_ads_json string, day date"
+CHANGES = "batch_id long, day date, area string, top_ads_json string"
+USER_COUNTS = "user_id string, ad_id string, n long, day date"
+BANS = "user_id string, ban_batch long"
+
+COUNT_KEYS = ("day", "area", "city", "ad_id")
+USER_KEYS = ("user_id", "day", "ad_id")
+OUTPUTS = ("rejects", "blacklist", "counts", "top_ads")
+
 
-# ---------------------------------------------------------------- stream transforms
+# ---------------------------------------------------------------- steps of a micro-batch
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -59,62 +75,101 @@ def with_reason(records: DataFrame) -> DataFrame:
 
 def valid_clicks(records: DataFrame, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
     """Parsed valid clicks of a record stream, with ``batch`` (arrival second)."""
-    valid = with_reason(records).where(F.col("reason").isNull())
-    return valid.select(
-        "kafka_partition", "kafka_offset", "arrival_ts", *parsed_columns_of("fields", rules.zone),
-        arrival_second("arrival_ts").alias("batch"),
-    )
-
-
-def gated_clicks(clicks: DataFrame, prior: DataFrame, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
-    """Admitted clicks: the prior ban set removed, then the per-user gate."""
-    allowed = clicks.join(prior.select("user_id").distinct(), "user_id", "left_anti")
-    return allowed.groupBy("user_id").applyInPandasWithState(
-        st.fraud_gate(rules.threshold), st.GATE_OUTPUT, st.GATE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def running_counts(admitted: DataFrame) -> DataFrame:
-    return admitted.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
-
+    return _typed_clicks(with_reason(records).withColumn("batch", arrival_second("arrival_ts")), rules)
 
-# ---------------------------------------------------------------- batch writers
-
-COUNT_KEYS = ("day", "area", "city", "ad_id")
-WINDOW_KEYS = ("window_day", "window_start", "ad_id")
 
+def _typed_clicks(judged: DataFrame, rules: AdRules) -> DataFrame:
+    return judged.where(F.col("reason").isNull()).select(
+        "kafka_partition", "kafka_offset", "arrival_ts", *parsed_columns_of("fields", rules.zone), "batch")
 
-def publish_touched_days(counts_path: str, touched: DataFrame, top_path: str, rules: AdRules) -> None:
-    """Re-rank the top ads of the touched days from the full stored totals and
-    replace those days' partitions of the published table."""
-    spark = touched.sparkSession
-    totals = read_counts(spark, counts_path).join(F.broadcast(touched), "day", "left_semi")
-    ranked = batch_ads.rank_area_ads(batch_ads.area_counts_of(totals), rules.top_ads)
-    sinks.replace_partitions(batch_ads.pack_top_ads(ranked), top_path, "day")
 
+def gate_clicks(clicks: DataFrame, prior: DataFrame, path: str, batch_id: int, threshold: int) -> DataFrame:
+    """The clicks of one micro-batch that the fraud gate admits.
 
-def totals_writer(counts_path: str, top_path: str | None, rules: AdRules):
-    """``foreachBatch`` function: store the changed totals, then republish."""
+    The tables under ``path`` hold what earlier micro-batches left: the bans, each with the last
+    recorded batch that still passes, and the running clicks of the users not yet banned.
+    """
+    spark = clicks.sparkSession
+    allowed = clicks.join(prior.select("user_id").distinct(), "user_id", "left_anti")
+    known = sinks.read_batches(spark, f"{path}/bans", BANS, before=batch_id)
+    free = allowed.join(known, "user_id", "left_anti")
+    counted = sinks.newest_values(spark, f"{path}/clicks", USER_COUNTS, USER_KEYS, "day", before=batch_id)
+    counted = counted.join(free.select("user_id").distinct(), "user_id", "left_semi")
+    running = gate.running_counts(free, counted).where(F.col("batch").isNotNull()).persist()
+    try:
+        totals = running.groupBy(*USER_KEYS).agg(F.max("running").alias("n"))
+        sinks.write_changes(totals.select("user_id", "ad_id", "n", "day"), f"{path}/clicks", USER_KEYS, "day", batch_id)
+        found = running.where(F.col("running") >= threshold).groupBy("user_id").agg(F.min("batch").alias("ban_batch"))
+        if not found.isEmpty():
+            sinks.write_batch(found, f"{path}/bans", batch_id)
+    finally:
+        running.unpersist()
+    bans = sinks.read_batches(spark, f"{path}/bans", BANS, before=batch_id + 1)
+    return allowed.join(bans, "user_id", "left").where(
+        F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))).drop("ban_batch")
+
+
+def lists_after_each_batch(admitted: DataFrame, before: DataFrame, n: int) -> DataFrame:
+    """The top-ad lists that each recorded batch publishes: batch_id, day, area, top_ads_json.
+
+    A batch publishes every day and area for which it admits a click, ranked by all clicks so
+    far. ``before`` has the totals from which to go on.
+    """
+    new = admitted.groupBy("batch", "day", "area", "ad_id").agg(F.count(F.lit(1)).alias("n"))
+    old = before.select(F.lit(None).cast("bigint").alias("batch"), "day", "area", "ad_id", F.col("click_count").alias("n"))
+    counts = new.unionByName(old)
+    shown = new.select("batch", F.col("day").alias("d"), F.col("area").alias("a")).distinct()
+    ads = counts.select("day", "area", "ad_id").distinct()
+    # Each list needs the running count of every ad of its day and area, moved or not
+    asked = ads.join(shown, F.col("day").eqNullSafe(F.col("d")) & (F.col("area") == F.col("a"))).select(
+        "batch", "day", "area", "ad_id", F.lit(0).cast("bigint").alias("n"))
+    summed = counts.unionByName(asked).groupBy("batch", "day", "area", "ad_id").agg(F.sum("n").alias("n"))
+    so_far = Window.partitionBy("day", "area", "ad_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    running = summed.withColumn("click_count", F.sum("n").over(so_far)).where("batch is not null and click_count > 0")
+    ranked = top_n_per_group(running, ["batch", "day", "area"], [F.desc("click_count"), F.asc("ad_id")], n)
+    return batch_ads.pack_top_ads(ranked, ["batch", "day", "area"]).withColumnRenamed("batch", "batch_id")
+
+
+def _ad_batch(base: str, prior: DataFrame, outputs: Collection[str], rules: AdRules):
+    """``foreachBatch`` function of the job; see the module's text."""
+
+    def totals_before(spark: SparkSession, batch_id: int, days: DataFrame) -> DataFrame:
+        totals = sinks.newest_values(spark, f"{base}/counts", TOTALS, COUNT_KEYS, "day", before=batch_id)
+        days = days.select(F.col("day").alias("touched")).distinct()
+        return totals.join(days, F.col("day").eqNullSafe(F.col("touched")), "left_semi")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice (totals, touched days); keep it instead of
-        # recomputing the stateful plan.
-        changes = batch.persist()
+        spark = batch.sparkSession
+        judged = with_reason(batch).persist()
+        kept = [judged]
         try:
-            sinks.write_changes(changes, counts_path, COUNT_KEYS, "day", batch_id)
-            if top_path and not changes.isEmpty():
-                publish_touched_days(counts_path, changes.select("day").distinct(), top_path, rules)
+            if "rejects" in outputs:
+                bad = judged.where(F.col("reason").isNotNull())
+                sinks.write_batch(bad.select("kafka_partition", "kafka_offset", "value", "reason"), f"{base}/rejects", batch_id)
+            admitted = gate_clicks(_typed_clicks(judged, rules), prior, f"{base}/gate", batch_id, rules.threshold)
+            if "blacklist" in outputs:
+                found = sinks.read_batches(spark, f"{base}/gate/bans", f"{BANS}, part long").where(F.col("part") == batch_id)
+                sinks.add_members(found, f"{base}/blacklist", "user_id")
+            if "admitted" in outputs:
+                sinks.write_batch(admitted.select(*schemas.names(ADMITTED)), f"{base}/admitted", batch_id)
+            if not {"counts", "top_ads", "changes"} & set(outputs):
+                return
+            admitted = admitted.select("batch", *COUNT_KEYS).persist()
+            before = totals_before(spark, batch_id, admitted).persist()
+            kept += [admitted, before]
+            if "changes" in outputs:
+                sinks.write_batch(lists_after_each_batch(admitted, before, rules.top_ads), f"{base}/changes", batch_id)
+            new = batch_ads.daily_counts_of(admitted).withColumn("new", F.lit(True))
+            totals = before.withColumn("new", F.lit(False)).unionByName(new).groupBy(*COUNT_KEYS).agg(
+                F.sum("click_count").alias("click_count"), F.max("new").alias("new")).persist()
+            kept.append(totals)
+            sinks.write_changes(totals.where("new").select(*schemas.names(TOTALS)), f"{base}/counts", COUNT_KEYS, "day", batch_id)
+            if "top_ads" in outputs:
+                ranked = batch_ads.rank_area_ads(batch_ads.area_counts_of(totals), rules.top_ads)
+                sinks.replace_partitions(batch_ads.pack_top_ads(ranked), f"{base}/top_ads", "day")
         finally:
-            changes.unpersist()
-
-    return write
-
-
-def ban_writer(bans_path: str, threshold: int):
-    """``foreachBatch`` function: add users whose count reached the threshold."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.add_members(batch.where(F.col("click_count") >= threshold).select("user_id"), bans_path, "user_id")
+            for frame in kept:
+                frame.unpersist()
 
     return write
 
@@ -122,50 +177,27 @@ def ban_writer(bans_path: str, threshold: int):
 # ---------------------------------------------------------------- queries
 
 
-def start_gate(records: DataFrame, prior: DataFrame, out_path: str, checkpoint: str,
-               rules: AdRules = DEFAULT_AD_RULES, trigger: dict | None = None, replayed: bool = True):
-    """Append admitted clicks to a Parquet table (exactly once via the file sink)."""
-    admitted = gated_clicks(valid_clicks(distinct_records(records) if replayed else records, rules), prior, rules)
-    return (
-        admitted.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
-    )
-
-
-def start_totals(records: DataFrame, prior: DataFrame, counts_path: str, checkpoint: str,
-                 top_path: str | None = None, rules: AdRules = DEFAULT_AD_RULES, trigger: dict | None = None, replayed: bool = True):
-    """Running admitted totals stored by key, optionally with republished top ads."""
-    counts = running_counts(gated_clicks(valid_clicks(distinct_records(records) if replayed else records, rules), prior, rules))
-    return (
-        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(totals_writer(counts_path, top_path, rules))
-        .trigger(**(trigger or {"availableNow": True})).start()
-    )
-
+def start_ad_job(records: DataFrame, prior: DataFrame, base: str, outputs: Collection[str] = OUTPUTS,
+                 rules: AdRules = DEFAULT_AD_RULES, trigger: dict | None = None, replayed: bool = True,
+                 batch: Column | None = None):
+    """Start the job on a stream of topic ``records``; ``prior`` holds the users banned beforehand.
 
-def start_blacklist(records: DataFrame, bans_path: str, checkpoint: str, rules: AdRules = DEFAULT_AD_RULES,
-                    trigger: dict | None = None, replayed: bool = True):
-    """Running count of all valid clicks per (user, day, ad); offenders join the ban set."""
-    clicks = valid_clicks(distinct_records(records) if replayed else records, rules)
-    counts = clicks.groupBy("user_id", "day", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+    ``outputs`` names the tables to keep under ``base``: ``rejects``, ``blacklist``, ``admitted``
+    clicks, ``counts``, ``top_ads``, and ``changes``, the history of the published lists.
+    The checkpoint and the gate's state lie there too. ``trigger`` defaults to all that is
+    available now. ``batch`` numbers the recorded batches, by default arrival seconds.
+    """
+    if "blacklist" in outputs:
+        sinks.add_members(prior, f"{base}/blacklist", "user_id")
+    records = distinct_records(records) if replayed else records
+    records = records.withColumn("batch", arrival_second("arrival_ts") if batch is None else batch)
     return (
-        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(ban_writer(bans_path, rules.threshold))
+        records.writeStream.option("checkpointLocation", f"{base}/_checkpoint")
+        .foreachBatch(_ad_batch(base, prior, outputs, rules))
         .trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
-def start_rejects(records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, replayed: bool = True):
-    """Append unparseable messages with their reason to a quarantine table."""
-    bad = with_reason(distinct_records(records) if replayed else records).where(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "value", "reason"
-    )
-    return (
-        bad.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
-    )
-
-
 def start_retry_filter(records: DataFrame, out_path: str, checkpoint: str, rules: AdRules = DEFAULT_AD_RULES,
                        trigger: dict | None = None, exact: bool = True):
     """Pass each valid record unless its text was passed within the retry window.
@@ -198,147 +230,89 @@ def start_retry_filter(records: DataFrame, out_path: str, checkpoint: str, rules
     )
 
 
-def windows_writer(path: str):
-    """``foreachBatch`` function: store the changed window counts by (window, ad)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.withColumn("window_day", F.to_date(F.col("window_start")))
-        sinks.write_changes(changes, path, WINDOW_KEYS, "window_day", batch_id)
-
-    return write
-
-
-def start_watermarked_counts(records: DataFrame, out_path: str, checkpoint: str, rules: AdRules = DEFAULT_AD_RULES,
-                             trigger: dict | None = None, dedupe_records: bool = False):
-    """Daily ad counts on UTC day windows of the click time, closed by a watermark.
-
-    A click whose window ended at or before the watermark is dropped, and
-    closed windows leave the state. Spark judges late rows with the watermark
-    of the batch before the previous one (the newer one only evicts state), so
-    a stream drops a little less than the rule "the watermark after the
-    previous batch"; ``plans.ads.windowed_counts_of`` computes both. Update
-    mode stores the absolute count of every changed window, so the table also
-    holds windows still open when the input ends.
-
-    A queue source never delivers an offset twice to a checkpointed query, so
-    exact record repeats are only dropped with ``dedupe_records`` (file
-    replays); that dedupe shares the click-time watermark and so also drops
-    rows older than it, whatever their window.
-    """
-    clicks = valid_clicks(records, rules).withWatermark("ts", rules.watermark_delay)
-    if dedupe_records:
-        clicks = clicks.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
-    counts = clicks.groupBy(F.window("ts", "1 day"), "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
-    out = counts.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "ad_id", "click_count"
-    )
-    return (
-        out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(windows_writer(out_path))
-        .trigger(**(trigger or {"availableNow": True})).start()
-    )
-
+# ---------------------------------------------------------------- whole-table runs
 
-def read_windows(spark: SparkSession, path: str) -> DataFrame:
-    schema = "window_start timestamp, window_end timestamp, ad_id string, click_count long, window_day date"
-    return sinks.newest_values(spark, path, schema, WINDOW_KEYS).select("window_start", "window_end", "ad_id", "click_count")
 
+def _records(spark: SparkSession, data_dir: str, name: str = "ads_log") -> DataFrame:
+    location, glob = table_stream_source(spark, data_dir, name)
+    return ad_log_stream(spark, location, glob=glob, schema=schemas.RAW[name])
 
-# ---------------------------------------------------------------- whole-table runs
 
+def finish(query) -> None:
+    """Wait for the end of a query, and raise what ended it."""
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    location, glob = table_stream_source(spark, data_dir, "ads_log")
-    return ad_log_stream(spark, location, glob=glob)
 
-
-def _finish(*queries) -> None:
-    for q in queries:
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
+def _run(spark: SparkSession, data_dir: str, base: str, outputs: Collection[str], rules: AdRules) -> None:
+    finish(start_ad_job(_records(spark, data_dir), Tables(spark, data_dir).blacklist(), base, outputs, rules))
 
 
 def stream_gate_ad_clicks(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
                           state_dir: str | None = None) -> DataFrame:
     """Admitted clicks of the streaming gate over the whole topic."""
     base = state_dir or work_dir(spark, "stream_gate")
-    prior = Tables(spark, data_dir).blacklist()
-    _finish(start_gate(_records(spark, data_dir), prior, f"{base}/admitted", f"{base}/_checkpoint", rules))
-    return spark.read.schema(st.GATE_OUTPUT).parquet(f"{base}/admitted")
+    _run(spark, data_dir, base, ["admitted"], rules)
+    return sinks.read_batches(spark, f"{base}/admitted", ADMITTED)
 
 
 def stream_daily_ad_counts(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
                            state_dir: str | None = None) -> DataFrame:
     """Final running totals of admitted clicks, as stored by key."""
     base = state_dir or work_dir(spark, "stream_totals")
-    prior = Tables(spark, data_dir).blacklist()
-    _finish(start_totals(_records(spark, data_dir), prior, f"{base}/counts", f"{base}/_checkpoint", None, rules))
-    return read_counts(spark, f"{base}/counts")
+    _run(spark, data_dir, base, ["counts"], rules)
+    return read_counts(spark, base)
 
 
 def stream_top_area_ads(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
                         state_dir: str | None = None) -> DataFrame:
     """Final published top ads per day and area."""
     base = state_dir or work_dir(spark, "stream_top_ads")
-    prior = Tables(spark, data_dir).blacklist()
-    _finish(start_totals(_records(spark, data_dir), prior, f"{base}/counts", f"{base}/_checkpoint", f"{base}/top_ads", rules))
-    return read_top_ads(spark, f"{base}/top_ads")
+    _run(spark, data_dir, base, ["top_ads"], rules)
+    return read_top_ads(spark, base)
+
+
+def stream_top_area_ads_changes(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
+                                state_dir: str | None = None) -> DataFrame:
+    """What each day and area showed after every recorded micro-batch of the replayed topic."""
+    base = state_dir or work_dir(spark, "stream_top_ads_changes")
+    finish(start_ad_job(_records(spark, data_dir, "ads_replay"), Tables(spark, data_dir).blacklist(), base, ["changes"],
+                        rules, batch=F.col("batch_id")))
+    return sinks.read_batches(spark, f"{base}/changes", CHANGES)
 
 
 def stream_blacklist(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
                      state_dir: str | None = None) -> DataFrame:
     """Final durable ban set: the initial blacklist plus every offender."""
     base = state_dir or work_dir(spark, "stream_blacklist")
-    bans = f"{base}/blacklist"
-    sinks.add_members(Tables(spark, data_dir).blacklist(), bans, "user_id")
-    _finish(start_blacklist(_records(spark, data_dir), bans, f"{base}/_checkpoint", rules))
-    return spark.read.schema("user_id string").parquet(bans)
+    _run(spark, data_dir, base, ["blacklist"], rules)
+    return spark.read.schema("user_id string").parquet(f"{base}/blacklist")
 
 
 def stream_dedupe_ad_clicks(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
                             state_dir: str | None = None) -> DataFrame:
     """Records passed by the streaming retry filter."""
     base = state_dir or work_dir(spark, "stream_dedupe")
-    _finish(start_retry_filter(_records(spark, data_dir), f"{base}/passed", f"{base}/_checkpoint", rules))
+    finish(start_retry_filter(_records(spark, data_dir), f"{base}/passed", f"{base}/_checkpoint", rules))
     return spark.read.schema(st.RETRY_OUTPUT).parquet(f"{base}/passed")
 
 
-def stream_windowed_ad_counts(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
-                              state_dir: str | None = None) -> DataFrame:
-    """Day-window ad counts closed by a watermark, after the whole stream."""
-    base = state_dir or work_dir(spark, "stream_windows")
-    _finish(start_watermarked_counts(_records(spark, data_dir), f"{base}/windows", f"{base}/_checkpoint", rules,
-                                     dedupe_records=True))
-    return read_windows(spark, f"{base}/windows")
-
-
 def run_ad_stream(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,
                   state_dir: str | None = None) -> DataFrame:
-    """The whole real-time job; returns the final running totals.
+    """The whole real-time job over the stored topic; returns the final running totals.
 
-    Side outputs under ``state_dir``: ``rejects``, ``blacklist``, ``counts``,
-    ``top_ads``.
+    The tables of ``start_ad_job`` lie under ``state_dir``.
     """
     base = state_dir or work_dir(spark, "ad_stream")
-    t = Tables(spark, data_dir)
-    bans = f"{base}/blacklist"
-    sinks.add_members(t.blacklist(), bans, "user_id")
-    records = _records(spark, data_dir)
-    _finish(
-        start_rejects(records, f"{base}/rejects", f"{base}/_checkpoint/rejects"),
-        start_blacklist(records, bans, f"{base}/_checkpoint/blacklist", rules),
-        start_totals(records, t.blacklist(), f"{base}/counts", f"{base}/_checkpoint/totals", f"{base}/top_ads", rules),
-    )
-    return read_counts(spark, f"{base}/counts")
+    _run(spark, data_dir, base, OUTPUTS, rules)
+    return read_counts(spark, base)
 
 
-def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    schema = "area string, city string, ad_id string, click_count long, day date"
-    return sinks.newest_values(spark, path, schema, COUNT_KEYS).select("day", "area", "city", "ad_id", "click_count")
+def read_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The newest total of each day, area, city and ad."""
+    return sinks.newest_values(spark, f"{base}/counts", TOTALS, COUNT_KEYS, "day").select(*COUNT_KEYS, "click_count")
 
 
-def read_top_ads(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("area string, top_ads_json string, day date").parquet(path).select(
-        "day", "area", "top_ads_json"
-    )
+def read_top_ads(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(TOP_ADS).parquet(f"{base}/top_ads").select("day", "area", "top_ads_json")

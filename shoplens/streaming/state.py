@@ -6,71 +6,10 @@ and its state, and works with vectorised pandas operations on those rows.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
 
-# Fraud gate, keyed by user_id.
-GATE_STATE = "banned boolean, ban_second long, counts string"
-GATE_OUTPUT = (
-    "kafka_partition int, kafka_offset long, ts timestamp, day date, area string, city string, "
-    "user_id string, ad_id string"
-)
-GATE_COLUMNS = ["kafka_partition", "kafka_offset", "ts", "day", "area", "city", "user_id", "ad_id"]
-
-
-def fraud_gate(threshold: int):
-    """State function of the gate for ``threshold``.
-
-    Rows carry ``batch``, their arrival second. The key's rows are taken in
-    arrival-second order: a second's rows pass unless the user is already
-    banned; then their clicks add to the running count of each (day, ad), and
-    the first second at which one reaches the threshold becomes the ban
-    second. Rows of later seconds are dropped, also in later micro-batches,
-    while rows of the ban second that arrive in a later micro-batch still pass.
-    The state keeps the counts until the ban, then only the flag and second.
-    """
-
-    def gate(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        banned, ban_second, counts = state.get if state.exists else (False, None, "{}")
-        chunks = [f for f in frames if not f.empty]
-        if not chunks:
-            return
-        rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-        if banned:
-            keep = rows[rows["batch"] <= ban_second]
-        else:
-            prior = json.loads(counts)
-            pairs = [f"{d}|{a}" for d, a in zip(rows["day"], rows["ad_id"])]
-            if len(rows) + max(prior.values(), default=0) < threshold:
-                # No (day, ad) can reach the threshold in this batch.
-                keep = rows
-                for pair in pairs:
-                    prior[pair] = prior.get(pair, 0) + 1
-                counts = json.dumps(prior)
-            else:
-                rows = rows.assign(pair=pairs)
-                per = rows.groupby(["batch", "pair"]).size().rename("n").reset_index().sort_values("batch")
-                per["running"] = per.groupby("pair")["n"].cumsum() + per["pair"].map(prior).fillna(0).astype("int64")
-                hits = per[per["running"] >= threshold]
-                if hits.empty:
-                    keep = rows
-                    for pair, n in per.groupby("pair")["n"].sum().items():
-                        prior[pair] = int(prior.get(pair, 0) + n)
-                    counts = json.dumps(prior)
-                else:
-                    ban_second = int(hits["batch"].min())
-                    banned = True
-                    keep = rows[rows["batch"] <= ban_second]
-                    counts = "{}"
-        state.update((banned, ban_second, counts))
-        if not keep.empty:
-            yield keep[GATE_COLUMNS]
-
-    return gate
-
-
 # Producer-retry dedupe, keyed by message text.
 RETRY_STATE = "last_passed_ms long"
 RETRY_OUTPUT = "kafka_partition int, kafka_offset long, arrival_ts timestamp, value string"

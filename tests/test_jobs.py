@@ -68,7 +68,7 @@ def test_totals_survive_a_stop_within_a_batch(spark, scratch):
         sinks.write_changes(spark.createDataFrame(list(rows), schema), path, keys, "d", batch_id, span=2)
 
     def stored():
-        return sorted(tuple(r) for r in sinks.newest_values(spark, path, schema, keys).collect())
+        return sorted(tuple(r) for r in sinks.newest_values(spark, path, schema, keys, "d").collect())
 
     write(0, ("d1", "a", 1), ("d1", "b", 2), ("d2", "a", 5))
     write(1, ("d1", "a", 3))
@@ -84,6 +84,8 @@ def test_totals_survive_a_stop_within_a_batch(spark, scratch):
     write(3)
     write(4, ("d2", "a", 6))
     assert stored() == want[:3] + [("d2", "a", 6)]
+    settled = spark.read.parquet(f"{path}.settled")
+    assert {(r.span, r.d) for r in settled.collect()} == {(0, "d1"), (0, "d2"), (1, "d1")}  # only what changed
 
 
 def test_merged_blacklist_written_once(spark, data_root, scratch):

@@ -4,14 +4,22 @@ restart from the checkpoint, and replaying input changes nothing.
 The clicks are made up for the tests (see ``test_small_cases``).
 """
 
+import collections
+import datetime as dt
+import json
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from compare import spark_rows
 from shoplens import schemas
 from shoplens.config import DEFAULT_AD_RULES
-from shoplens.sources.streams import ad_log_stream
+from shoplens.sources import sinks
+from shoplens.sources.streams import ad_log_stream, text_line_stream
 from shoplens.streaming import ads as stream_ads
+from shoplens.streaming import windows
 from test_small_cases import CLICKS, EXPECTED_DAILY, EXPECTED_TOP, ad_log
 
 RULES = DEFAULT_AD_RULES.with_(threshold=3)
@@ -32,13 +40,7 @@ def stage(spark, folder, batches):
 
 def run(spark, source, base, prior):
     records = ad_log_stream(spark, source, glob="ads_log_*.parquet", max_files_per_trigger=1)
-    q1 = stream_ads.start_totals(records, prior, f"{base}/counts", f"{base}/_ck_totals", f"{base}/top", RULES)
-    q2 = stream_ads.start_gate(records, prior, f"{base}/admitted", f"{base}/_ck_gate", RULES)
-    q3 = stream_ads.start_blacklist(records, f"{base}/bans", f"{base}/_ck_bans", RULES)
-    q4 = stream_ads.start_rejects(records, f"{base}/rejects", f"{base}/_ck_rejects")
-    for q in (q1, q2, q3, q4):
-        q.awaitTermination()
-        assert q.exception() is None
+    stream_ads.finish(stream_ads.start_ad_job(records, prior, base, [*stream_ads.OUTPUTS, "admitted"], RULES))
 
 
 def test_stream_restart_matches_batch(spark, scratch):
@@ -51,14 +53,14 @@ def test_stream_restart_matches_batch(spark, scratch):
     run(spark, source, base, prior)
     # A third run with no new input changes nothing.
     run(spark, source, base, prior)
-    counts = stream_ads.read_counts(spark, f"{base}/counts")
+    counts = stream_ads.read_counts(spark, base)
     got = sorted((r.day.isoformat(), r.area, r.city, r.ad_id, r.click_count) for r in counts.collect())
     assert got == EXPECTED_DAILY
-    top = stream_ads.read_top_ads(spark, f"{base}/top")
+    top = stream_ads.read_top_ads(spark, base)
     assert sorted((r.day.isoformat(), r.area, r.top_ads_json) for r in top.collect()) == EXPECTED_TOP
     admitted = spark.read.parquet(f"{base}/admitted")
     assert admitted.count() == 10
-    assert [r.user_id for r in spark.read.parquet(f"{base}/bans").collect()] == ["u1"]
+    assert [r.user_id for r in spark.read.parquet(f"{base}/blacklist").collect()] == ["u1"]
     assert spark.read.parquet(f"{base}/rejects").count() == 0
     assert admitted.where("user_id = 'u1' and ad_id in ('a2', 'a3')").count() == 1
 
@@ -89,40 +91,98 @@ def test_retry_filter_equals_batch_dedupe(spark, data_root):
     assert got == want
 
 
-def test_watermarked_windows_equal_their_batch_replay(spark, scratch):
-    """One file per arrival second: late clicks for closed windows are dropped
-    exactly as the batch replay of the watermark predicts."""
-    import datetime as dt
-
+@pytest.mark.parametrize("name", ["stream_gate_ad_clicks", "stream_daily_ad_counts", "stream_top_area_ads", "stream_blacklist"])
+def test_stream_equals_batch_where_many_are_banned(spark, data_root, name):
     from shoplens.plans import ads
-    from shoplens.operators import gate
-
-    def at(day, hour):
-        return int(dt.datetime(2019, 3, day, hour, tzinfo=dt.timezone.utc).timestamp() * 1000)
 
-    # Made-up clicks: (arrival second offset, click time).
-    plan = [(0, at(20, 10)), (1, at(20, 23)), (2, at(21, 2)), (3, at(20, 12)), (4, at(21, 5)), (5, at(20, 9)),
-            (6, at(22, 3)), (7, at(21, 20)), (8, at(20, 1))]
-    base_arrival = dt.datetime(2019, 3, 22, 0, 0, tzinfo=dt.timezone.utc)
-    source = f"{scratch}/in"
-    os.makedirs(source)
-    for i, (sec, ms) in enumerate(plan):
-        row = [("ads_log", 0, i, base_arrival + dt.timedelta(seconds=sec), f"{ms},North,Alder,u{i},a1")]
-        path = f"{source}/ads_log_{i:03d}.parquet"
-        spark.createDataFrame(row, schemas.ADS_LOG).coalesce(1).write.parquet(path + ".dir")
-        inner = [f for f in os.listdir(path + ".dir") if f.endswith(".parquet")][0]
-        os.replace(f"{path}.dir/{inner}", path)
-        os.utime(path, (2_000_000 + i, 2_000_000 + i))
-    records = ad_log_stream(spark, source, glob="ads_log_*.parquet", max_files_per_trigger=1)
-    q = stream_ads.start_watermarked_counts(records, f"{scratch}/out", f"{scratch}/ck", DEFAULT_AD_RULES)
-    q.awaitTermination()
-    got = sorted(map(tuple, stream_ads.read_windows(spark, f"{scratch}/out").collect()))
-    clicks = ads.parse_clicks(spark.read.schema(schemas.ADS_LOG).parquet(*[f"{source}/ads_log_{i:03d}.parquet" for i in range(len(plan))]))
-    # Spark judges late rows with the watermark of two batches back.
-    want = sorted(map(tuple, ads.windowed_counts_of(gate.with_batch(clicks), 3_600_000, lag=2).collect()))
-    assert got == want
-    strict = sorted(map(tuple, ads.windowed_counts_of(gate.with_batch(clicks), 3_600_000).collect()))
-    assert sum(r[3] for r in strict) < sum(r[3] for r in got) < len(plan)
+    batch_form = {"stream_gate_ad_clicks": ads.admitted_ad_clicks, "stream_daily_ad_counts": ads.daily_ad_counts,
+                  "stream_top_area_ads": ads.publish_daily_top_ads, "stream_blacklist": ads.ad_blacklist_users}[name]
+    d = f"{data_root}/sf0.01"
+    assert spark_rows(getattr(stream_ads, name)(spark, d, RULES)) == spark_rows(batch_form(spark, d, RULES))
+
+
+def stage_files(spark, folder, parts, schema):
+    """One file per part, to be read in this order."""
+    os.makedirs(folder, exist_ok=True)
+    for part in parts:
+        i = len([f for f in os.listdir(folder) if f.endswith(".parquet")])
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{folder}/{i}.dir")
+        inner = [f for f in os.listdir(f"{folder}/{i}.dir") if f.endswith(".parquet")][0]
+        os.replace(f"{folder}/{i}.dir/{inner}", f"{folder}/{i:03d}.parquet")
+        os.utime(f"{folder}/{i:03d}.parquet", (2_000_000 + i, 2_000_000 + i))
+
+
+def replayed_lists(records, prior, threshold):
+    """The published lists, batch by batch and click by click."""
+    day_of = lambda ms: (dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)).date()
+    batches = {}
+    for r in {(r.kafka_partition, r.kafka_offset): r for r in records}.values():
+        fields = [f.strip() for f in r.value.split(",")][:5]
+        if len(fields) == 5 and re.fullmatch("[0-9]{1,18}", fields[0]) and all(fields):
+            batches.setdefault(r.batch_id, []).append((day_of(int(fields[0])), *fields[1:]))
+    banned, clicks, totals, found = set(prior), collections.Counter(), collections.defaultdict(collections.Counter), {}
+    for b, batch in sorted(batches.items()):
+        admitted = [c for c in batch if c[3] not in banned]
+        for day, area, _, user, ad in admitted:
+            clicks[user, day, ad] += 1
+            totals[day, area][ad] += 1
+        banned |= {user for (user, _, _), n in clicks.items() if n >= threshold}
+        for key in {c[:2] for c in admitted}:
+            top = sorted(totals[key].items(), key=lambda x: (-x[1], x[0]))[:3]
+            found[b, *key] = json.dumps([{ad: n} for ad, n in top], separators=(",", ":"))
+    return found
+
+
+@pytest.mark.parametrize("threshold", [100, 3])
+def test_history_of_lists_equals_a_replay(spark, data_root, scratch, threshold):
+    """Whole, and in four parts of a few batches each with a restart in between."""
+    d = f"{data_root}/sf0.001"
+    records = spark.read.parquet(f"{d}/ads_replay.parquet").collect()
+    prior = spark.read.parquet(f"{d}/ad_blacklist.parquet")
+    rules = DEFAULT_AD_RULES.with_(threshold=threshold)
+    want = replayed_lists(records, {r.user_id for r in prior.collect()}, threshold)
+    rows = lambda df: {(r.batch_id, r.day, r.area): r.top_ads_json for r in df.collect()}
+    whole = stream_ads.stream_top_area_ads_changes(spark, d, rules)
+    assert whole.count() == len(want) and rows(whole) == want
+    for first in (1, 25):
+        parts = [[r for r in records if low <= r.batch_id < low + 12] for low in (first, first + 12)]
+        stage_files(spark, f"{scratch}/in", parts, schemas.ADS_REPLAY)
+        stream = ad_log_stream(spark, f"{scratch}/in", glob="*.parquet", max_files_per_trigger=1, schema=schemas.ADS_REPLAY)
+        stream_ads.finish(stream_ads.start_ad_job(stream, prior, f"{scratch}/out", ["changes"], rules, batch=F.col("batch_id")))
+    cut = sinks.read_batches(spark, f"{scratch}/out/changes", stream_ads.CHANGES)
+    assert cut.count() == len(want) and rows(cut) == want
+
+
+def test_closed_windows_leave_the_state(spark, scratch):
+    """One file per arrival second and a restart: late clicks for closed days are dropped, and closed days are kept once."""
+    at = lambda day, hour: int(dt.datetime(2019, 3, day, hour, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    # Made-up clicks, one a second. The day of the 20th closes when a click of 01:00 or later on the 21st has been seen.
+    times = [at(20, 10), at(20, 23), at(21, 0), at(20, 12), at(21, 2), at(20, 9), at(22, 3), at(21, 20), at(20, 1)]
+    arrival = dt.datetime(2019, 3, 22, tzinfo=dt.timezone.utc)
+    rows = [[("ads_log", 0, i, arrival + dt.timedelta(seconds=i), f"{ms},North,Alder,u{i},a1")] for i, ms in enumerate(times)]
+    sizes = []
+    for part in (rows[:4], rows[4:7], rows[7:]):
+        stage_files(spark, f"{scratch}/in", part, schemas.ADS_LOG)
+        stream = ad_log_stream(spark, f"{scratch}/in", glob="*.parquet", max_files_per_trigger=1)
+        stream_ads.finish(windows.start_closing_windows(stream, f"{scratch}/out"))
+        sizes.append([(r.window_start.day, r.click_count) for r in windows.open_windows(spark, f"{scratch}/out").orderBy("window_start").collect()])
+    assert sizes == [[(20, 3), (21, 1)], [(22, 1)], [(22, 1)]]
+    closed = sinks.read_batches(spark, f"{scratch}/out/closed", windows.WINDOWS)
+    assert sorted((r.window_start.day, r.click_count) for r in closed.collect()) == [(20, 3), (21, 2)]
+
+
+def test_a_trigger_writes_only_changed_windows(spark, scratch):
+    start = dt.datetime(2026, 4, 6, 12, tzinfo=dt.timezone.utc)
+    # Lines made up for this test
+    parts = [[(start, "a b"), (start, "a")], [(start + dt.timedelta(seconds=2), "a")], [(start + dt.timedelta(minutes=1), "c")]]
+    keys, schema = ["window_start", "word"], "window_start timestamp, window_end timestamp, word string, occurrences long"
+    for part in (parts[:2], parts[2:]):
+        stage_files(spark, f"{scratch}/in", part, schemas.TEXT_LINES)
+        lines = text_line_stream(spark, f"{scratch}/in", glob="*.parquet", max_files_per_trigger=1)
+        stream_ads.finish(windows.start_windows(windows.window_words(lines), f"{scratch}/out", f"{scratch}/_checkpoint", keys))
+    assert [spark.read.parquet(f"{scratch}/out/span=0/batch={i}").count() for i in range(3)] == [6, 3, 3]
+    got = windows.read_windows(spark, f"{scratch}/out", schema, keys).where("word = 'a'").orderBy("window_start").collect()
+    assert [r.occurrences for r in got] == [2, 2, 3, 1, 1]
 
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, data_root, scratch):
@@ -154,8 +214,6 @@ def test_fast_retry_filter_matches_when_retries_are_close(spark, data_root, scra
 
 def test_lagging_queue_partition_loses_nothing(spark, scratch):
     """One queue partition arrives two hours behind, and a record is repeated at the end."""
-    import datetime as dt
-
     source, base = f"{scratch}/lag", f"{scratch}/lag-out"
     os.makedirs(source)
     noon = dt.datetime(2026, 4, 6, 12)
@@ -168,5 +226,5 @@ def test_lagging_queue_partition_loses_nothing(spark, scratch):
         os.replace(f"{source}/{i}.dir/{inner}", f"{source}/ads_log_{i}.parquet")
         os.utime(f"{source}/ads_log_{i}.parquet", (1_000_000 + i, 1_000_000 + i))
     run(spark, source, base, spark.createDataFrame([], schemas.AD_BLACKLIST))
-    assert [r.click_count for r in stream_ads.read_counts(spark, f"{base}/counts").collect()] == [5]
+    assert [r.click_count for r in stream_ads.read_counts(spark, base).collect()] == [5]
     assert spark.read.parquet(f"{base}/admitted").count() == 5
