@@ -87,16 +87,13 @@ def parsed_columns(value="value", zone: str = "UTC") -> list[Column]:
     return parsed_columns_of(message_fields(value), zone)
 
 
-def ad_log_line(ts="ts", area="area", city="city", user_id="user_id", ad_id="ad_id") -> Column:
-    """Typed click back to message text, the inverse of parsing."""
-    return F.concat_ws(
-        ",",
-        F.unix_millis(as_col(ts)).cast("string"),
-        as_col(area),
-        as_col(city),
-        as_col(user_id),
-        as_col(ad_id),
-    )
+def ad_log_line(fields="fields") -> Column:
+    """A valid message's fields as message text, the inverse of parsing.
+
+    The time is written from the message, as it may be too late for a timestamp.
+    """
+    f = as_col(fields)
+    return F.concat_ws(",", f[0].cast("bigint").cast("string"), F.slice(f, 2, 4))
 
 
 def top_ads_json(ranked) -> Column:

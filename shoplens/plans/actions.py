@@ -108,22 +108,27 @@ def select_typed_actions(typed_actions: DataFrame, users: DataFrame,
     return typed_actions.where(cond).join(known, "user_id", "left_semi")
 
 
+def has_attributes(conditions: Conditions) -> F.Column:
+    """Whether a user row meets the profession and gender conditions, trimmed and case-insensitively."""
+    met = F.lit(True)
+    if conditions.professionals is not None:
+        wanted = [p.strip().lower() for p in conditions.professionals]
+        met = met & F.lower(strip_ws("professional")).isin(wanted)
+    if conditions.gender is not None:
+        met = met & (F.lower(strip_ws("gender")) == conditions.gender.strip().lower())
+    return met
+
+
 def attribute_filter(actions: DataFrame, users: DataFrame, conditions: Conditions = DEFAULT_CONDITIONS) -> DataFrame:
     """Raw actions matching the profession, gender, city, keyword and
     category conditions: OR within a list, AND between lists.
 
     Profession and gender must hold together on one user row of the action's
-    user; they are compared trimmed and case-insensitively.
+    user.
     """
     out = actions
-    user_cond = F.lit(True)
-    if conditions.professionals is not None:
-        wanted = [p.strip().lower() for p in conditions.professionals]
-        user_cond = user_cond & F.lower(strip_ws("professional")).isin(wanted)
-    if conditions.gender is not None:
-        user_cond = user_cond & (F.lower(strip_ws("gender")) == conditions.gender.strip().lower())
     if conditions.professionals is not None or conditions.gender is not None:
-        out = out.join(users.where(user_cond).select("user_id"), "user_id", "left_semi")
+        out = out.join(users.where(has_attributes(conditions)).select("user_id"), "user_id", "left_semi")
     if conditions.city_ids is not None:
         out = out.where(F.col("city_id").isin(list(conditions.city_ids)))
     if conditions.keywords is not None:

@@ -152,9 +152,33 @@ def merge_blacklist(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT
     The merged set is written to the blacklist table at ``blacklist_path`` (a new
     one under the work folder by default); merging again adds nobody.
     """
-    write_merged_blacklist(spark, data_dir, blacklist_path or f"{work_dir(spark, 'blacklist')}/ad_blacklist", rules)
-    t = Tables(spark, data_dir)
-    return merged_blacklist(t.blacklist(), offenders(parse_clicks(t.ads_log(), rules.zone), rules.threshold))
+    path = blacklist_path or f"{work_dir(spark, 'blacklist')}/ad_blacklist"
+    existing = Tables(spark, data_dir).blacklist()
+    write_merged_blacklist(spark, data_dir, path, rules)
+    return merged_blacklist(existing, spark.read.schema("user_id string").parquet(path))
+
+
+def ban_lifts(clicks: DataFrame, threshold: int) -> DataFrame:
+    """Per banned user, the click that reached the threshold and what its batch admitted after it.
+
+    ``clicks`` have a ``batch`` and a position. Counts per batch show in which batch a user's count on one ad
+    and day gets to the threshold, and how many clicks short of it the batch begins. Only that many of the
+    batch's clicks are put in order, so no task sorts a user's history.
+    """
+    at = F.struct("arrival_ts", *POSITION)
+    key = F.struct("day", "ad_id")  # compares null days as equal
+    running = gate.running_counts(clicks)
+    so_far = Window.partitionBy("user_id", "day", "ad_id").orderBy("batch")
+    crossed = running.withColumn("short", threshold - F.coalesce(F.lag("running").over(so_far), F.lit(0)))
+    crossed = crossed.where((F.col("running") >= threshold) & (F.col("short") > 0))
+    first = crossed.groupBy("user_id").agg(F.min("batch").alias("batch"))
+    crossed = crossed.join(first, ["user_id", "batch"]).select("user_id", "batch", F.xxhash64(key).alias("key"), "short")
+    last = clicks.withColumn("key", F.xxhash64(key)).join(crossed, ["user_id", "batch", "key"]).withColumn("at", at)
+    last = top_n_per_group(last, ["user_id", "batch", "key"], [F.asc("at")], threshold).where(F.col("rank") == F.col("short"))
+    last = last.groupBy("user_id", "batch").agg(F.min(F.struct("at", "day", "ad_id")).alias("reached"))
+    return clicks.withColumn("at", at).join(last, ["user_id", "batch"]).groupBy("user_id", F.col("batch").alias("ban_batch"), "reached").agg(
+        F.count(F.lit(1)).alias("batch_clicks"), F.count_if(F.col("at") > F.col("reached.at")).alias("excess_clicks")
+    ).select("user_id", "ban_batch", "reached.day", "reached.ad_id", "batch_clicks", "excess_clicks")
 
 
 def merged_blacklist(existing: DataFrame, found: DataFrame) -> DataFrame:
@@ -186,6 +210,15 @@ def ban_events(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_R
     )
 
 
+def ban_lift_audit(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
+    """Clicks that each banned user still got through in the batch of the ban, in the replayed topic."""
+    t = Tables(spark, data_dir)
+    valid = with_reason(t.ads_replay()).where(F.col("reason").isNull())
+    clicks = valid.select(*POSITION, "arrival_ts", *parsed_columns_of("fields", rules.zone), F.col("batch_id").alias("batch"))
+    free = clicks.join(broadcast_if_bounded(t.blacklist().select("user_id")), "user_id", "left_anti")
+    return ban_lifts(free, rules.threshold)
+
+
 def banned_user_dropped_clicks(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
     """Clicks the gate dropped and admitted per banned user."""
     t = Tables(spark, data_dir)
@@ -250,7 +283,8 @@ def ad_clicks_by_local_day(spark: SparkSession, data_dir: str, zone: str = "Asia
 def export_ad_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parsed clicks rendered back to message lines, and written as text to ``output``
     (a new folder under the work folder by default), one message per line."""
-    lines = _clicks(spark, data_dir).select(*POSITION, ad_log_line().alias("line"))
+    valid = with_reason(Tables(spark, data_dir).ads_log()).where(F.col("reason").isNull())
+    lines = valid.select(*POSITION, ad_log_line("fields").alias("line"))
     publish_ad_log(lines, output or f"{work_dir(spark, 'ad_log')}/lines")
     return lines
 

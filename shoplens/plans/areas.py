@@ -15,7 +15,7 @@ from shoplens.config import DEFAULT_CONDITIONS, Conditions
 from shoplens.functions.text import fold_keyword
 from shoplens.operators.joins import broadcast_if_bounded
 from shoplens.operators.ranking import top_n_per_group
-from shoplens.operators.shares import leading_share_remark
+from shoplens.operators.shares import counts_by_name, with_remark
 from shoplens.plans.actions import distinct_typed
 from shoplens.sources.tables import Tables
 
@@ -33,16 +33,9 @@ def area_city_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("area", "product_id", "city_name").agg(F.count(F.lit(1)).alias("n"))
 
 
-def with_remarks(clicks: DataFrame, conditions: Conditions = DEFAULT_CONDITIONS) -> DataFrame:
-    """(area, product_id, click_count, remark) per area and product."""
-    return leading_share_remark(
-        area_city_counts(clicks),
-        ["area", "product_id"],
-        "city_name",
-        "n",
-        k=conditions.leading_cities,
-        other_label=conditions.other_label,
-    )
+def product_shares(clicks: DataFrame) -> DataFrame:
+    """(area, product_id, click_count, shares) with the clicks of each city."""
+    return counts_by_name(area_city_counts(clicks), ["area", "product_id"], "city_name", "n")
 
 
 def rank_area_products(counts: DataFrame, products: DataFrame, n: int) -> DataFrame:
@@ -50,15 +43,15 @@ def rank_area_products(counts: DataFrame, products: DataFrame, n: int) -> DataFr
     clicks), keep rank <= n, and only then name them: a product missing from
     ``products`` keeps its rank but gives no row."""
     ranked = top_n_per_group(counts, ["area"], [F.desc("click_count")], n, keep_ties=True)
-    return ranked.join(products.select("product_id", "product_name"), "product_id").select(
-        "area", "product_id", "product_name", "click_count", F.col("rank").cast("int"), "remark"
-    )
+    return ranked.join(products.select("product_id", "product_name"), "product_id")
 
 
 def top_area_products_of(actions: DataFrame, cities: DataFrame, products: DataFrame,
                          conditions: Conditions = DEFAULT_CONDITIONS) -> DataFrame:
-    clicks = product_clicks_by_city(actions, cities)
-    return rank_area_products(with_remarks(clicks, conditions), products, conditions.products_per_area)
+    shares = product_shares(product_clicks_by_city(actions, cities))
+    ranked = rank_area_products(shares, products, conditions.products_per_area)
+    return with_remark(ranked, conditions.leading_cities, conditions.other_label).select(
+        "area", "product_id", "product_name", "click_count", F.col("rank").cast("int"), "remark")
 
 
 # ---------------------------------------------------------------- jobs
@@ -80,9 +73,8 @@ def area_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_product_city_remark(spark: SparkSession, data_dir: str, conditions: Conditions = DEFAULT_CONDITIONS) -> DataFrame:
     """City-share remark of every area and product."""
     t = Tables(spark, data_dir)
-    return with_remarks(product_clicks_by_city(t.actions(), t.cities()), conditions).select(
-        "area", "product_id", "click_count", "remark"
-    )
+    shares = product_shares(product_clicks_by_city(t.actions(), t.cities()))
+    return with_remark(shares, conditions.leading_cities, conditions.other_label)
 
 
 def unknown_product_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
