@@ -28,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ WIDTH = 5
 LONG_LIST = 64
 SLOTS, PARTS = 1 << 21, 64  # counters of shingles, and the rows that carry them
 BLOCK_ROWS = 4000
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -199,16 +201,57 @@ def _link(threshold: int):
     return link
 
 
+def _pairs(threshold: int):
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of sets that share a shingle, from rows in the order of their shingles."""
+        left = [np.zeros(0, np.int64)] * 4
+        for batch in batches:
+            rows = [np.append(a, batch.column(c).to_numpy()) for a, c in zip(left, ("shingle", "node", "need", "n"), strict=True)]
+            cut = int(np.searchsorted(rows[0], rows[0][-1])) if len(rows[0]) else 0  # the last list may go on
+            left = [c[cut:] for c in rows]
+            yield within(*[c[:cut] for c in rows])
+        yield within(*left)
+
+    def within(shingle, node, need, n) -> pa.RecordBatch:
+        found, ahead = [np.zeros((2, 0), np.int64)], 1
+        while len(i := np.flatnonzero(shingle[ahead:] == shingle[:len(shingle) - ahead])):
+            found.append(np.stack([i, i + ahead]))
+            ahead += 1
+        a, b = np.concatenate(found, 1)
+        fits = (np.minimum(n[a], n[b]) * 100 >= np.maximum(n[a], n[b]) * threshold) & (node[a] != node[b])
+        a, b = a[fits], b[fits]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (
+            np.minimum(node[a], node[b]), np.maximum(node[a], node[b]), np.minimum(need[a], need[b]))], names=["a", "b", "need"])
+    return pairs
+
+
+def possibly_in(ids: DataFrame, key: str) -> F.Column:
+    """Whether a row's ``key`` may be among those of ``ids``: a bitmap of fixed size, so a few others pass too."""
+    place = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(FILTER_BITS)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.collect():
+        found = np.frombuffer(row["bits"], np.uint8)
+        bits[(row["part"] - 1) * len(found):row["part"] * len(found)] = found
+    bits = ids.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def known(places: pd.Series) -> pd.Series:
+        at = places.to_numpy() - 1
+        return pd.Series(bits.value[at >> 3] >> (at & 7) & 1 == 1)
+
+    return known(place)
+
+
 def candidate_groups(sets: DataFrame, threshold: int) -> DataFrame:
     """(node, component) of sets (node, n_shingles, need, rare, common); linked sets are in one component."""
     inside = sets.select("node", F.explode("common").alias("shingle"))
     heads = inside.groupBy("shingle").agg(F.min("node").alias("a"))
     tied = inside.join(heads, "shingle").select("a", F.col("node").alias("b")).where("a <> b")
-    rare = sets.select("node", "need", F.col("n_shingles").alias("n"), F.explode("rare").alias("shingle")).repartition("shingle")  # shuffled once for both sides
-    one, other = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "need", "n")]) for side in "ab")
-    pairs = one.join(other, "shingle").where("node_a < node_b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * threshold)
-    enough = pairs.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b")).agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.least("need_a", "need_b")).alias("need")).where("n >= need")
+    rare = sets.select("node", "need", F.col("n_shingles").alias("n"), F.explode("rare").alias("shingle"))
+    # A list of uncommon shingles is short, so its pairs are made where its rows meet, after one shuffle.
+    pairs = rare.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_pairs(threshold), "a bigint, b bigint, need bigint")
+    enough = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("need").alias("need")).where("n >= need")
     return connected_components(enough.select("a", "b").union(tied))
 
 
@@ -224,7 +267,8 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, doc_id: str = "doc_id"
     firsts = indexed.join(sets.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     groups = candidate_groups(firsts.withColumnRenamed("doc_id", "node"), threshold)
     dealt = in_blocks(groups.withColumnRenamed("component", "cluster"), "node", BLOCK_ROWS)
-    dealt = rows.join(dealt.withColumnRenamed("node", "doc_id"), "doc_id").select("group", "doc_id", "cluster", "text").mapInArrow(
+    dealt = keep(dealt.withColumnRenamed("node", "doc_id"))
+    dealt = rows.where(possibly_in(dealt, "doc_id")).join(dealt, "doc_id").select("group", "doc_id", "cluster", "text").mapInArrow(
         _full_sets, "group struct<a:bigint,b:bigint,c:bigint>, node bigint, cluster bigint, shingles array<bigint>")
     links = dealt.groupBy("group").applyInArrow(_link(threshold), "a bigint, b bigint")
     classes = connected_components(links)
@@ -240,6 +284,13 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_of_each_class(docs: DataFrame, threshold: int = 75) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each near-duplicate class."""
-    first = near_duplicates(docs, threshold).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """``docs`` with one document, that of the smallest id, of each near-duplicate class.
+
+    Rows without an id stay. Only texts that may have to go, or whose id is repeated, are shuffled.
+    """
+    found = near_duplicates(docs, threshold)
+    gone = keep(found.where("doc_id <> component_id").select("doc_id"))
+    repeated = docs.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).count().where("count > 1").select("doc_id")
+    doubtful = F.col("doc_id").isNotNull() & possibly_in(gone.union(repeated), "doc_id")
+    judged = docs.where(doubtful).join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return docs.where(~doubtful).unionByName(judged.select(docs.columns))
