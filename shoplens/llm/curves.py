@@ -2,7 +2,8 @@
 
 Unit vectors are projected at random to eight dimensions, shifted, and ordered along
 a Hilbert curve; each of ``curves`` orderings has a projection and shift of its own.
-Spark cuts every ordering into ``slots`` ranges of equal size. A query looks into the
+Spark cuts every ordering into ``slots`` ranges of equal size (fewer, if they would hold
+under ``LEAST_ROWS`` rows). A query looks into the
 range it falls in and the two beside it: a task compares a block of queries with a
 block of rows by one matrix product and keeps the best of each query. The lists of
 all curves merge, and the best ``k`` remain, by cosine in double precision.
@@ -12,7 +13,7 @@ the table grows: about 0.97 for vectors without any structure.
 
 Odd rows: vectors that are null, empty, zero or hold null or non-finite components take
 no part; vectors of different lengths never meet; ties go to the smaller id; rows that
-repeat an id with the same vector count once.
+repeat an id with the same vector count once; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from shoplens.llm.sources import embeddings, keep
 
 AXES, BITS = 8, 7
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 4_000
+LEAST_ROWS = 200  # of a range, so that small tables are searched whole
 
 
 def hilbert(points: np.ndarray, bits: int) -> np.ndarray:
@@ -111,7 +113,9 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5, curves: int = 16
         _order(curves, seed), "vec_id bigint, size int, places array<bigint>")
     placed = keep(placed.select("vec_id", "size", F.posexplode("places").alias("curve", "place")))
     cuts = placed.groupBy("size", "curve").agg(
-        F.percentile_approx("place", [i / slots for i in range(1, slots)], 2000).alias("cuts"))
+        F.percentile_approx("place", [i / slots for i in range(1, slots)], 2000).alias("cuts"), F.count(F.lit(1)).alias("n"))
+    step = F.greatest(F.lit(1), F.ceil(F.lit(slots * LEAST_ROWS) / F.col("n")))  # every so many cuts
+    cuts = cuts.select("size", "curve", F.filter("cuts", lambda _, i: (i + 1) % step == 0).alias("cuts"))
     slot = F.size(F.filter("cuts", lambda c: c < F.col("place")))
     placed = placed.join(F.broadcast(cuts), ["size", "curve"]).withColumn("slot", slot)  # a row per curve and vector length
     held = rows.select("vec_id", "embedding", "asks")

@@ -52,3 +52,14 @@ def test_nearest_recall(spark):
         order = [i for i in np.lexsort((np.arange(300), -np.round(near[q], 10))) if i != q][:5]
         hits += len({v for _, v in got[q]} & set(order))
     assert hits >= 0.9 * 5 * 30
+
+
+def test_small_tables_are_searched_whole(spark):
+    near = cosines()
+    for size in (0, 1, 2, 4, 7, 30):
+        rows = [(i, vectors()[0][i].tolist(), 0) for i in range(size)]
+        got = {}
+        for r in curves.nearest(spark.createDataFrame(rows, SCHEMA), F.lit(True)).orderBy("rank").collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        want = {q: [int(i) for i in np.argsort(-near[q, :size]) if i != q][:5] for q in range(size)}
+        assert got == {q: found for q, found in want.items() if found}
