@@ -28,12 +28,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.arrays import U, blocks, mix, words
+from shoplens.llm.arrays import U, blocks, mix, release, words
 from shoplens.llm.components import connected_components, in_blocks, stars
 from shoplens.llm.sources import documents, keep
 
@@ -211,6 +210,7 @@ def _pairs(threshold: int):
             left = [c[cut:] for c in rows]
             yield within(*[c[:cut] for c in rows])
         yield within(*left)
+        release()
 
     def within(shingle, node, need, n) -> pa.RecordBatch:
         found, ahead = [np.zeros((2, 0), np.int64)], 1
@@ -225,22 +225,18 @@ def _pairs(threshold: int):
     return pairs
 
 
-def possibly_in(ids: DataFrame, key: str) -> F.Column:
-    """Whether a row's ``key`` may be among those of ``ids``: a bitmap of fixed size, so a few others pass too."""
-    place = F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(FILTER_BITS)) + 1
-    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in parts.collect():
-        found = np.frombuffer(row["bits"], np.uint8)
-        bits[(row["part"] - 1) * len(found):row["part"] * len(found)] = found
-    bits = ids.sparkSession.sparkContext.broadcast(bits)
+def flagged(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with ``_doubtful``: whether the doc_id may be among those of ``ids``.
 
-    @F.pandas_udf("boolean")
-    def known(places: pd.Series) -> pd.Series:
-        at = places.to_numpy() - 1
-        return pd.Series(bits.value[at >> 3] >> (at & 7) & 1 == 1)
-
-    return known(place)
+    The ids are kept as a bitmap of fixed size, so a few others are flagged too.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(FILTER_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    parts = ids.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    on = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return rows.join(F.broadcast(parts), part == F.col("_part"), "left").withColumn(
+        "_doubtful", F.col("doc_id").isNotNull() & F.coalesce(on, F.lit(False))).drop("_part", "_bits")
 
 
 def candidate_groups(sets: DataFrame, threshold: int) -> DataFrame:
@@ -268,7 +264,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 75, doc_id: str = "doc_id"
     groups = candidate_groups(firsts.withColumnRenamed("doc_id", "node"), threshold)
     dealt = in_blocks(groups.withColumnRenamed("component", "cluster"), "node", BLOCK_ROWS)
     dealt = keep(dealt.withColumnRenamed("node", "doc_id"))
-    dealt = rows.where(possibly_in(dealt, "doc_id")).join(dealt, "doc_id").select("group", "doc_id", "cluster", "text").mapInArrow(
+    dealt = flagged(rows, dealt).where("_doubtful").join(dealt, "doc_id").select("group", "doc_id", "cluster", "text").mapInArrow(
         _full_sets, "group struct<a:bigint,b:bigint,c:bigint>, node bigint, cluster bigint, shingles array<bigint>")
     links = dealt.groupBy("group").applyInArrow(_link(threshold), "a bigint, b bigint")
     classes = connected_components(links)
@@ -291,6 +287,6 @@ def one_of_each_class(docs: DataFrame, threshold: int = 75) -> DataFrame:
     found = near_duplicates(docs, threshold)
     gone = keep(found.where("doc_id <> component_id").select("doc_id"))
     repeated = docs.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).count().where("count > 1").select("doc_id")
-    doubtful = F.col("doc_id").isNotNull() & possibly_in(gone.union(repeated), "doc_id")
-    judged = docs.where(doubtful).join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return docs.where(~doubtful).unionByName(judged.select(docs.columns))
+    marked = flagged(docs, keep(gone.union(repeated)))
+    judged = marked.where("_doubtful").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return marked.where("not _doubtful").select(docs.columns).unionByName(judged.select(docs.columns))
