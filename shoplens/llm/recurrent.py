@@ -1,23 +1,25 @@
-"""Language-model scores from a gated recurrent network.
-
-The network reads a document token by token and predicts the class of the next one;
-within its class a word is as likely as the corpus counts say. Frequent words have
-classes by the kind of document they stand in and by frequency; the others by the
-kind of document their endings stand in. So the output is two short softmaxes instead
-of one over all words, and every word of the corpus has a probability.
-
-* The kinds, the frequent words and the network's weights come from a bounded sample
-  (``sample_docs`` texts): truncated backpropagation in numpy, over windows of
-  ``WINDOW`` tokens that hand on the network's state.
-* The counts cover every training document. Frequent words are counted inside the
-  tasks; each other word of each document is a row, summed by word in one shuffle.
+"""Language-model scores from a gated recurrent network trained on the whole corpus.
+
+The network reads a document token by token. One softmax gives the class of the next
+token, a second one the word within its class, both from the network's state. Words
+too rare for output weights of their own are grouped by how they end; such a class is
+predicted like the others, and a word's share in it follows the corpus counts. So every
+word has a probability, and they sum to 1.
+
+* Counts, the output words and the classes come from all training documents.
+* Training runs in rounds, each over its part of the documents, so that together they
+  cover every one. Each partition starts from the shared weights and runs truncated
+  backpropagation over its own texts, in windows of ``WINDOW`` tokens that hand on the
+  state; then the weights are averaged, weighted by tokens. The network starts as the
+  plain word frequencies, so little text does not make it worse than they are.
 * At scoring many documents run side by side, and each carries its state from window
   to window to its end, so the score is that of the whole text.
 
 A plain add-0.1 unigram score stands beside it for comparison.
 
-Odd rows: a null or empty text is one token, the end; rows that repeat an id are
-scored as one text each and summed; an empty table gives an empty result.
+Odd rows: a null or empty text is one token, the end; rows that repeat an id, null
+included, are scored as one text each and summed; other columns are ignored; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,80 +28,128 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.arrays import U, blocks, words
-from shoplens.llm.sampling import per_class
+from shoplens.llm.arrays import blocks, words
 from shoplens.llm.sources import documents, fold, keep
 
-KINDS, BANDS = 8, 3
-CLASSES = KINDS * (BANDS + 1) + 1  # the kinds' bands, the kinds' other words, the end
-END = CLASSES - 1
-HIDDEN, WINDOW, SIDE_BY_SIDE = 16, 32, 2048
-OWN_INPUT = 2000  # words with an input vector of their own
+GROUPS, SLOTS = 32, 64  # classes of words with output weights, and words in each
+OWN = GROUPS * SLOTS
+ENDINGS = 16  # classes of the other words
+END = OWN + ENDINGS  # a token is one of OWN words, an ending class or the end
+CLASSES = GROUPS + ENDINGS + 1
+HIDDEN, WINDOW, STREAMS, SIDE_BY_SIDE = 16, 32, 128, 2048
+FREQUENT = 100_000  # words whose counts every task holds; the others are joined
 ADDED = 0.1
+NEVER = -1e4
 
 
-class Words:
-    """The frequent words (sorted by name) with their classes, and classes by ending."""
-
-    def __init__(self, texts: list[tuple[np.ndarray, np.ndarray]], most: int = 100_000, seed: int = 1):
-        names = np.concatenate([t[0] for t in texts]) if texts else np.zeros(0, np.uint64)
-        ends = np.concatenate([t[1] for t in texts]) if texts else np.zeros(0, np.int64)
-        doc = np.repeat(np.arange(len(texts)), [len(t[0]) for t in texts])
-        distinct, at, counts = np.unique(names, return_inverse=True, return_counts=True)
-        rank = np.empty(len(distinct), np.int64)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(len(distinct))
-        kind = self._kinds(doc, rank[at], len(texts), seed)[doc]
-        by_kind = np.bincount(at * KINDS + kind, minlength=len(distinct) * KINDS).reshape(-1, KINDS)
-        own = by_kind / np.maximum(1, by_kind.sum(0))
-        frequent = np.flatnonzero((rank < most) & (counts > 1))
-        band = np.digitize(rank[frequent], [100, 3000])
-        self.names = distinct[frequent]
-        self.classes = (own[frequent].argmax(1) * BANDS + band).astype(np.int32)
-        self.inputs = np.where(rank[frequent] < OWN_INPUT, CLASSES + rank[frequent], self.classes).astype(np.int32)
-        rare = counts[at] < 4
-        endings = np.bincount(ends[rare] * KINDS + kind[rare], minlength=65536 * KINDS).reshape(-1, KINDS)
-        self.by_ending = (KINDS * BANDS + endings.argmax(1)).astype(np.int32)
-        self.head = np.searchsorted(self.names, np.arange(1 << 16, dtype=np.uint64) << U(48))
-
-    @staticmethod
-    def _kinds(doc: np.ndarray, rank: np.ndarray, docs: int, seed: int) -> np.ndarray:
-        """Group documents by how they use the 256 most frequent words (k-means)."""
-        use = rank < 256
-        x = np.sqrt(np.bincount(doc[use] * 256 + rank[use], minlength=docs * 256).reshape(docs, 256))
-        x /= np.maximum(1e-9, np.linalg.norm(x, axis=1, keepdims=True))
-        if not docs:
-            return np.zeros(0, np.int64)
-        centres = [x[0]]
-        for _ in range(KINDS - 1):  # start far apart
-            centres.append(x[np.max(x @ np.array(centres).T, axis=1).argmin()])
-        centres = np.array(centres)
-        for _ in range(15):
-            kind = (x @ centres.T).argmax(1)
-            sums = np.array([x[kind == k].sum(0) for k in range(KINDS)])
-            centres = sums / np.maximum(1e-9, np.linalg.norm(sums, axis=1, keepdims=True))
-        return kind
-
-    def find(self, names: np.ndarray) -> np.ndarray:
-        """Places of frequent words; -1 for others."""
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (word, ending, n); the ends of texts have the ending -1."""
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"word": pa.array([0]), "ending": pa.array([-1], pa.int32()), "n": pa.array([len(batch)])})
+        for _, data, offsets in blocks(batch.column("text"), 1 << 22):
+            names, _, tails = words(data, offsets, tails=True)
+            names, first, n = np.unique(names, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": pa.array(names.view(np.int64)), "ending": pa.array(tails[first]), "n": pa.array(n)})
+
+
+def count_words(training: DataFrame) -> DataFrame:
+    """How often each word occurs: word (hash), ending, n."""
+    rows = training.select("text").mapInArrow(_count, "word bigint, ending int, n bigint")
+    return keep(rows.groupBy("word", "ending").agg(F.sum("n").alias("n")))
+
+
+class Vocabulary:
+    """Frequent words sorted by name, the classes of endings, and the corpus totals."""
+
+    def __init__(self, counts: DataFrame, most: int = FREQUENT):
+        """Only the frequent words and sums by count and by ending reach the driver."""
+        text = counts.where("ending >= 0")
+        level = F.floor(F.log2("n") * 16).cast("int")
+        levels = sorted(text.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.min("n").alias("n")).collect(), reverse=True)
+        least, held = None, 0
+        for r in levels:
+            held += r["words"]
+            if held > most:
+                break
+            least = r["n"]
+        top = text.where(F.col("n") >= least if least else F.lit(False)).toArrow()
+        names, tails, n = (top.column(c).to_numpy() for c in ("word", "ending", "n"))
+        names = names.astype(np.int64).view(np.uint64)
+        order = np.argsort(names)
+        self.names, tails, n = names[order], tails[order].astype(np.int64), n[order].astype(np.float64)
+        own = np.argsort(-n, kind="stable")[:OWN]
+        own = own[np.argsort(tails[own], kind="stable")]  # words that end alike share a class
+
+        mass, kinds = np.zeros(65536), np.zeros(65536)
+        for r in text.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+            mass[r["ending"]], kinds[r["ending"]] = r["n"], r["words"]
+        ends = counts.where("ending < 0").agg(F.sum("n")).first()[0] or 0
+        self.tokens, self.distinct = int(mass.sum()) + ends, int(kinds.sum()) + (ends > 0)
+        self.base = np.log10(self.tokens + ADDED * (self.distinct + 1))
+        np.subtract.at(mass, tails[own], n[own])
+        np.subtract.at(kinds, tails[own], 1)
+        weight = mass + ADDED * kinds
+        before = np.cumsum(weight) - weight
+        place = np.minimum(ENDINGS - 1, before * ENDINGS / max(weight.sum(), ADDED)).astype(np.int64)
+        self.by_ending = (OWN + place).astype(np.int16)
+        size = np.bincount(place, weight, ENDINGS) + ADDED  # and one word never seen
+        self.size = np.log10(size)
+
+        self.units = self.by_ending[tails]
+        self.units[own] = np.arange(len(own))
+        self.plain = np.log10(n + ADDED)
+        self.share = np.where(self.units < OWN, 0, self.plain - self.size[np.maximum(self.units, OWN) - OWN])
+        self.end_known, self.end_plain = int(ends > 0), np.log10(ends + ADDED)
+        inner = np.zeros(OWN)
+        inner[:len(own)] = n[own]
+        outer = np.concatenate([inner.reshape(GROUPS, SLOTS).sum(1), size, [ends + ADDED]])
+        self.start = [np.where(x > 0, np.log(np.maximum(x, ADDED) / np.maximum(x.sum(-1, keepdims=True), ADDED)), NEVER).astype(np.float32)
+                      for x in (outer, inner.reshape(GROUPS, SLOTS))]
+        self.start[1][outer[:GROUPS] == 0] = 0  # classes without words are never predicted
+
+    def find(self, names: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the frequent words (-1 for others), and every word's token."""
         if not len(self.names):
-            return np.full(len(names), -1)
+            return np.full(len(names), -1), self.by_ending[tails]
         at = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
-        return np.where(self.names[at] == names, at, -1)
+        found = self.names[at] == names
+        return np.where(found, at, -1), np.where(found, self.units[at], self.by_ending[tails])
 
-    def classify(self, place: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        return np.where(place >= 0, self.classes[place] if len(self.classes) else 0, self.by_ending[endings])
+
+def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of each row, their sums, and the log probability of the one at ``at``.
+
+    The scores start as logarithms of shares, so only the cut at 80 is needed
+    to keep their exponentials finite.
+    """
+    np.minimum(x, 80, out=x)
+    found = x[np.arange(len(x)), at]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], x.dtype)
+    return x, total, found - np.log(total)
 
 
 class Network:
-    """A gated recurrent unit with a softmax over classes; inputs are rows of a table."""
+    """A gated recurrent unit with a softmax over classes and one over the words of a class."""
 
-    def __init__(self, seed: int = 2):
+    def __init__(self, start: list[np.ndarray], seed: int = 2):
+        """``start``: log frequencies of the classes, and of the words by class."""
         r = np.random.default_rng(seed)
-        shape = {"x": (CLASSES + OWN_INPUT, 3 * HIDDEN), "h": (HIDDEN, 3 * HIDDEN), "o": (HIDDEN, CLASSES), "b": (CLASSES,)}
-        self.p = {k: (r.standard_normal(s) * 0.1).astype(np.float32) for k, s in shape.items()}
+        draw = lambda *shape: (r.standard_normal(shape) * 0.1).astype(np.float32)
+        self.p = {"x": draw(END + 1, 3 * HIDDEN), "h": draw(HIDDEN, 3 * HIDDEN), "class": np.zeros((HIDDEN, CLASSES), np.float32),
+                  "class_bias": start[0].copy(), "word": np.zeros((GROUPS, HIDDEN, SLOTS), np.float32), "word_bias": start[1].copy()}
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def load(self, weights: np.ndarray) -> None:
+        at = 0
+        for k, v in self.p.items():
+            self.p[k] = weights[at:at + v.size].reshape(v.shape).astype(np.float32)
+            at += v.size
 
     def run(self, inputs: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list]:
         """States after each step of ``inputs`` (steps, documents)."""
@@ -109,153 +159,178 @@ class Network:
             back = h @ p["h"]
             gates = 1 / (1 + np.exp(-drive[t, :, :2 * HIDDEN] - back[:, :2 * HIDDEN]))
             z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = 2 / (1 + np.exp(-2 * (drive[t, :, 2 * HIDDEN:] + r * back[:, 2 * HIDDEN:]))) - 1
+            new = np.tanh(drive[t, :, 2 * HIDDEN:] + r * back[:, 2 * HIDDEN:])
             kept.append((h, z, r, new, back[:, 2 * HIDDEN:]))
             h = z * h + (1 - z) * new
             states[t] = h
         return states, kept
 
-    def log_classes(self, states: np.ndarray) -> np.ndarray:
-        logits = states @ self.p["o"] + self.p["b"]
-        logits -= logits.max(-1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(-1, keepdims=True))
-
-    def train(self, stream: np.ndarray, targets: np.ndarray, passes: int = 3, rate: float = 5e-3) -> None:
-        """Truncated backpropagation over (steps, streams) with Adam."""
-        moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
-        step = 0
-        for _ in range(passes):
-            h = np.zeros((stream.shape[1], HIDDEN), np.float32)
-            for at in range(0, len(stream) - 1, WINDOW):
-                x, y = stream[at:at + WINDOW], targets[at:at + WINDOW]
-                states, kept = self.run(x, h)
-                slope = np.exp(self.log_classes(states))
-                np.put_along_axis(slope, y[..., None], np.take_along_axis(slope, y[..., None], -1) - 1, -1)
-                slope /= y.size
-                g = {k: np.zeros_like(v) for k, v in self.p.items()}
-                g["o"] = states.reshape(-1, HIDDEN).T @ slope.reshape(-1, CLASSES)
-                g["b"] = slope.sum((0, 1))
-                back, dh, drive = slope @ self.p["o"].T, 0, []
-                for t in range(len(x) - 1, -1, -1):
-                    before, z, r, new, inner = kept[t]
-                    dh = dh + back[t]
-                    dn = dh * (1 - z) * (1 - new * new)
-                    dz, dr = dh * (before - new) * z * (1 - z), dn * inner * r * (1 - r)
-                    both = np.concatenate([dz, dr, dn * r], 1)
-                    drive.append(np.concatenate([dz, dr, dn], 1))
-                    g["h"] += before.T @ both
-                    dh = dh * z + both @ self.p["h"].T
-                np.add.at(g["x"], x[::-1].ravel(), np.concatenate(drive))
-                h, step = states[-1], step + 1
-                for k, (m, v) in moments.items():
-                    grad = np.clip(g[k], -1, 1)
-                    m += 0.1 * (grad - m)
-                    v += 0.01 * (grad * grad - v)
-                    self.p[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-
-
-def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(self, states: np.ndarray, tokens: np.ndarray, slopes: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Natural log probability of each token after its state.
+
+        With ``slopes`` the gradients of the mean loss are put there, and the
+        states' own gradient is returned as well.
+        """
+        p, row = self.p, np.arange(len(tokens))
+        group = np.where(tokens < OWN, tokens // SLOTS, tokens - OWN + GROUPS)
+        outer, total, found = _softmax(states @ p["class"] + p["class_bias"], group)
+        order = np.argsort(group, kind="stable")
+        edges = np.searchsorted(group[order], np.arange(GROUPS + 1))
+        order = order[:edges[-1]]  # tokens with output weights, by class
+        mine, slot = states[order], tokens[order] % SLOTS
+        parts = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
+        inner = p["word_bias"][tokens[order] // SLOTS]
+        for g, s in parts:
+            inner[s] += mine[s] @ p["word"][g]
+        inner, share, chosen = _softmax(inner, slot)
+        found[order] += chosen
+        if slopes is None:
+            return found, None
+        outer *= (1 / (total * len(tokens)))[:, None]
+        inner *= (1 / (share * len(tokens)))[:, None]
+        outer[row, group] -= 1 / len(tokens)
+        inner[row[:len(order)], slot] -= 1 / len(tokens)
+        slopes["class"], slopes["class_bias"] = states.T @ outer, outer.sum(0)
+        slopes["word"], slopes["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
+        back, own = outer @ p["class"].T, np.empty_like(mine)
+        for g, s in parts:
+            slopes["word"][g], slopes["word_bias"][g] = mine[s].T @ inner[s], inner[s].sum(0)
+            own[s] = inner[s] @ p["word"][g].T
+        back[order] += own
+        return found, back
+
+    def slopes(self, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray, float]:
+        """Gradients over one window (steps, streams), the state after it, and the mean loss."""
+        states, kept = self.run(inputs, h)
+        g = {}
+        found, back = self.predict(states.reshape(-1, HIDDEN), targets.ravel(), g)
+        back, dh, drive = back.reshape(states.shape), 0, np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
+        g["h"] = np.zeros_like(self.p["h"])
+        for t in range(len(inputs) - 1, -1, -1):
+            before, z, r, new, inner = kept[t]
+            dh = dh + back[t]
+            dn = dh * (1 - z) * (1 - new * new)
+            dz, dr = dh * (before - new) * z * (1 - z), dn * inner * r * (1 - r)
+            both = np.concatenate([dz, dr, dn * r], 1)
+            drive[t] = np.concatenate([dz, dr, dn], 1)
+            g["h"] += before.T @ both
+            dh = dh * z + both @ self.p["h"].T
+        order = np.argsort(inputs, axis=None, kind="stable")
+        used, first = np.unique(inputs.ravel()[order], return_index=True)
+        g["x"] = np.zeros_like(self.p["x"])
+        g["x"][used] = np.add.reduceat(drive.reshape(-1, 3 * HIDDEN)[order], first)
+        return g, states[-1], -float(found.mean())
+
+
+class Trainer:
+    """Truncated backpropagation with Adam."""
+
+    def __init__(self, network: Network, rate: float = 1e-2):
+        self.network, self.rate, self.step = network, rate, 0
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.p.items()}
+
+    def learn(self, tokens: np.ndarray) -> None:
+        """One pass over whole texts, each followed by its end; none of them is left out."""
+        streams = max(1, min(STREAMS, len(tokens) // (2 * WINDOW)))
+        steps = -(-len(tokens) // streams)
+        shape = lambda x: np.resize(x, streams * steps).reshape(streams, steps).T  # the last stream is filled up from the first
+        inputs, targets = shape(np.append(END, tokens[:-1])), shape(tokens)
+        h = np.zeros((streams, HIDDEN), np.float32)
+        for at in range(0, steps, WINDOW):
+            slopes, h, _ = self.network.slopes(inputs[at:at + WINDOW], targets[at:at + WINDOW], h)
+            self.step += 1
+            for k, (m, v) in self.moments.items():
+                slope = np.clip(slopes[k], -1, 1)
+                m += 0.1 * (slope - m)
+                v += 0.01 * (slope * slope - v)
+                self.network.p[k] -= self.rate * (m / (1 - 0.9**self.step)) / (np.sqrt(v / (1 - 0.99**self.step)) + 1e-8)
+
+
+def _train(shared):
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row: the partition's weights times its tokens."""
+        vocabulary, network = shared.value
+        weights, seen = network.flat(), 0
+        own = Network(vocabulary.start)
+        own.load(weights)
+        trainer = Trainer(own)
+        for batch in batches:
+            for _, data, offsets in blocks(batch.column("text")):
+                names, bounds, tails = words(data, offsets, tails=True)
+                tokens = np.insert(vocabulary.find(names, tails)[1].astype(np.int64), bounds[1:], END)
+                trainer.learn(tokens)
+                seen += len(tokens)
+        if seen:
+            yield _weights(seen, own.flat().astype(np.float64) * seen)
+    return train
+
+
+def _weights(tokens: int, total: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([tokens]), pa.array([total.tobytes()], pa.binary())], names=["tokens", "weights"])
+
+
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokens, total = 0, 0
     for batch in batches:
-        for first, data, offsets in blocks(batch.column("text")):
-            names, ends, tails = words(data, offsets, tails=True)
-            ids = batch.column("doc_id").slice(first, len(offsets) - 1)
-            parts = [[x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)] for x in (names, tails)]
-            yield pa.RecordBatch.from_arrays([ids, *[pa.array(p, pa.binary()) for p in parts]], names=["doc_id", "names", "tails"])
-
-
-def fit_network(training: DataFrame, sample_docs: int = 1500, tokens: int = 800_000, seed: int = 4) -> tuple[Words, Network]:
-    """Word classes and a trained network from a sample of ``training`` (doc_id, text)."""
-    kind = dict(training.dtypes)["doc_id"]
-    sample = per_class(training.withColumn("all", F.lit(1)), "all", "doc_id", sample_docs, seed).select("doc_id", "text")
-    rows = sample.mapInArrow(_sample, f"doc_id {kind}, names binary, tails binary").collect()
-    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"], r["names"]))
-    texts = [(np.frombuffer(r["names"], np.uint64), np.frombuffer(r["tails"], np.int32)) for r in rows]
-    vocabulary, network = Words(texts), Network(seed)
-    inputs, targets = [np.full(1, END, np.int32)], []
-    for names, tails in texts:
-        place = vocabulary.find(names)
-        classes = vocabulary.classify(place, tails)
-        own = np.where(place >= 0, vocabulary.inputs[place] if len(vocabulary.inputs) else 0, classes)
-        inputs.append(np.append(own, END))
-        targets.append(np.append(classes, END))
-    if targets:
-        x, y = np.concatenate(inputs)[:-1][:tokens].astype(np.int64), np.concatenate(targets)[:tokens].astype(np.int64)
-        streams = max(1, min(64, len(x) // (4 * WINDOW)))
-        steps = len(x) // streams
-        network.train(x[:steps * streams].reshape(streams, steps).T, y[:steps * streams].reshape(streams, steps).T)
-    return vocabulary, network
-
-
-def _count(shared):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows (word, class, doc, n, trained): other words by document, frequent ones by task."""
+        for n, weights in zip(batch.column("tokens").to_pylist(), batch.column("weights"), strict=True):
+            tokens, total = tokens + n, total + np.frombuffer(weights.as_buffer(), np.float64)
+    if tokens:
+        yield _weights(tokens, total)
+
+
+def fit_network(training: DataFrame, vocabulary: Vocabulary, rounds: int = 4) -> tuple[Network, int]:
+    """A network trained on every row of ``training`` (doc_id, text), and the tokens it read.
+
+    Partitions send their weights to 8 tasks that add them up, so the driver
+    gets 8 rows a round, however many partitions there are.
+    """
+    network, read = Network(vocabulary.start), 0
+    for turn in range(rounds):
+        shared = training.sparkSession.sparkContext.broadcast((vocabulary, network))
+        part = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
+        kind = "tokens bigint, weights binary"
+        sums = part.mapInArrow(_train(shared), kind).repartition(8).mapInArrow(_add, kind).collect()
+        if tokens := sum(r["tokens"] for r in sums):
+            network = Network(vocabulary.start)
+            network.load(sum(np.frombuffer(r["weights"], np.float64) for r in sums) / tokens)
+            read += tokens
+        shared.unpersist()
+    return network, read
+
+
+def _others(shared):
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows (doc_id, word, n) of the words that are not frequent."""
         vocabulary = shared.value
-        frequent, ends, kind = np.zeros(len(vocabulary.names), np.int64), 0, pa.int64()
         for batch in batches:
-            train = batch.column("train").to_numpy(zero_copy_only=False).astype(bool)
-            kind = batch.column("doc_id").type
             for first, data, offsets in blocks(batch.column("text")):
                 names, bounds, tails = words(data, offsets, tails=True)
-                place = vocabulary.find(names)
-                row = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-                use = train[first:first + len(offsets) - 1]
-                ends += int(use.sum())
-                frequent += np.bincount(place[(place >= 0) & use[row]], minlength=len(frequent))
-                rest = np.flatnonzero(place < 0)
-                order = rest[np.lexsort((names[rest], row[rest]))]
-                new = np.flatnonzero(np.append(True, (names[order][1:] != names[order][:-1]) | (row[order][1:] != row[order][:-1]))[:len(order)])
-                n, order = np.diff(np.append(new, len(order))), order[new]
+                rest = np.flatnonzero(vocabulary.find(names, tails)[0] < 0)
+                row = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))[rest]
+                order = np.lexsort((names[rest], row))
+                names, row = names[rest][order], row[order]
+                new = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (row[1:] != row[:-1]))[:len(row)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[order].view(np.int64)), pa.array(vocabulary.by_ending[tails[order]]),
-                     batch.column("doc_id").take(pa.array(row[order] + first)), pa.array(n.astype(np.int32)),
-                     pa.array(np.where(use[row[order]], n, 0).astype(np.int64))], names=["word", "class", "doc_id", "n", "trained"])
-        found = np.flatnonzero(frequent)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(vocabulary.names[found].view(np.int64), 0)), pa.array(np.append(np.full(len(found), -1), -2).astype(np.int32)),
-             pa.nulls(len(found) + 1, kind), pa.array(np.zeros(len(found) + 1, np.int32)),
-             pa.array(np.append(frequent[found], ends))], names=["word", "class", "doc_id", "n", "trained"])
-    return count
-
-
-class Counts:
-    """Corpus counts as the scoring tasks need them."""
-
-    def __init__(self, vocabulary: Words, frequent: dict[int, int], ends: int, others: list[tuple[int, int, int]]):
-        """``others``: class, tokens and distinct words of the words that are not frequent."""
-        count = np.array([frequent.get(int(x), 0) for x in vocabulary.names.view(np.int64)], np.float64)
-        self.tokens = int(count.sum()) + ends + sum(n for _, n, _ in others)
-        self.distinct = int((count > 0).sum()) + (ends > 0) + sum(v for _, _, v in others)
-        self.base = np.log10(self.tokens + ADDED * (self.distinct + 1))
-        self.known, self.plain = count > 0, np.log10(count + ADDED)
-        size = np.bincount(vocabulary.classes, count + ADDED, CLASSES)
-        self.inside = self.plain - np.log10(np.maximum(size, ADDED))[vocabulary.classes]
-        self.end_known, self.end_plain = int(ends > 0), np.log10(ends + ADDED)
-        self.size = np.full(CLASSES, np.log10(ADDED))
-        for k, n, v in others:
-            self.size[k] = np.log10(n + ADDED * (v + 1))
+                    [batch.column("doc_id").take(pa.array(row[new] + first)), pa.array(names[new].view(np.int64)),
+                     pa.array(np.diff(np.append(new, len(row))))], names=["doc_id", "word", "n"])
+    return others
 
 
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, network, counts = shared.value
+        vocabulary, network = shared.value
         for batch in batches:
             docs, parts = [], [np.zeros((0, 4))]
             for _, data, offsets in blocks(batch.column("text")):
                 names, bounds, tails = words(data, offsets, tails=True)
-                place = vocabulary.find(names)
-                classes = vocabulary.classify(place, tails)
-                found, at = place >= 0, np.maximum(place, 0)
-                if not len(vocabulary.names):
-                    inside, plain, known, own = -counts.size[classes], np.zeros(len(place)), found, classes
-                else:
-                    inside = np.where(found, counts.inside[at], -counts.size[classes])
-                    plain, known = np.where(found, counts.plain[at], 0), found & counts.known[at]
-                    own = np.where(found, vocabulary.inputs[at], classes)
-                sums = [np.append(0, np.cumsum(x, dtype=np.float64)) for x in (known, plain, inside)]
+                place, tokens = vocabulary.find(names, tails)
+                known, plain, share = place >= 0, np.zeros(len(place)), np.zeros(len(place))
+                plain[known], share[known] = vocabulary.plain[place[known]], vocabulary.share[place[known]]
+                share[~known] = -vocabulary.size[tokens[~known] - OWN]
+                sums = [np.append(0, np.cumsum(x, dtype=np.float64)) for x in (known, plain, share)]
                 sums = [s[bounds[1:]] - s[bounds[:-1]] for s in sums]
-                parts.append(np.column_stack([np.diff(bounds) + 1, sums[0] + counts.end_known, sums[1] + counts.end_plain, sums[2]]))
-                own, classes = own.astype(np.int16), classes.astype(np.int8)
-                docs += [(own[a:b], classes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                parts.append(np.column_stack([np.diff(bounds) + 1, sums[0] + vocabulary.end_known, sums[1] + vocabulary.end_plain, sums[2]]))
+                docs += np.split(tokens.astype(np.int16), bounds[1:-1])
             total = np.concatenate(parts)
             total[:, 3] += read_together(network, docs)
             yield pa.RecordBatch.from_arrays(
@@ -264,26 +339,25 @@ def _score(shared):
     return score
 
 
-def read_together(network: Network, docs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """log10 probability of each document's classes, its end included."""
-    length = np.array([len(x) + 1 for x, _ in docs], np.int64)
+def read_together(network: Network, docs: list[np.ndarray]) -> np.ndarray:
+    """log10 probability of each document's tokens, its end included."""
+    length = np.array([len(x) + 1 for x in docs], np.int64)
     total = np.zeros(len(docs))
     order = np.argsort(-length, kind="stable")
     for group in (order[i:i + SIDE_BY_SIDE] for i in range(0, len(docs), SIDE_BY_SIDE)):
         h = np.zeros((len(group), HIDDEN), np.float32)
         for at in range(0, int(length[group[0]]), WINDOW):
             live = int(np.searchsorted(-length[group], -at, "left"))  # these have tokens left
-            x, y = np.full((2, live, WINDOW), END, np.int64)
+            x = np.full((live, WINDOW + 1), END, np.int64)  # the token before the window, and the window
             for i, d in enumerate(group[:live]):
-                own, classes = docs[d]
-                part = own[max(0, at - 1):at + WINDOW - 1]
+                part = docs[d][max(0, at - 1):at + WINDOW]
                 x[i, int(at == 0):int(at == 0) + len(part)] = part
-                y[i, :max(0, len(classes) - at)] = classes[at:at + WINDOW]
-            states, _ = network.run(x.T, h[:live])
+            states, _ = network.run(x[:, :-1].T, h[:live])
             h = states[-1]
             steps = np.arange(at, at + WINDOW)[:, None] < length[group[:live]]
-            found = np.take_along_axis(network.log_classes(states), y.T[..., None], -1)[..., 0]
-            total[group[:live]] += np.where(steps, found, 0).sum(0, dtype=np.float64)
+            found = np.zeros(steps.shape)
+            found[steps] = network.predict(states[steps], x[:, 1:].T[steps])[0]
+            total[group[:live]] += found.sum(0)
     return total / np.log(10)
 
 
@@ -292,36 +366,23 @@ def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
 
     Columns: doc_id, n_tokens, n_known, train_tokens, base_score, score (log10).
     """
-    kind = dict(docs.dtypes)["doc_id"]
-    vocabulary, network = fit_network(docs.where(training))
-    context = docs.sparkSession.sparkContext
-    rows = docs.select("doc_id", "text", training.alias("train")).mapInArrow(
-        _count(context.broadcast(vocabulary)), f"word bigint, class int, doc_id {kind}, n int, trained bigint")
-    word = Window.partitionBy("word", F.when(F.col("class") < 0, F.col("class")).otherwise(0))
-    c = F.col("c")
-    rows = rows.withColumn("c", F.sum("trained").over(word)).withColumn(
-        "first", (F.row_number().over(word.orderBy("word")) == 1) & (c > 0))
-    other = F.col("class") >= 0
-    sums = [F.sum(F.when(F.col("class") == k, F.col("trained"))).alias(f"n{k}") for k in range(KINDS * BANDS, END)]
-    sums += [F.count_if((F.col("class") == k) & F.col("first")).alias(f"v{k}") for k in range(KINDS * BANDS, END)]
-    found = keep(rows.groupBy("doc_id", F.when(~other, F.col("word")).alias("word"), F.when(~other, F.col("class")).alias("class")).agg(
-        F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("n_known"), F.sum(F.col("n") * F.log10(c + ADDED)).alias("plain"),
-        F.max("c").alias("c"), *sums))
-    frequent = {r["word"]: r["c"] for r in found.where("class = -1").select("word", "c").collect()}
-    ends = found.where("class = -2").agg(F.max("c")).first()[0] or 0
-    total = found.where("class is null").agg(*[F.sum(x).alias(x) for x in found.columns if x[1:].isdigit()]).first()
-    others = [(k, total[f"n{k}"] or 0, total[f"v{k}"] or 0) for k in range(KINDS * BANDS, END)]
-    counts = Counts(vocabulary, frequent, ends, others)
-    scored = docs.select("doc_id", "text").mapInArrow(
-        _score(context.broadcast((vocabulary, network, counts))),
-        f"doc_id {kind}, n_tokens bigint, n_known bigint, plain double, model double")
-    rest = found.where("class is null").select("doc_id", F.lit(0).cast("bigint").alias("n_tokens"), "n_known", "plain",
-                                               F.col("plain").alias("model"))
+    kind, context = dict(docs.dtypes)["doc_id"], docs.sparkSession.sparkContext
+    docs, learned = docs.select("doc_id", "text"), docs.where(training).select("doc_id", "text")
+    counts = count_words(learned)
+    vocabulary = Vocabulary(counts)
+    network, _ = fit_network(learned, vocabulary)
+    shared = context.broadcast((vocabulary, network))
+    scored = docs.mapInArrow(_score(shared), f"doc_id {kind}, n_tokens bigint, n_known bigint, plain double, model double")
+    others = docs.mapInArrow(_others(context.broadcast(vocabulary)), f"doc_id {kind}, word bigint, n bigint")
+    c = F.coalesce("c", F.lit(0))
+    others = others.join(counts.where("ending >= 0").select("word", F.col("n").alias("c")), "word", "left").groupBy("doc_id").agg(
+        F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("n_known"), F.sum(F.col("n") * F.log10(c + ADDED)).alias("plain"))
+    rest = others.select("doc_id", F.lit(0).cast("bigint").alias("n_tokens"), "n_known", "plain", F.col("plain").alias("model"))
     return scored.union(rest).groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("plain").alias("plain"),
         F.sum("model").alias("score")).select(
-        "doc_id", "n_tokens", "n_known", F.lit(counts.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("plain") - F.col("n_tokens") * F.lit(float(counts.base))).alias("base_score"), "score")
+        "doc_id", "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),
+        (F.col("plain") - F.col("n_tokens") * F.lit(float(vocabulary.base))).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
