@@ -213,12 +213,35 @@ def ban_events(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_R
 def ban_lift_audit(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
     """Clicks that each banned user still got through in the batch of the ban, in the replayed topic."""
     t = Tables(spark, data_dir)
-    valid = with_reason(t.ads_replay()).where(F.col("reason").isNull())
-    clicks = valid.select(*POSITION, "arrival_ts", *parsed_columns_of("fields", rules.zone), F.col("batch_id").alias("batch"))
-    free = clicks.join(broadcast_if_bounded(t.blacklist().select("user_id")), "user_id", "left_anti")
+    free = _replayed_clicks(t, rules).drop("value").join(broadcast_if_bounded(t.blacklist().select("user_id")), "user_id", "left_anti")
     return ban_lifts(free, rules.threshold)
 
 
+def corrected_totals(clicks: DataFrame, prior: DataFrame, threshold: int) -> DataFrame:
+    """Per day and ad, the clicks that the stream counted and those to charge for.
+
+    ``clicks`` have a ``batch`` and their message text as ``value``. To charge for are the clicks of users who are
+    never banned, retries of a message once.
+    """
+    flagged = gate.gate_flags(clicks, broadcast_if_bounded(prior), threshold)
+    genuine = ~F.col("prior") & F.col("ban_batch").isNull()
+    totals = flagged.groupBy("day", "ad_id").agg(
+        F.count_if("admitted").alias("counted_clicks"), F.count_distinct(F.when(genuine, F.col("value"))).alias("genuine_clicks"))
+    return totals.where(F.col("counted_clicks") > 0)
+
+
+def _replayed_clicks(t: Tables, rules: AdRules) -> DataFrame:
+    """Valid clicks of the replayed topic with the micro-batch that read them."""
+    valid = with_reason(t.ads_replay()).where(F.col("reason").isNull())
+    return valid.select(*POSITION, "arrival_ts", "value", *parsed_columns_of("fields", rules.zone), F.col("batch_id").alias("batch"))
+
+
+def corrected_ad_totals(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
+    """Daily ad totals without retried messages and banned users' clicks, beside what the replayed stream counted."""
+    t = Tables(spark, data_dir)
+    return corrected_totals(_replayed_clicks(t, rules), t.blacklist(), rules.threshold)
+
+
 def banned_user_dropped_clicks(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES) -> DataFrame:
     """Clicks the gate dropped and admitted per banned user."""
     t = Tables(spark, data_dir)

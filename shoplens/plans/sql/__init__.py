@@ -563,6 +563,33 @@ TOP_CATEGORY_SESSIONS_BY_PRODUCT = TOP_CATEGORY_SESSIONS.replace(
 )
 
 
+CORRECTED_AD_TOTALS = f"""WITH {_RECORDS.replace("FROM ads_log", "FROM ads_replay").replace(
+    "CAST(floor(epoch_us(arrival_ts) / 1000000) AS BIGINT) AS batch", "value, batch_id AS batch")},
+per AS (SELECT user_id, day, ad_id, batch, count(*) AS n FROM clicks GROUP BY 1, 2, 3, 4),
+run AS (SELECT *, sum(n) OVER (PARTITION BY user_id, day, ad_id ORDER BY batch) AS running FROM per),
+bans AS (SELECT user_id, min(batch) AS ban_batch FROM run WHERE running >= 100 GROUP BY 1)
+SELECT c.day, c.ad_id, count(*) FILTER (b.ban_batch IS NULL OR c.batch <= b.ban_batch) AS counted_clicks,
+  count(DISTINCT c.value) FILTER (b.ban_batch IS NULL) AS genuine_clicks
+FROM clicks c LEFT JOIN bans b ON c.user_id = b.user_id
+WHERE c.user_id NOT IN (SELECT user_id FROM ad_blacklist) GROUP BY 1, 2 HAVING counted_clicks > 0"""
+
+AUDIENCE_CUBE = f"""WITH {ACTIONS},
+prof AS (SELECT user_id, gender, age FROM (SELECT *, row_number() OVER (PARTITION BY user_id
+           ORDER BY username, name, gender NULLS FIRST, age NULLS FIRST) AS r FROM user_info) WHERE r = 1),
+a AS (SELECT CAST(TRY_CAST(a.action_time AS TIMESTAMP) AS DATE) AS day, coalesce(c.area, 'unknown') AS area,
+  CASE WHEN lower(trim(p.gender)) IN ('male', 'm') THEN 'male' WHEN lower(trim(p.gender)) IN ('female', 'f')
+       THEN 'female' ELSE 'unknown' END AS gender,
+  CASE WHEN p.age IS NULL THEN 'unknown' WHEN p.age < 20 THEN '<20' WHEN p.age < 30 THEN '20-29'
+       WHEN p.age < 40 THEN '30-39' WHEN p.age < 50 THEN '40-49' WHEN p.age < 60 THEN '50-59' ELSE '60+' END
+    AS age_band, a.session_id, a.user_id, {KIND} AS kind
+  FROM actions a LEFT JOIN city_info c ON a.city_id = c.city_id LEFT JOIN prof p ON a.user_id = p.user_id
+  WHERE regexp_full_match(a.action_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND TRY_CAST(a.action_time AS TIMESTAMP) IS NOT NULL)
+SELECT day, area, gender, age_band, count(*) AS actions, count(DISTINCT session_id) AS sessions,
+  count(DISTINCT user_id) AS users, count(DISTINCT user_id) FILTER (kind = 'pay') AS paying_users
+FROM a GROUP BY CUBE (day, area, gender, age_band)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL."""
     return {
@@ -609,6 +636,8 @@ def oracle_queries() -> dict[str, str]:
         "next_page_probabilities": NEXT_PAGE_PROBABILITIES,
         "page_conversion_by_day": PAGE_CONVERSION_BY_DAY,
         "filter_actions_by_attributes": FILTER_ACTIONS_BY_ATTRIBUTES,
+        "audience_cube": AUDIENCE_CUBE,
+        "corrected_ad_totals": CORRECTED_AD_TOTALS,
         "demographic_category_clicks": DEMOGRAPHIC_CATEGORY_CLICKS,
         "frequent_category_pairs": FREQUENT_CATEGORY_PAIRS,
         "session_funnel": SESSION_FUNNEL,

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.actions import CLICK, ORDER, PAY, SEARCH, action_kind
+from shoplens.operators.joins import broadcast_if_bounded
 from shoplens.operators.ranking import top_n_per_group
 from shoplens.plans.actions import distinct_typed
+from shoplens.plans.categories import user_profiles
 from shoplens.sources.tables import Tables
 
 KIND_INPUT = ["click_category_id", "order_category_ids", "pay_category_ids", "search_keyword"]
@@ -103,3 +105,26 @@ def user_retention(spark: SparkSession, data_dir: str, horizon: int = 6) -> Data
         "cohort_day", F.col("k").cast("int"), "cohort_size", F.coalesce("retained", F.lit(0)).cast("bigint").alias("retained")
     )
     return out.withColumn("rate", F.col("retained") / F.col("cohort_size"))
+
+
+def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions, sessions, visitors and buyers for every mix of day, area, gender and age band, with all subtotals.
+
+    A null in one of the four means all of its values together. Actions are first summed to one row per mix and
+    session, so the sixteen groupings copy those rows and not the log.
+    """
+    t = Tables(spark, data_dir)
+    acts = distinct_typed(t.actions(), ["user_id", "session_id", "city_id", "action_time", *KIND_INPUT])
+    acts = acts.where(F.col("action_time").isNotNull())
+    visits = acts.groupBy(F.to_date("action_time").alias("day"), "city_id", "user_id", "session_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.coalesce(action_kind() == PAY, F.lit(False))).alias("paid"))
+    cities = broadcast_if_bounded(t.cities().select("city_id", "area"))
+    named = visits.join(cities, "city_id", "left").join(user_profiles(t.users()), "user_id", "left")
+    mix = [F.coalesce(c, F.lit("unknown")).alias(c) for c in ("area", "gender", "age_band")]
+    visits = named.groupBy("day", *mix, "user_id", "session_id").agg(F.sum("n").alias("n"), F.max("paid").alias("paid"))
+    return visits.cube("day", "area", "gender", "age_band").agg(
+        F.sum("n").alias("actions"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct(F.when(F.col("paid"), F.col("user_id"))).alias("paying_users"),
+    )

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("user_visit_action", "user_info", "product_info", "city_info", "ads_log", "ad_blacklist", "text_lines")
+TABLES = ("user_visit_action", "user_info", "product_info", "city_info", "ads_log", "ads_replay", "ad_blacklist", "text_lines")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
