@@ -119,6 +119,27 @@ class Vocabulary:
         return np.where(found, at, -1), np.where(found, self.units[at], self.by_ending[tails])
 
 
+ONE_THREAD = 1 << 18  # multiplications up to which a matrix product stays in its own thread
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` in pieces of rows, so that a task keeps to its one core."""
+    rows = max(1, ONE_THREAD // b.size)
+    whole = len(a) // rows * rows
+    out = np.empty((len(a), b.shape[1]), np.result_type(a, b))
+    np.matmul(a[:whole].reshape(-1, rows, a.shape[1]), b, out=out[:whole].reshape(-1, rows, b.shape[1]))
+    np.matmul(a[whole:], b, out=out[whole:])
+    return out
+
+
+def _crossed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` in such pieces."""
+    rows = max(1, ONE_THREAD // (a.shape[1] * b.shape[1]))
+    whole = len(a) // rows * rows
+    parts = a[:whole].reshape(-1, rows, a.shape[1]).transpose(0, 2, 1) @ b[:whole].reshape(-1, rows, b.shape[1])
+    return parts.sum(0) + a[whole:].T @ b[whole:]
+
+
 def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights of each row, their sums, and the log probability of the one at ``at``.
 
@@ -128,7 +149,7 @@ def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     np.minimum(x, 80, out=x)
     found = x[np.arange(len(x)), at]
     np.exp(x, out=x)
-    total = x @ np.ones(x.shape[1], x.dtype)
+    total = np.einsum("ij->i", x)
     return x, total, found - np.log(total)
 
 
@@ -156,7 +177,7 @@ class Network:
         p, states, kept = self.p, np.empty((*inputs.shape, HIDDEN), np.float32), []
         drive = p["x"][inputs]
         for t in range(len(inputs)):
-            back = h @ p["h"]
+            back = _product(h, p["h"])
             gates = 1 / (1 + np.exp(-drive[t, :, :2 * HIDDEN] - back[:, :2 * HIDDEN]))
             z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
             new = np.tanh(drive[t, :, 2 * HIDDEN:] + r * back[:, 2 * HIDDEN:])
@@ -173,7 +194,7 @@ class Network:
         """
         p, row = self.p, np.arange(len(tokens))
         group = np.where(tokens < OWN, tokens // SLOTS, tokens - OWN + GROUPS)
-        outer, total, found = _softmax(states @ p["class"] + p["class_bias"], group)
+        outer, total, found = _softmax(_product(states, p["class"]) + p["class_bias"], group)
         order = np.argsort(group, kind="stable")
         edges = np.searchsorted(group[order], np.arange(GROUPS + 1))
         order = order[:edges[-1]]  # tokens with output weights, by class
@@ -181,7 +202,7 @@ class Network:
         parts = [(g, slice(a, b)) for g, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
         inner = p["word_bias"][tokens[order] // SLOTS]
         for g, s in parts:
-            inner[s] += mine[s] @ p["word"][g]
+            inner[s] += _product(mine[s], p["word"][g])
         inner, share, chosen = _softmax(inner, slot)
         found[order] += chosen
         if slopes is None:
@@ -190,12 +211,12 @@ class Network:
         inner *= (1 / (share * len(tokens)))[:, None]
         outer[row, group] -= 1 / len(tokens)
         inner[row[:len(order)], slot] -= 1 / len(tokens)
-        slopes["class"], slopes["class_bias"] = states.T @ outer, outer.sum(0)
+        slopes["class"], slopes["class_bias"] = _crossed(states, outer), outer.sum(0)
         slopes["word"], slopes["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
-        back, own = outer @ p["class"].T, np.empty_like(mine)
+        back, own = _product(outer, p["class"].T), np.empty_like(mine)
         for g, s in parts:
-            slopes["word"][g], slopes["word_bias"][g] = mine[s].T @ inner[s], inner[s].sum(0)
-            own[s] = inner[s] @ p["word"][g].T
+            slopes["word"][g], slopes["word_bias"][g] = _crossed(mine[s], inner[s]), inner[s].sum(0)
+            own[s] = _product(inner[s], p["word"][g].T)
         back[order] += own
         return found, back
 
@@ -213,8 +234,8 @@ class Network:
             dz, dr = dh * (before - new) * z * (1 - z), dn * inner * r * (1 - r)
             both = np.concatenate([dz, dr, dn * r], 1)
             drive[t] = np.concatenate([dz, dr, dn], 1)
-            g["h"] += before.T @ both
-            dh = dh * z + both @ self.p["h"].T
+            g["h"] += _crossed(before, both)
+            dh = dh * z + _product(both, self.p["h"].T)
         order = np.argsort(inputs, axis=None, kind="stable")
         used, first = np.unique(inputs.ravel()[order], return_index=True)
         g["x"] = np.zeros_like(self.p["x"])
