@@ -25,7 +25,6 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens import schemas
 from shoplens.config import DEFAULT_AD_RULES, AdRules
@@ -198,35 +197,59 @@ def start_ad_job(records: DataFrame, prior: DataFrame, base: str, outputs: Colle
     )
 
 
+def without_retries(clicks: DataFrame, passed: DataFrame, window_s: int) -> DataFrame:
+    """The ``clicks`` whose text did not pass within ``window_s`` seconds before, neither among them nor in ``passed``."""
+    rows = clicks.select(*st.RETRY_COLUMNS, F.lit(False).alias("passed")).unionByName(
+        passed.select(*st.RETRY_COLUMNS, F.lit(True).alias("passed")))
+    ordered = rows.withColumn("arrival_us", F.unix_micros("arrival_ts")).repartition("value").sortWithinPartitions(
+        "value", F.desc("passed"), "arrival_us", "kafka_partition", "kafka_offset")
+    return ordered.mapInArrow(st.retry_filter(window_s), st.RETRY_OUTPUT)
+
+
+def _retry_batch(out_path: str, window_s: int):
+    """``foreachBatch`` function of the retry filter.
+
+    Each micro-batch leaves the last passed record of every text that may still meet a retry in a folder of
+    its own under ``<out_path>.seen``. Only the next one reads it, so older folders may be archived.
+    """
+    seen = f"{out_path}.seen"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = sinks.read_batches(spark, seen, f"{st.RETRY_OUTPUT}, part long").where(F.col("part") == batch_id - 1)
+        sinks.write_batch(without_retries(batch, before, window_s), out_path, batch_id)
+        new = sinks.read_batches(spark, out_path, f"{st.RETRY_OUTPUT}, part long").where(F.col("part") == batch_id)
+        passed = before.unionByName(new)
+        # Records may come up to a window late, and look back a window from there.
+        newest = passed.agg(F.max(F.unix_micros("arrival_ts"))).first()[0] or 0
+        recent = passed.where(F.col("arrival_ts") >= F.timestamp_micros(F.lit(newest - 2_000_000 * window_s)))
+        last = recent.groupBy("value").agg(F.max(F.struct("arrival_ts", "kafka_partition", "kafka_offset")).alias("last"))
+        sinks.write_batch(last.select("last.*", "value"), seen, batch_id)
+
+    return write
+
+
 def start_retry_filter(records: DataFrame, out_path: str, checkpoint: str, rules: AdRules = DEFAULT_AD_RULES,
                        trigger: dict | None = None, exact: bool = True):
     """Pass each valid record unless its text was passed within the retry window.
 
-    ``exact`` applies the rule as stated, per text in arrival order (one pandas
-    call per text and micro-batch; state per text expires with the
-    watermark). ``exact=False`` uses Spark's own ``dropDuplicatesWithinWatermark``
-    on the text, which stays in the JVM and suits very high message rates, but
+    ``exact`` applies the rule as stated, per text in arrival order: each micro-batch is sorted by text and
+    walked once, together with the texts passed lately. ``exact=False`` uses Spark's own
+    ``dropDuplicatesWithinWatermark`` on the text, which stays in the JVM and suits very high message rates, but
     keeps a text's first arrival for the window plus the watermark delay, so a
     repeat 10 to 20 minutes later may also be dropped, and among equal texts
     in one micro-batch it keeps any one, not necessarily the earliest.
     """
     window = f"{rules.retry_window_s} seconds"
     once = records.withWatermark("arrival_ts", window).dropDuplicatesWithinWatermark(list(AD_RECORD_KEY))
-    valid = with_reason(once).where(F.col("reason").isNull()).select(
-        "kafka_partition", "kafka_offset", "arrival_ts", "value", F.unix_millis("arrival_ts").alias("arrival_ms")
-    )
+    valid = with_reason(once).where(F.col("reason").isNull()).select(*st.RETRY_COLUMNS)
     if exact:
-        passed = valid.groupBy("value").applyInPandasWithState(
-            st.retry_filter(rules.retry_window_s), st.RETRY_OUTPUT, st.RETRY_STATE, "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+        writer = valid.writeStream.foreachBatch(_retry_batch(out_path, rules.retry_window_s))
     else:
-        passed = valid.dropDuplicatesWithinWatermark(["value"]).select(
-            "kafka_partition", "kafka_offset", "arrival_ts", "value"
-        )
+        writer = valid.dropDuplicatesWithinWatermark(["value"]).writeStream.format("parquet").option("path", out_path)
     return (
-        passed.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+        writer.option("checkpointLocation", checkpoint).outputMode("append")
+        .trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
@@ -295,7 +318,7 @@ def stream_dedupe_ad_clicks(spark: SparkSession, data_dir: str, rules: AdRules =
     """Records passed by the streaming retry filter."""
     base = state_dir or work_dir(spark, "stream_dedupe")
     finish(start_retry_filter(_records(spark, data_dir), f"{base}/passed", f"{base}/_checkpoint", rules))
-    return spark.read.schema(st.RETRY_OUTPUT).parquet(f"{base}/passed")
+    return sinks.read_batches(spark, f"{base}/passed", st.RETRY_OUTPUT)
 
 
 def run_ad_stream(spark: SparkSession, data_dir: str, rules: AdRules = DEFAULT_AD_RULES,

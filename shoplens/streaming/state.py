@@ -1,54 +1,34 @@
-"""Per-key state functions for ``applyInPandasWithState``.
-
-Each function receives one key's rows of one micro-batch (as pandas frames)
-and its state, and works with vectorised pandas operations on those rows.
-"""
+"""The pass over sorted clicks that leaves out retried messages."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 
-# Producer-retry dedupe, keyed by message text.
-RETRY_STATE = "last_passed_ms long"
 RETRY_OUTPUT = "kafka_partition int, kafka_offset long, arrival_ts timestamp, value string"
 RETRY_COLUMNS = ["kafka_partition", "kafka_offset", "arrival_ts", "value"]
 
 
 def retry_filter(window_s: int):
-    """State function dropping a message whose text equals one passed at most
-    ``window_s`` seconds before it; the state (the last passed arrival, epoch
-    milliseconds) expires once the watermark is ``window_s`` past it.
+    """Function for ``mapInArrow`` dropping a message whose text equals one passed at most ``window_s`` seconds before.
 
-    Rows carry ``arrival_ms``, so no time zone enters the comparison.
+    Its rows come text by text: first, if there is one, the record of the text passed last by earlier
+    micro-batches (``passed``), then the new ones by arrival. Only one text and time are held at once, so
+    neither many texts nor many repeats of one need memory. ``arrival_us`` is the arrival in epoch
+    microseconds, so no time zone enters the comparison.
     """
-    window_ms = window_s * 1000
-
-    def drop_retries(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        chunks = [f for f in frames if not f.empty]
-        if not chunks:
-            return
-        if not state.exists and len(chunks) == 1 and len(chunks[0]) == 1:
-            # A text seen for the first time, once: it passes.
-            t = int(chunks[0]["arrival_ms"].iat[0])
-            state.update((t,))
-            state.setTimeoutTimestamp(t + window_ms)
-            yield chunks[0][RETRY_COLUMNS]
-            return
-        rows = pd.concat(chunks, ignore_index=True).sort_values(["arrival_ms", "kafka_partition", "kafka_offset"])
-        last = int(state.get[0]) if state.exists else None
-        passed = []
-        # Texts repeat only a few times, so this walks a handful of rows.
-        for i, t in zip(rows.index, rows["arrival_ms"]):
-            if last is None or t - last > window_ms:
-                passed.append(i)
-                last = int(t)
-        state.update((last,))
-        state.setTimeoutTimestamp(last + window_ms)
-        yield rows.loc[passed, RETRY_COLUMNS]
+    window_us = window_s * 1_000_000
+
+    def drop_retries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text, last = None, None
+        for batch in batches:
+            passes = []
+            for value, passed, t in zip(*(batch.column(c).to_pylist() for c in ("value", "passed", "arrival_us"))):
+                due = value != text or t - last > window_us
+                if due:
+                    text, last = value, t
+                passes.append(due and not passed)
+            yield batch.filter(pa.array(passes, pa.bool_())).select(RETRY_COLUMNS)
 
     return drop_retries

@@ -10,6 +10,7 @@ import json
 import os
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from shoplens.sources import sinks
 from shoplens.sources.streams import ad_log_stream, text_line_stream
 from shoplens.streaming import ads as stream_ads
 from shoplens.streaming import windows
+from shoplens.streaming.state import retry_filter
 from test_small_cases import CLICKS, EXPECTED_DAILY, EXPECTED_TOP, ad_log
 
 RULES = DEFAULT_AD_RULES.with_(threshold=3)
@@ -212,6 +214,32 @@ def test_fast_retry_filter_matches_when_retries_are_close(spark, data_root, scra
     assert fast == exact
 
 
+def test_retries_across_micro_batches_and_restarts(spark, scratch):
+    """A text passes again more than ten minutes after it last passed, however the records are cut and resumed."""
+    noon = dt.datetime(2026, 4, 6, 12)
+    # Messages made up for this test: (offset, minutes after noon, user).
+    batches = [[(0, 0, "u1"), (1, 4, "u1"), (2, 8, "u1"), (3, 11, "u1"), (4, 11, "u2")], [(5, 12, "u1"), (6, 20, "u2")],
+               [(7, 21, "u1"), (4, 11, "u2"), (8, 22, "u1"), (9, 22, "u2")]]
+    for batch in batches:
+        rows = [("ads_log", 0, o, noon + dt.timedelta(minutes=m), f"1775476800000,North,Alder,{u},a1") for o, m, u in batch]
+        stage_files(spark, f"{scratch}/in", [rows], schemas.ADS_LOG)
+        records = ad_log_stream(spark, f"{scratch}/in", glob="*.parquet", max_files_per_trigger=1)
+        stream_ads.finish(stream_ads.start_retry_filter(records, f"{scratch}/out", f"{scratch}/ck"))
+    assert sorted(r.kafka_offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [0, 3, 4, 8, 9]
+
+
+def test_retry_filter_walks_many_texts_in_one_call():
+    """One pass serves every text of a partition, also one that two record batches share."""
+    # Messages made up for this test: (offset, text, minute, passed in an earlier micro-batch).
+    rows = [[(0, "a", 0, True), (1, "a", 10, False), (2, "a", 11, False), (3, "b", 1, False)],
+            [(4, "b", 2, False), (5, "b", 12, False), (6, "c", 0, False)]]
+    batches = [pa.RecordBatch.from_pylist([
+        {"kafka_partition": 0, "kafka_offset": o, "arrival_ts": dt.datetime(2026, 4, 6, 12, m), "value": v, "passed": p,
+         "arrival_us": m * 60_000_000} for o, v, m, p in part]) for part in rows]
+    got = [b.column("kafka_offset").to_pylist() for b in retry_filter(600)(iter(batches))]
+    assert got == [[2, 3], [5, 6]]
+
+
 def test_lagging_queue_partition_loses_nothing(spark, scratch):
     """One queue partition arrives two hours behind, and a record is repeated at the end."""
     source, base = f"{scratch}/lag", f"{scratch}/lag-out"
