@@ -34,13 +34,14 @@ def typed(actions: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     return actions.select(*typed_columns(columns or ACTION_COLUMNS))
 
 
-def distinct_typed(raw: DataFrame, columns: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
+def distinct_typed(raw: DataFrame, columns: Sequence[str], cluster_by: Sequence[str] = (),
+                   source: DataFrame | None = None) -> DataFrame:
     """Dedupe raw actions on ``action_id`` and type ``columns``.
 
-    Only ``columns`` are read and shuffled.
+    Only ``columns`` are read and shuffled. ``cluster_by`` and ``source`` are those of ``distinct_by_key``.
     """
     cols = list(dict.fromkeys(["action_id", *cluster_by, *columns]))
-    return typed(distinct_actions(raw.select(*cols), cluster_by), cols)
+    return typed(distinct_actions(raw.select(*cols), cluster_by, source), cols)
 
 
 def date_range_filter(actions: DataFrame, start, end) -> DataFrame:
@@ -89,7 +90,7 @@ def select_actions(raw: DataFrame, users: DataFrame, conditions: Conditions = DE
     picked = date_range_filter(raw, conditions.start_date, conditions.end_date)
     known = age_range_users(users, conditions.min_age, conditions.max_age)
     picked = picked.select(*dict.fromkeys(["action_id", "user_id", *cluster_by, *cols])).join(known, "user_id", "left_semi")
-    return distinct_typed(picked, cols, cluster_by)
+    return distinct_typed(picked, cols, cluster_by, source=raw)
 
 
 def select_typed_actions(typed_actions: DataFrame, users: DataFrame,

@@ -156,3 +156,23 @@ def test_each_log_is_scanned_once(spark, data_root, table, build):
     final = _plan(df).split("== Initial Plan ==")[0]
     scans = [line for line in final.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
     assert len(scans) == 1 and "ReusedExchange" in final
+
+
+def test_a_longer_log_makes_more_tasks_of_the_session_steps(spark, scratch, monkeypatch):
+    """Rows in a task stay bounded, and the jumps are the same. The log is made up: sessions of four pages, half of it shipped twice."""
+    from shoplens import schemas
+    from shoplens.operators import dedupe
+    from shoplens.plans import pages
+
+    log = spark.range(4000).selectExpr(
+        "id action_id", "'2026-04-06' date", "id div 4 user_id", "concat('s', id div 4) session_id", "id % 4 page_id",
+        "concat('2026-04-06 10:00:0', id % 4) action_time", "-1L click_category_id", "-1L click_product_id")
+    for field in schemas.USER_VISIT_ACTION.fields:
+        if field.name not in log.columns:
+            log = log.withColumn(field.name, F.lit(None).cast(field.dataType))
+    log.unionByName(log.where("action_id < 2000")).write.parquet(f"{scratch}/user_visit_action.parquet")
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 200)
+    acts = pages.session_actions(spark.read.parquet(f"{scratch}/user_visit_action.parquet"))
+    sizes = [r[0] for r in acts.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 400
+    assert sorted(map(tuple, pages.page_jump_counts(spark, scratch).collect())) == [(0, 1, 1000), (1, 2, 1000), (2, 3, 1000)]
