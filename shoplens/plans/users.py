@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.actions import CLICK, ORDER, PAY, SEARCH, action_kind
+from shoplens.operators.dedupe import clustered
 from shoplens.operators.joins import broadcast_if_bounded
 from shoplens.operators.ranking import top_n_per_group
 from shoplens.plans.actions import distinct_typed
@@ -111,20 +112,34 @@ def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions, sessions, visitors and buyers for every mix of day, area, gender and age band, with all subtotals.
 
     A null in one of the four means all of its values together. Actions are first summed to one row per mix and
-    session, so the sixteen groupings copy those rows and not the log.
+    user (or session). Those rows are dealt by user, so each task counts its own users in all sixteen groupings,
+    and only the counts are shuffled.
     """
     t = Tables(spark, data_dir)
-    acts = distinct_typed(t.actions(), ["user_id", "session_id", "city_id", "action_time", *KIND_INPUT])
+    log_rows = t.actions().count()
+    acts = distinct_typed(t.actions(), ["user_id", "session_id", "city_id", "action_time", *KIND_INPUT], cluster_by=["action_id"])
     acts = acts.where(F.col("action_time").isNotNull())
     visits = acts.groupBy(F.to_date("action_time").alias("day"), "city_id", "user_id", "session_id").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.coalesce(action_kind() == PAY, F.lit(False))).alias("paid"))
     cities = broadcast_if_bounded(t.cities().select("city_id", "area"))
     named = visits.join(cities, "city_id", "left").join(user_profiles(t.users()), "user_id", "left")
-    mix = [F.coalesce(c, F.lit("unknown")).alias(c) for c in ("area", "gender", "age_band")]
-    visits = named.groupBy("day", *mix, "user_id", "session_id").agg(F.sum("n").alias("n"), F.max("paid").alias("paid"))
-    return visits.cube("day", "area", "gender", "age_band").agg(
-        F.sum("n").alias("actions"),
-        F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct(F.when(F.col("paid"), F.col("user_id"))).alias("paying_users"),
-    )
+    named = named.withColumns({c: F.coalesce(c, F.lit("unknown")) for c in ("area", "gender", "age_band")})
+    mix = ["day", "area", "gender", "age_band"]
+
+    def per(key: str) -> DataFrame:
+        """One row for each ``key`` in each cell; bit i of ``level`` is set where column i of the mix is summed over."""
+        rows = named.groupBy(*mix, key).agg(F.sum("n").alias("n"), F.max("paid").alias("paid"))
+        # Each row becomes sixteen, but there are fewer of them than actions.
+        dealt = clustered(rows, [key], 4 * log_rows).withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(15))))
+        cells = [F.when(F.col("level").bitwiseAND(1 << i) == 0, F.col(c)).alias(c) for i, c in enumerate(mix)]
+        return dealt.select("level", *cells, key, "n", "paid").groupBy("level", *mix, key).agg(
+            F.sum("n").alias("n"), F.max("paid").alias("paid"))
+
+    none = F.lit(0).cast("bigint")
+    users = per("user_id").groupBy("level", *mix).agg(
+        F.sum("n").alias("actions"), F.count("user_id").alias("users"),
+        F.count_if(F.col("paid") & F.col("user_id").isNotNull()).alias("paying_users")).withColumn("sessions", none)
+    sessions = per("session_id").groupBy("level", *mix).agg(F.count("session_id").alias("sessions")).withColumns(
+        {"actions": none, "users": none, "paying_users": none})
+    figures = ["actions", "sessions", "users", "paying_users"]
+    return users.unionByName(sessions).groupBy("level", *mix).agg(*[F.sum(c).alias(c) for c in figures]).drop("level")

@@ -176,3 +176,27 @@ def test_a_longer_log_makes_more_tasks_of_the_session_steps(spark, scratch, monk
     sizes = [r[0] for r in acts.groupBy(F.spark_partition_id()).count().select("count").collect()]
     assert sum(sizes) == 4000 and max(sizes) < 400
     assert sorted(map(tuple, pages.page_jump_counts(spark, scratch).collect())) == [(0, 1, 1000), (1, 2, 1000), (2, 3, 1000)]
+
+
+def test_audience_cube_shuffles_counts_and_not_sixteen_copies(spark, scratch, monkeypatch):
+    """Users are counted where their rows lie, also when there are many tasks. The log is made up: two users share each session."""
+    from shoplens import schemas
+    from shoplens.operators import dedupe
+    from shoplens.plans import users
+
+    log = spark.range(600).selectExpr(
+        "id action_id", "'2026-04-06' date", "id % 20 user_id", "concat('s', id % 10) session_id", "1L page_id",
+        "concat('2026-04-0', 6 + id % 3, ' 10:00:00') action_time", "if(id % 20 < 5, -1L, 7L) click_category_id",
+        "-1L click_product_id", "if(id % 20 < 5, '7', null) pay_category_ids")
+    for field in schemas.USER_VISIT_ACTION.fields:
+        if field.name not in log.columns:
+            log = log.withColumn(field.name, F.lit(None).cast(field.dataType))
+    log.write.parquet(f"{scratch}/user_visit_action.parquet")
+    spark.createDataFrame([], schemas.USER_INFO).write.parquet(f"{scratch}/user_info.parquet")
+    spark.createDataFrame([], schemas.CITY_INFO).write.parquet(f"{scratch}/city_info.parquet")
+    monkeypatch.setattr(dedupe, "TASK_ROWS", 100)
+    cube = users.audience_cube(spark, scratch)
+    rows = {tuple(r)[:4]: tuple(r)[4:] for r in cube.collect()}
+    assert len(rows) == 4 * 8 and rows[None, None, None, None] == (600, 10, 20, 5)
+    assert {v for k, v in rows.items() if k[0]} == {(200, 10, 20, 5)}
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
